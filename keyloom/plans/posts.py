@@ -408,3 +408,52 @@ def query_doc_append(spark: SparkSession, root: str) -> DataFrame:
     feed = _feed(spark, root)
     table = DocumentTable.create(spark, os.path.join(session.run_dir(spark, "doc_append"), "posts"))
     return doc_append(feed, table)
+
+
+# Resuming from a consumer group's committed positions ------------------------------------
+
+INDEXER_GROUP = "post-indexer"
+FEED_TOPIC = "feed-posts"
+
+
+def committed_starts(commits: DataFrame, group: str = INDEXER_GROUP, topic: str = FEED_TOPIC) -> DataFrame:
+    """Start offset per partition: the group's latest commit by time, the largest offset on a tie."""
+    from keyloom.plans.health import latest_commits
+
+    mine = commits.where((F.col("group_id") == group) & (F.col("topic") == topic))
+    return latest_commits(mine).select("topic", "partition", F.col("committed_offset").alias("_start"))
+
+
+def remaining_records(feed: DataFrame, commits: DataFrame, group: str = INDEXER_GROUP, topic: str = FEED_TOPIC) -> DataFrame:
+    """Records at or after each partition's committed position; uncommitted partitions start at the end."""
+    starts = committed_starts(commits, group, topic)
+    rows = small_side_join(feed.where(F.col("topic") == topic), starts, ["topic", "partition"], "inner")
+    return rows.where(F.col("offset") >= F.col("_start")).drop("_start")
+
+
+def run_post_indexing_resume(
+    spark: SparkSession, root: str, output_dir: str, group: str = INDEXER_GROUP
+) -> dict[str, str]:
+    """Restart the indexer at the group's commits, load the rest, then record new commits.
+
+    New commits (next offset to read per partition) are written only after the
+    index load has succeeded.
+    """
+    session.ensure_conf(spark)
+    commits = landing.table(spark, root, "consumer_commits").distinct()
+    feed = landing.topic_table(spark, root, FEED)
+    rest = remaining_records(feed, commits, group)
+    out = run_post_indexing(spark, rest, landing.table(spark, root, INDEX), output_dir)
+    new = rest.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
+    new = new.select(
+        F.lit(group).alias("group_id"), "topic", "partition", "committed_offset",
+        F.current_timestamp().alias("commit_time"), F.lit(None).cast("string").alias("metadata"),
+    )
+    out["commits"] = os.path.join(output_dir, "commits")
+    new.write.mode("append").parquet(out["commits"])
+    return out
+
+
+def query_post_indexing_resume(spark: SparkSession, root: str) -> DataFrame:
+    out = run_post_indexing_resume(spark, root, session.run_dir(spark, "post_indexing_resume"))
+    return DocumentTable(spark, out["index"]).read()

@@ -150,3 +150,61 @@ SELECT CAST(row_number() OVER (ORDER BY "timestamp" DESC, "partition" DESC, "off
        "partition", "offset", text
 FROM m ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC LIMIT 15
 """
+
+POST_INDEXING_RESUME = POST_INDEXING.replace(
+    "src AS (SELECT DISTINCT ON (topic, \"partition\", \"offset\") * FROM post_feed)",
+    """starts AS (
+  SELECT "partition", arg_max(committed_offset, (commit_time, committed_offset)) AS start_offset
+  FROM consumer_commits WHERE group_id = 'post-indexer' AND topic = 'feed-posts' GROUP BY "partition"
+),
+src AS (
+  SELECT DISTINCT ON (f.topic, f."partition", f."offset") f.*
+  FROM post_feed f JOIN starts s ON s."partition" = f."partition"
+  WHERE f.topic = 'feed-posts' AND f."offset" >= s.start_offset
+)""",
+)
+
+JSON_TO_MAP = f"""
+WITH {_PARSED}
+SELECT "partition", "offset", e.key AS field,
+       CASE WHEN json_type(e.value) = 'VARCHAR' THEN json_extract_string(e.value, '$')
+            WHEN json_type(e.value) = 'NULL' THEN NULL ELSE CAST(e.value AS VARCHAR) END AS value
+FROM posts, json_each(j) AS e WHERE j IS NOT NULL
+"""
+
+POST_FIELD_PROFILE = f"""
+WITH {_PARSED},
+top AS (SELECT e.key AS path, e.value AS v FROM posts, json_each(j) AS e WHERE j IS NOT NULL),
+nested AS (
+  SELECT t.path || '.' || e.key AS path, e.value AS v FROM top t, json_each(t.v) AS e WHERE json_type(t.v) = 'OBJECT'
+),
+allp AS (SELECT path, json_type(v) AS t FROM top UNION ALL SELECT path, json_type(v) FROM nested)
+SELECT path, count(*) AS present,
+       count(*) FILTER (WHERE t = 'VARCHAR') AS string_count,
+       count(*) FILTER (WHERE t IN ('BIGINT', 'UBIGINT', 'HUGEINT')) AS integer_count,
+       count(*) FILTER (WHERE t = 'DOUBLE') AS number_count,
+       count(*) FILTER (WHERE t = 'BOOLEAN') AS boolean_count,
+       count(*) FILTER (WHERE t = 'NULL') AS null_count,
+       count(*) FILTER (WHERE t = 'OBJECT') AS object_count,
+       count(*) FILTER (WHERE t = 'ARRAY') AS array_count
+FROM allp GROUP BY path
+"""
+
+JSON_TO_TABLE = rf"""
+WITH {_PARSED}
+SELECT "partition", "offset",
+  CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.id') AS BIGINT) END AS id,
+  id_str, text,
+  CASE WHEN json_type(j, '$.lang') = 'VARCHAR' THEN json_extract_string(j, '$.lang') END AS lang,
+  user_id,
+  CASE WHEN json_type(j, '$.user.screen_name') = 'VARCHAR' THEN json_extract_string(j, '$.user.screen_name') END AS screen_name,
+  followers,
+  CASE WHEN json_type(j, '$.share_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.share_count') AS BIGINT) END AS share_count,
+  CASE WHEN json_type(j, '$.entities.hashtags') = 'ARRAY' THEN
+       list_transform(list_filter(CAST(json_extract(j, '$.entities.hashtags') AS JSON[]), lambda x: json_type(x) = 'VARCHAR'),
+                      lambda x: json_extract_string(x, '$')) END AS hashtags,
+  CASE WHEN json_type(j, '$.created_at') = 'VARCHAR'
+        AND regexp_full_match(json_extract_string(j, '$.created_at'), '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}Z')
+       THEN CAST(try_strptime(json_extract_string(j, '$.created_at'), '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMPTZ) END AS created_at
+FROM posts WHERE j IS NOT NULL
+"""

@@ -117,3 +117,37 @@ def test_indexer_rules_on_hand_made_posts(spark):
     assert reasons == {7: "bad_followers", 8: "missing_user", 9: "malformed_json", 10: "null_value"}
     followers = dict(rows_of(ps.extract_nested_int(feed), ["offset", "followers"]))
     assert followers[6] == 0 and followers[7] is None and followers[0] == 1001
+
+
+SHAPES = [
+    ("json_to_map", ps.json_to_map, sql.JSON_TO_MAP),
+    ("post_field_profile", ps.post_field_profile, sql.POST_FIELD_PROFILE),
+    ("json_to_table", ps.json_to_table, sql.JSON_TO_TABLE),
+]
+
+
+@pytest.mark.parametrize("name,job,reference", SHAPES, ids=[c[0] for c in SHAPES])
+def test_shape_jobs(spark, sf001, duck, name, job, reference):
+    session.ensure_conf(spark)
+    assert_same_rows(job(landing.topic_table(spark, sf001, "post_feed")), duck(reference, sf001))
+
+
+def test_resume_from_commits(spark, sf001, duck):
+    session.ensure_conf(spark)
+    assert_same_rows(ps.query_post_indexing_resume(spark, sf001), duck(sql.POST_INDEXING_RESUME, sf001))
+
+
+def test_json_shapes_on_hand_made_posts(spark):
+    session.ensure_conf(spark)
+    posts = ['{"a":1,"b":"x","c":2000.0,"d":null,"e":{"f":true},"a":2}', '{}', '[1]', "oops", None]
+    rows = [(None, v, "posts", 0, i, None) for i, v in enumerate(posts)]
+    feed = spark.createDataFrame(rows, ENVELOPE_SCHEMA).withColumn("timestamp", F.current_timestamp())
+    fields = rows_of(ps.json_to_map(feed), ["offset", "field", "value"])
+    assert fields == sorted(
+        [(0, "a", "2"), (0, "b", "x"), (0, "c", "2000.0"), (0, "d", None), (0, "e", '{"f":true}')], key=repr
+    )
+    prof = {r[0]: r[1:] for r in rows_of(ps.post_field_profile(feed))}
+    assert prof["c"] == (1, 0, 0, 1, 0, 0, 0, 0)
+    assert prof["a"] == (1, 0, 1, 0, 0, 0, 0, 0)
+    assert prof["e.f"] == (1, 0, 0, 0, 1, 0, 0, 0)
+    assert rows_of(ps.json_rejects(feed), ["offset", "reason"]) == [(2, "malformed_json"), (3, "malformed_json"), (4, "null_value")]
