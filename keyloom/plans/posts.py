@@ -228,9 +228,13 @@ def kept_posts(feed: DataFrame, threshold: int = FOLLOWER_THRESHOLD) -> DataFram
 
 
 def winners(posts: DataFrame) -> DataFrame:
-    """Per document id, the value of the last post in (timestamp, partition, offset) order."""
-    order = F.struct("timestamp", "partition", "offset")
-    return posts.groupBy("doc_id").agg(F.max_by("value", order).alias("doc"))
+    """Per document id, the value of the last post in (timestamp, partition, offset) order.
+
+    Columns: doc_id, doc and version (the winner's timestamp, partition, offset).
+    """
+    version = F.struct("timestamp", "partition", "offset")
+    best = posts.groupBy("doc_id").agg(F.max_by(F.struct(F.col("value").alias("doc"), version.alias("version")), version).alias("w"))
+    return best.select("doc_id", "w.doc", "w.version")
 
 
 def open_index(spark: SparkSession, index_path: str, seed: DataFrame | None) -> DocumentTable:
@@ -302,8 +306,7 @@ def doc_upsert(feed: DataFrame, index: DocumentTable) -> DataFrame:
     rows = objects(feed).select(*POSITION, "timestamp", "value", J.text_or_null(F.col("v"), "$.id_str").alias("doc_id"))
     posts = rows.where(F.col("doc_id").isNotNull())
     written_ids = index.upsert(
-        posts.select("doc_id", F.col("value").alias("doc"), "timestamp", "partition", "offset"),
-        order=[F.col("timestamp"), F.col("partition"), F.col("offset")],
+        posts.select("doc_id", F.col("value").alias("doc"), F.struct("timestamp", "partition", "offset").alias("version"))
     )
     current = index.read()
     flags = written_ids.select("doc_id", F.lit(True).alias("written"))

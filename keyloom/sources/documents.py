@@ -13,13 +13,29 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyloom.functions import json as J
 
-DOC_SCHEMA = T.StructType([T.StructField("doc_id", T.StringType()), T.StructField("doc", T.StringType())])
+# Version of a document: the source position and time of the record that wrote it.
+# A reader keeps, per id, the document with the greatest version; documents without
+# a version (imported ones) lose to any versioned one; ties go to the later load.
+VERSION_TYPE = T.StructType(
+    [
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+    ]
+)
+DOC_SCHEMA = T.StructType(
+    [
+        T.StructField("doc_id", T.StringType()),
+        T.StructField("doc", T.StringType()),
+        T.StructField("version", VERSION_TYPE),
+    ]
+)
 _MAPPING = "_mapping"
 
 
@@ -75,17 +91,20 @@ class DocumentTable:
         return loads[-1] + 1 if loads else 0
 
     def write_load(self, docs: DataFrame, load: int) -> None:
-        """Write (or rewrite) load ``load`` with ``docs`` (doc_id, doc; one row per id)."""
-        docs.select("doc_id", "doc").write.mode("overwrite").parquet(os.path.join(self.path, f"load={load}"))
+        """Write (or rewrite) load ``load`` with ``docs`` (doc_id, doc, optional version; one row per id)."""
+        version = F.col("version") if "version" in docs.columns else F.lit(None)
+        rows = docs.select("doc_id", "doc", version.cast(VERSION_TYPE).alias("version"))
+        rows.write.mode("overwrite").parquet(os.path.join(self.path, f"load={load}"))
 
-    def upsert(self, docs: DataFrame, order: list[Column], load: int | None = None) -> DataFrame:
-        """Write documents by id; per id the last in ``order`` wins and replaces the whole document.
+    def upsert(self, docs: DataFrame, load: int | None = None) -> DataFrame:
+        """Write documents by id; per id the greatest ``version`` wins and replaces the whole document.
 
-        Returns the written ids (one row per id).
+        ``docs`` has doc_id, doc and version (see ``VERSION_TYPE``).  Returns the
+        written ids (one row per id).
         """
-        winners = docs.groupBy("doc_id").agg(F.max_by(F.col("doc"), F.struct(*order)).alias("doc"))
+        winners = docs.groupBy("doc_id").agg(F.max_by(F.struct("doc", "version"), F.col("version")).alias("w"))
         target = self.next_load() if load is None else load
-        self.write_load(winners, target)
+        self.write_load(winners.select("doc_id", "w.doc", "w.version"), target)
         return self.spark.read.parquet(os.path.join(self.path, f"load={target}")).select("doc_id")
 
     def append(self, docs: DataFrame, load: int | None = None) -> None:
@@ -98,8 +117,12 @@ class DocumentTable:
         """The current documents: per id, the document of the highest load."""
         if not self.loads():
             return self.spark.createDataFrame([], DOC_SCHEMA)
-        all_loads = self.spark.read.option("basePath", self.path).parquet(os.path.join(self.path, "load=*"))
-        latest = all_loads.groupBy("doc_id").agg(F.max_by("doc", "load").alias("doc"))
+        all_loads = (
+            self.spark.read.schema(DOC_SCHEMA.add("load", T.IntegerType()))
+            .option("basePath", self.path)
+            .parquet(os.path.join(self.path, "load=*"))
+        )
+        latest = all_loads.groupBy("doc_id").agg(F.max_by("doc", F.struct("version", "load")).alias("doc"))
         return latest
 
     def read_mapped(self) -> DataFrame:

@@ -110,7 +110,7 @@ def test_indexer_rules_on_hand_made_posts(spark):
     ]
     rows = [(None, v, "posts", 0, i, None) for i, v in enumerate(posts)]
     feed = spark.createDataFrame(rows, ENVELOPE_SCHEMA).withColumn("timestamp", F.timestamp_micros(F.col("offset")))
-    docs = dict(rows_of(ps.winners(ps.kept_posts(feed))))
+    docs = dict(rows_of(ps.winners(ps.kept_posts(feed)), ["doc_id", "doc"]))
     assert set(docs) == {"10", "posts_0_2", "posts_0_3"}
     assert '"text":"b"' in docs["10"]
     reasons = dict(rows_of(ps.post_rejects(feed), ["offset", "reason"]))
