@@ -21,20 +21,18 @@ def parse_iso_instant_millis(text: Column) -> Column:
     Returns null when the text does not have that form or names no real instant
     (month 13, 30 February).  The fraction is cut, not rounded: ``.123900`` gives
     ``.123`` and, before 1970, the cut still moves to the earlier millisecond.
+    One regular-expression test validates the form; the fields are then read at
+    their fixed positions.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, ISO_INSTANT, i)
 
-    millis = F.rpad(F.substring(part(8), 1, 3), 3, "0")
-    seconds = (part(6).cast("int") * 1000 + millis.cast("int")).cast("decimal(10,3)") / 1000
+    def part(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
+
+    fraction = F.substring_index(F.substring(text, 21, 1 << 20), "Z", 1)
+    millis = F.rpad(F.substring(fraction, 1, 3), 3, "0").cast("int")
+    seconds = (part(18, 2) * 1000 + millis).cast("decimal(10,3)") / 1000
     made = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        seconds.cast("decimal(8,6)"),
-        F.lit("UTC"),
+        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds.cast("decimal(8,6)"), F.lit("UTC")
     )
     return F.when(text.rlike(ISO_INSTANT), made)
 

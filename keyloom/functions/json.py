@@ -59,24 +59,21 @@ def json_kind(v: Column) -> Column:
     )
 
 
-def text_or_null(v: Column, path: str) -> Column:
-    """The field's text when it is a JSON string, else null."""
-    f = field(v, path)
+def text_value(f: Column) -> Column:
+    """A field variant's text when it is a JSON string, else null."""
     return F.when(F.schema_of_variant(f) == "STRING", F.try_variant_get(f, "$", "string"))
 
 
-def int64_or_null(v: Column, path: str) -> Column:
-    """The field's value when it is a JSON integer within 64 bits, else null."""
-    f = field(v, path)
+def int64_value(f: Column) -> Column:
+    """A field variant's value when it is a JSON integer within 64 bits, else null."""
     return F.when(F.schema_of_variant(f) == "BIGINT", F.try_variant_get(f, "$", "bigint"))
 
 
-def int64_or_zero(v: Column, path: str) -> Column:
-    """The indexer's count rule: a 64-bit JSON integer as is, any other number 0.
+def count_value(f: Column) -> Column:
+    """The indexer's count rule on a field variant: a 64-bit integer as is, any other number 0.
 
     Null when the field is absent, null, text, boolean, object or array.
     """
-    f = field(v, path)
     t = F.schema_of_variant(f)
     return (
         F.when(t == "BIGINT", F.try_variant_get(f, "$", "bigint"))
@@ -84,16 +81,35 @@ def int64_or_zero(v: Column, path: str) -> Column:
     )
 
 
-def lenient_int(v: Column, path: str) -> Column:
-    """The balance job's amount rule.
+def lenient_int_value(f: Column) -> Column:
+    """The balance job's amount rule on a field variant.
 
     An integer as is; another number truncated toward zero; text holding a number
     parsed and truncated; ``true`` is 1; anything else (absent, null, false, other
     text, objects, arrays) is 0.
     """
-    f = field(v, path)
     as_long = F.try_variant_get(f, "$", "bigint")
     via_double = F.try_variant_get(f, "$", "double").try_cast("long")
     t = F.schema_of_variant(f)
     usable = f.isNotNull() & ~t.startswith("OBJECT") & ~t.startswith("ARRAY")
     return F.coalesce(F.when(usable, F.coalesce(as_long, via_double)), F.lit(0)).cast("long")
+
+
+def text_or_null(v: Column, path: str) -> Column:
+    """The field's text when it is a JSON string, else null."""
+    return text_value(field(v, path))
+
+
+def int64_or_null(v: Column, path: str) -> Column:
+    """The field's value when it is a JSON integer within 64 bits, else null."""
+    return int64_value(field(v, path))
+
+
+def int64_or_zero(v: Column, path: str) -> Column:
+    """``count_value`` of the field at ``path``."""
+    return count_value(field(v, path))
+
+
+def lenient_int(v: Column, path: str) -> Column:
+    """``lenient_int_value`` of the field at ``path``."""
+    return lenient_int_value(field(v, path))

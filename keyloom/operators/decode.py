@@ -43,33 +43,47 @@ def _first_reason(*rules: tuple[Column, str]) -> Column:
 def classify_transactions(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode bank transaction records.
 
-    Output columns: ``keep`` (default topic, partition, offset, key), then the
-    fields of ``TRANSACTION_SCHEMA`` and ``reason``.  Reasons in order:
+    Output columns: ``keep`` (default topic, partition, offset, key), ``value``,
+    then the fields of ``TRANSACTION_SCHEMA`` and ``reason``.  Reasons in order:
     ``null_value``, ``malformed_json`` (not a JSON object), ``missing_amount``,
     ``missing_time``, ``bad_time`` (time null, not text, or not an ISO UTC instant).
     Unknown fields are ignored.
+
+    The decode runs as successive projections -- parse, pick fields, type them,
+    classify -- so every parse and lookup is evaluated once per record.
     """
     keep = keep or ["topic", "partition", "offset", "key"]
-    parsed = df.select(*keep, F.col("value"), J.parse_object(F.col("value")).alias("_v"))
-    v = F.col("_v")
-    amount_f = J.field(v, "$.amount")
-    time_f = J.field(v, "$.time")
-    time = parse_iso_instant_millis(J.text_or_null(v, "$.time"))
-    reason = _first_reason(
-        (F.col("value").isNull(), "null_value"),
-        (v.isNull(), "malformed_json"),
-        (amount_f.isNull(), "missing_amount"),
-        (time_f.isNull(), "missing_time"),
-        (time.isNull(), "bad_time"),
+    parsed = df.select(*keep, "value", J.parse_object(F.col("value")).alias("_v"))
+    fields = parsed.select(
+        *keep,
+        "value",
+        F.col("_v").isNotNull().alias("_obj"),
+        J.text_or_null(F.col("_v"), "$.name").alias("name"),
+        J.field(F.col("_v"), "$.amount").alias("_a"),
+        J.field(F.col("_v"), "$.time").alias("_t"),
     )
-    return parsed.select(
+    typed = fields.select(
         *keep,
         "value",
-        J.text_or_null(v, "$.name").alias("name"),
-        J.lenient_int(v, "$.amount").alias("amount"),
-        time.alias("time"),
-        reason.alias("reason"),
+        "_obj",
+        "name",
+        J.lenient_int_value(F.col("_a")).alias("amount"),
+        F.col("_a").isNotNull().alias("_has_a"),
+        F.col("_t").isNotNull().alias("_has_t"),
+        J.text_value(F.col("_t")).alias("_tt"),
+    )
+    timed = typed.select(
+        *keep, "value", "_obj", "name", "amount", "_has_a", "_has_t",
+        parse_iso_instant_millis(F.col("_tt")).alias("time"),
     )
+    reason = _first_reason(
+        (F.col("value").isNull(), "null_value"),
+        (~F.col("_obj"), "malformed_json"),
+        (~F.col("_has_a"), "missing_amount"),
+        (~F.col("_has_t"), "missing_time"),
+        (F.col("time").isNull(), "bad_time"),
+    )
+    return timed.select(*keep, "value", "name", "amount", "time", reason.alias("reason"))
 
 
 def classify_posts(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -77,29 +91,31 @@ def classify_posts(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
     Output columns: ``keep`` (default topic, partition, offset, timestamp, value),
     ``id_str`` (top-level id_str when JSON text), ``followers`` (see
-    ``functions.json.int64_or_zero``), ``user_id`` (user.id when a 64-bit integer),
-    ``text`` (when JSON text) and ``reason``.  Reasons in order: ``null_value``,
-    ``malformed_json``, ``missing_user`` (user absent, null or not an object),
-    ``bad_followers`` (count absent, null, text or any other non-number).
+    ``functions.json.count_value``), ``user_id`` (user.id when a 64-bit integer),
+    ``text`` (when JSON text), ``is_object`` and ``reason``.  Reasons in order:
+    ``null_value``, ``malformed_json``, ``missing_user`` (user absent, null or not
+    an object), ``bad_followers`` (count absent, null, text or any other non-number).
     """
     keep = keep or ["topic", "partition", "offset", "timestamp", "value"]
     cols = list(dict.fromkeys([*keep, "value"]))
     parsed = df.select(*cols, J.parse_object(F.col("value")).alias("_v"))
-    v = F.col("_v")
-    user_kind = J.json_kind(J.field(v, "$.user"))
-    followers = J.int64_or_zero(v, "$.user.followers_count")
+    fields = parsed.select(
+        *cols,
+        F.col("_v").isNotNull().alias("is_object"),
+        J.text_or_null(F.col("_v"), "$.id_str").alias("id_str"),
+        J.text_or_null(F.col("_v"), "$.text").alias("text"),
+        J.field(F.col("_v"), "$.user").alias("_u"),
+    )
+    users = fields.select(
+        *cols, "is_object", "id_str", "text",
+        F.coalesce(J.json_kind(F.col("_u")), F.lit("absent")).alias("_uk"),
+        J.count_value(J.field(F.col("_u"), "$.followers_count")).alias("followers"),
+        J.int64_value(J.field(F.col("_u"), "$.id")).alias("user_id"),
+    )
     reason = _first_reason(
         (F.col("value").isNull(), "null_value"),
-        (v.isNull(), "malformed_json"),
-        (F.coalesce(user_kind, F.lit("absent")) != "object", "missing_user"),
-        (followers.isNull(), "bad_followers"),
-    )
-    return parsed.select(
-        *keep,
-        J.text_or_null(v, "$.id_str").alias("id_str"),
-        followers.alias("followers"),
-        J.int64_or_null(v, "$.user.id").alias("user_id"),
-        J.text_or_null(v, "$.text").alias("text"),
-        (v.isNotNull()).alias("is_object"),
-        reason.alias("reason"),
+        (~F.col("is_object"), "malformed_json"),
+        (F.col("_uk") != "object", "missing_user"),
+        (F.col("followers").isNull(), "bad_followers"),
     )
+    return users.select(*keep, "id_str", "followers", "user_id", "text", "is_object", reason.alias("reason"))

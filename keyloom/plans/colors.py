@@ -96,7 +96,7 @@ def stream_count(df: DataFrame) -> DataFrame:
     return vote_parse(df).groupBy("color").agg(F.count(F.lit(1)).alias("votes"))
 
 
-def approx_voters_per_color(df: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_voters_per_color(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct voters per colour (repeats do not matter)."""
     return counted_votes(df).groupBy("color").agg(F.approx_count_distinct("user", rsd).cast("double").alias("voters"))
 

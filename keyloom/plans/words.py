@@ -59,9 +59,11 @@ def top_words(df: DataFrame, n: int = 20) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "word", "count")
 
 
-def distinct_word_estimate(df: DataFrame, rsd: float = 0.005) -> DataFrame:
+def distinct_word_estimate(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct words.
 
+    ``rsd`` 0.01 is a standard error of 1%, so 95% of estimates fall within 2%.
+
     Counting distinct values is not changed by repeated rows, so lines are not
     deduplicated here; the sketch is order- and partition-independent.
     """
