@@ -43,12 +43,20 @@ def time_chunks(ts: str = "timestamp", seconds: int = TIME_CHUNK_SECONDS) -> lis
 
 
 def _prepare(
-    df: DataFrame, by: Sequence[str], chunk: Sequence[Column], dedupe: Sequence[str] | None
+    df: DataFrame,
+    by: Sequence[str],
+    chunk: Sequence[Column],
+    dedupe: Sequence[str] | None,
+    keep: Column | None = None,
 ) -> tuple[DataFrame, list[str]]:
     kcols = [f"_chunk{i}" for i in range(len(chunk))]
     d = df.select("*", *[c.alias(k) for c, k in zip(chunk, kcols)])
     if dedupe:
         d = d.repartition(*by, *kcols).dropDuplicates([*by, *kcols, *dedupe])
+    if keep is not None:
+        # Applied above the deduplication, so the optimizer cannot push it back
+        # into (and re-evaluate) the projections that computed its inputs.
+        d = d.where(keep)
     return d, kcols
 
 
@@ -64,15 +72,17 @@ def running(
     aggs: Mapping[str, tuple[str, Column]],
     include_current: bool = True,
     dedupe: Sequence[str] | None = None,
+    keep: Column | None = None,
 ) -> DataFrame:
     """Add running aggregates per group in ``order``.
 
     ``aggs`` maps an output name to ``(kind, column)`` with kind ``sum``, ``count``,
     ``max`` or ``min``.  With ``include_current`` the current record is included;
     without it the value covers only earlier records (sums and counts start at 0,
-    maxima and minima at null).
+    maxima and minima at null).  ``keep`` selects the records to scan, after
+    deduplication.
     """
-    d, kcols = _prepare(df, by, chunk, dedupe)
+    d, kcols = _prepare(df, by, chunk, dedupe, keep)
     end = Window.currentRow if include_current else -1
     w_local = Window.partitionBy(*by, *kcols).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     local = d.select(

@@ -51,7 +51,7 @@ def _classified(df: DataFrame, allowed: list[str]) -> DataFrame:
 def vote_parse(df: DataFrame, allowed: list[str] = ALLOWED_COLORS) -> DataFrame:
     """Counted votes, one row per position: topic, partition, offset, timestamp, user, color."""
     rows = _classified(df, allowed).where(F.col("status") == "counted")
-    return rows.select(*POSITION, "timestamp", "user", "color").dropDuplicates(POSITION)
+    return rows.select(*POSITION, "timestamp", "user", "color").distinct()
 
 
 def counted_votes(df: DataFrame, allowed: list[str] = ALLOWED_COLORS) -> DataFrame:

@@ -112,7 +112,7 @@ def late_records(records: DataFrame) -> DataFrame:
 
 
 def key_skew_report(records: DataFrame, top: int = 3) -> DataFrame:
-    keyed = records.where(F.col("key").isNotNull()).select(*POSITION, "key").dropDuplicates(POSITION)
+    keyed = records.where(F.col("key").isNotNull()).select(*POSITION, "key").distinct()
     per_key = keyed.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
     rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.col("records").desc(), F.col("key").asc()))
     heavy = per_key.withColumn("rank", rank).where(F.col("rank") <= top)
@@ -139,7 +139,7 @@ def _partition_ranges(records: DataFrame) -> DataFrame:
 def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     latest = latest_commits(commits)
     ranges = _partition_ranges(records)
-    positions = records.select(*POSITION).dropDuplicates(POSITION)
+    positions = records.select(*POSITION).distinct()
     ahead = small_side_join(positions, latest, ["topic", "partition"], "inner")
     lag = ahead.where(F.col("offset") >= F.col("committed_offset")).groupBy("group_id", "topic", "partition").agg(
         F.count(F.lit(1)).alias("lag")
@@ -183,7 +183,7 @@ def stream_tap_report(records: DataFrame) -> DataFrame:
 
 def topic_read(spark: SparkSession, paths: Sequence[str], starting: str = "earliest") -> DataFrame:
     """Read several topics from the earliest (or latest) offsets, one row per position."""
-    return read_topics(spark, paths, starting).dropDuplicates(POSITION)
+    return read_topics(spark, paths, starting).distinct()
 
 
 # Queries over a landing folder ----------------------------------------------------------

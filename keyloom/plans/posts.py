@@ -57,7 +57,9 @@ def post_rejects(feed: DataFrame) -> DataFrame:
 def objects(feed: DataFrame) -> DataFrame:
     """Positions whose value is a JSON object, with the parsed variant ``v``."""
     rows = feed.select(*POSITION, "timestamp", "value", J.parse_object(F.col("value")).alias("v"))
-    return rows.where(F.col("v").isNotNull()).dropDuplicates(POSITION)
+    # The object filter sits above the deduplication so it is not pushed into the
+    # parse (which would then run twice).
+    return rows.dropDuplicates(POSITION).where(F.col("v").isNotNull())
 
 
 def assign_doc_ids(feed: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def profile_validity(profiles: DataFrame) -> DataFrame:
 
 def deleted_users(profiles: DataFrame) -> DataFrame:
     """Users whose latest record is a delete, with how many versions they had before."""
-    keyed = profiles.where(F.col("key").isNotNull()).select(*POSITION, "key", "value", "timestamp").dropDuplicates(POSITION)
+    keyed = profiles.where(F.col("key").isNotNull()).select(*POSITION, "key", "value", "timestamp").distinct()
     rec = F.struct("value", "timestamp", "partition", "offset")
     per_key = keyed.groupBy("key").agg(
         F.max_by(rec, _log_order()).alias("r"),
@@ -111,7 +111,7 @@ def table_count(profiles: DataFrame) -> DataFrame:
 
 def _purchases(purchases: DataFrame) -> DataFrame:
     rows = purchases.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    return rows.select(*POSITION, "key", "value", "timestamp").dropDuplicates(POSITION)
+    return rows.select(*POSITION, "key", "value", "timestamp").distinct()
 
 
 def _render(purchase: Column, profile: Column) -> Column:
@@ -138,7 +138,7 @@ def enrichment_on_arrival(purchases: DataFrame, profiles: DataFrame) -> DataFram
     """Every purchase with the buyer's profile as it stood on arrival (null if none)."""
     facts = _purchases(purchases).drop("topic")
     log = profiles.where(F.col("key").isNotNull()).select(*POSITION, "key", "value", "timestamp")
-    log = log.dropDuplicates(POSITION).drop("topic")
+    log = log.distinct().drop("topic")
     seen = asof_lookup(
         facts,
         log,
@@ -171,7 +171,7 @@ def orphan_purchases(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
     """Purchases by users who never had any profile record (a left anti join)."""
     known = profiles.where(F.col("key").isNotNull()).select(F.col("key").alias("user")).distinct()
     rows = purchases.where(F.col("key").isNotNull()).select(*POSITION, "key", "value", "timestamp")
-    rows = rows.dropDuplicates(POSITION)
+    rows = rows.distinct()
     orphans = rows.join(known, rows["key"] == known["user"], "left_anti")
     return orphans.select(
         "partition", "offset", F.col("key").alias("user"), F.col("value").alias("purchase"), "timestamp"

@@ -34,12 +34,16 @@ def decoded(df: DataFrame) -> DataFrame:
 
 
 def decoded_accepted(df: DataFrame, skip_null_keys: bool) -> DataFrame:
-    """Accepted transactions, narrow columns, one row per position."""
+    """Accepted transactions, narrow columns, one row per position.
+
+    The accept filter sits above the deduplication: there the optimizer cannot
+    push it into the decoding projections, which would evaluate the decoding twice.
+    """
     if skip_null_keys:
         df = df.where(F.col("key").isNotNull())
-    rows = decode.classify_transactions(df)
-    rows = rows.where(F.col("reason").isNull()).select(*POSITION, "key", "name", "amount", "time")
-    return rows.dropDuplicates(POSITION)
+    rows = decode.classify_transactions(df).select(*POSITION, "key", "name", "amount", "time", "reason")
+    rows = rows.dropDuplicates(POSITION)
+    return rows.where(F.col("reason").isNull()).drop("reason")
 
 
 def transactions_table(df: DataFrame) -> DataFrame:
@@ -49,9 +53,9 @@ def transactions_table(df: DataFrame) -> DataFrame:
 
 def transaction_rejects(df: DataFrame) -> DataFrame:
     """Quarantine: partition, offset, key, value and the first failed rule."""
-    rows = decode.classify_transactions(df)
-    rows = rows.where(F.col("reason").isNotNull()).select(*POSITION, "key", "value", "reason")
-    return rows.dropDuplicates(POSITION).select("partition", "offset", "key", "value", "reason")
+    rows = decode.classify_transactions(df).select(*POSITION, "key", "value", "reason")
+    rows = rows.dropDuplicates(POSITION).where(F.col("reason").isNotNull())
+    return rows.select("partition", "offset", "key", "value", "reason")
 
 
 def balances(accepted: DataFrame) -> DataFrame:
@@ -108,9 +112,10 @@ def keyed_aggregate(df: DataFrame) -> DataFrame:
     )
 
 
-def _accepted_keyed_narrow(df: DataFrame) -> DataFrame:
+def _keyed_narrow(df: DataFrame) -> DataFrame:
+    """Decoded records with a key (accepted or not); scans keep the accepted ones after deduplication."""
     rows = decode.classify_transactions(df.where(F.col("key").isNotNull()))
-    return rows.where(F.col("reason").isNull()).select(*POSITION, "key", "amount", "time")
+    return rows.select(*POSITION, "key", "amount", "time", "reason")
 
 
 def running_aggregate(df: DataFrame) -> DataFrame:
@@ -121,7 +126,7 @@ def running_aggregate(df: DataFrame) -> DataFrame:
     on the same shuffle.
     """
     rows = scans.running(
-        _accepted_keyed_narrow(df),
+        _keyed_narrow(df),
         by=["key"],
         order=["partition", "offset"],
         chunk=scans.offset_chunks(),
@@ -131,6 +136,7 @@ def running_aggregate(df: DataFrame) -> DataFrame:
             "time": ("max", F.col("time")),
         },
         dedupe=POSITION,
+        keep=F.col("reason").isNull(),
     )
     return rows.select(
         "key",
@@ -155,13 +161,14 @@ def lowest_running_balance(df: DataFrame) -> DataFrame:
 def out_of_order_transactions(df: DataFrame) -> DataFrame:
     """Per account: records, those dated before an earlier record's time, and the largest delay."""
     rows = scans.running(
-        _accepted_keyed_narrow(df),
+        _keyed_narrow(df),
         by=["key"],
         order=["partition", "offset"],
         chunk=scans.offset_chunks(),
         aggs={"prev_max": ("max", F.col("time"))},
         include_current=False,
         dedupe=POSITION,
+        keep=F.col("reason").isNull(),
     )
     late = F.col("time") < F.col("prev_max")
     delay = F.unix_millis(F.col("prev_max")) - F.unix_millis(F.col("time"))

@@ -22,12 +22,12 @@ TOPIC_TABLE = "text_lines"
 
 def lines(df: DataFrame) -> DataFrame:
     """Non-null lines, one row per position: topic, partition, offset, value."""
-    return df.where(F.col("value").isNotNull()).select(*POSITION, "value").dropDuplicates(POSITION)
+    return df.where(F.col("value").isNotNull()).select(*POSITION, "value").distinct()
 
 
 def line_rejects(df: DataFrame) -> DataFrame:
     """Null lines, one row per position, with reason ``null_value``."""
-    rows = df.where(F.col("value").isNull()).select(*POSITION, "key", "value").dropDuplicates(POSITION)
+    rows = df.where(F.col("value").isNull()).select(*POSITION, "key", "value").distinct()
     return rows.withColumn("reason", F.lit("null_value"))
 
 

@@ -49,13 +49,15 @@ def read_topics(spark: SparkSession, paths: Iterable[str], starting: str = "earl
     return out
 
 
-def distinct_positions(df: DataFrame, position: list[str] | None = None) -> DataFrame:
-    """Keep one row per record position; copies of a position are identical rows.
+def distinct_positions(df: DataFrame) -> DataFrame:
+    """Keep one row per record position.
 
-    Plans as a hash aggregate with a map-side partial step, so repeated rows that
-    land in one input split are dropped before the shuffle on the position.
+    Copies of a position are identical rows, so on a projection that keeps the
+    position this is ``distinct()``: a hash aggregate with a map-side partial step.
+    Use ``dropDuplicates(POSITION)`` instead when a filter on computed columns
+    follows, so the filter is not pushed back into the computation.
     """
-    return df.dropDuplicates(position or POSITION)
+    return df.distinct()
 
 
 def replay_partition(
@@ -72,7 +74,7 @@ def replay_partition(
     if max_records is not None:
         rank = F.dense_rank().over(Window.orderBy("offset"))
         rows = rows.withColumn("_rank", rank).where(F.col("_rank") <= max_records).drop("_rank")
-    return rows.dropDuplicates(POSITION)
+    return rows.distinct()
 
 
 def replay_from_time(df: DataFrame, start: Column) -> DataFrame:
@@ -91,7 +93,7 @@ def replay_from_time(df: DataFrame, start: Column) -> DataFrame:
         .agg(F.min("offset").alias("_start"))
     )
     out = small_side_join(df, starts, ["topic", "partition"], "inner")
-    return out.where(F.col("offset") >= F.col("_start")).drop("_start").dropDuplicates(POSITION)
+    return out.where(F.col("offset") >= F.col("_start")).drop("_start").distinct()
 
 
 def key_partition(key: Column, partitions: int) -> Column:
