@@ -56,6 +56,7 @@ def asof_lookup(
     value: str,
     out: str,
     chunk: Sequence[Column] | None = None,
+    dedupe: Sequence[str] | None = None,
 ) -> DataFrame:
     """Give each fact the value its key had in ``table_log`` just before the fact.
 
@@ -64,17 +65,22 @@ def asof_lookup(
     record before it.  A table record with a null value is a delete, so the fact
     then sees null, exactly as when the key has no record yet.  Later table records
     never change an earlier fact.  Work is spread by ``chunk`` (time buckets by
-    default), so a very active key is scanned by many tasks.
+    default), so a very active key is scanned by many tasks.  ``dedupe`` names
+    position columns present on both sides; repeated positions are then dropped
+    inside the scan's own shuffle instead of in a shuffle of their own.
     """
     side = F.col("_side")
+    shared = list(dict.fromkeys([key, *order, *(dedupe or [])]))
+    fact_only = [(c, t) for c, t in facts.dtypes if c not in shared]
     log = table_log.select(
-        key, *order, F.lit(0).alias("_side"), F.struct(F.col(value).alias("v")).alias("_rec"), *[
-            F.lit(None).cast(t).alias(c) for c, t in facts.drop(key, *order).dtypes
-        ]
+        *shared,
+        F.lit(0).alias("_side"),
+        F.struct(F.col(value).alias("v")).alias("_rec"),
+        *[F.lit(None).cast(t).alias(c) for c, t in fact_only],
+    )
+    fx = facts.select(
+        *shared, F.lit(1).alias("_side"), F.lit(None).cast("struct<v:string>").alias("_rec"), *[c for c, _ in fact_only]
     )
-    fx = facts.select(key, *order, F.lit(1).alias("_side"), F.lit(None).cast("struct<v:string>").alias("_rec"), *[
-        c for c in facts.columns if c not in (key, *order)
-    ])
     both = log.unionByName(fx)
     full_order = [order[0], "_side", *order[1:]]
     scanned = scans.last_marked(
@@ -84,5 +90,6 @@ def asof_lookup(
         chunk=list(chunk) if chunk is not None else scans.time_chunks(order[0]),
         marker=F.col("_rec"),
         name="_seen",
+        dedupe=dedupe,
     )
     return scanned.where(side == 1).select(*facts.columns, F.col("_seen.v").alias(out))

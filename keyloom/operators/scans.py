@@ -42,6 +42,11 @@ def time_chunks(ts: str = "timestamp", seconds: int = TIME_CHUNK_SECONDS) -> lis
     return [F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("long")]
 
 
+def _chunked(df: DataFrame, chunk: Sequence[Column]) -> tuple[DataFrame, list[str]]:
+    kcols = [f"_chunk{i}" for i in range(len(chunk))]
+    return df.select("*", *[c.alias(k) for c, k in zip(chunk, kcols)]), kcols
+
+
 def _prepare(
     df: DataFrame,
     by: Sequence[str],
@@ -49,8 +54,7 @@ def _prepare(
     dedupe: Sequence[str] | None,
     keep: Column | None = None,
 ) -> tuple[DataFrame, list[str]]:
-    kcols = [f"_chunk{i}" for i in range(len(chunk))]
-    d = df.select("*", *[c.alias(k) for c, k in zip(chunk, kcols)])
+    d, kcols = _chunked(df, chunk)
     if dedupe:
         d = d.repartition(*by, *kcols).dropDuplicates([*by, *kcols, *dedupe])
     if keep is not None:
@@ -132,7 +136,10 @@ def previous(
     local = d.select("*", shift(packed, 1).over(w).alias("_l_nb"))
     ordering = F.struct(*[F.col(c) for c in order])
     pick = F.min_by if following else F.max_by
-    summary = d.groupBy(*by, *kcols).agg(pick(packed, ordering).alias("_s_edge"))
+    # The first or last record of a chunk does not change when a position repeats,
+    # so the summary reads the rows before deduplication and reduces map-side.
+    raw, _ = _chunked(df, chunk)
+    summary = raw.groupBy(*by, *kcols).agg(pick(packed, ordering).alias("_s_edge"))
     w_carry = Window.partitionBy(*by).orderBy(*kcols)
     carry = summary.select(*by, *kcols, shift("_s_edge", 1).over(w_carry).alias("_c_nb"))
     joined = local.join(carry, [*by, *kcols], "left")
@@ -160,7 +167,11 @@ def last_marked(
     w_local = Window.partitionBy(*by, *kcols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = d.select("*", F.last("_marker", ignorenulls=True).over(w_local).alias("_l_m"))
     ordering = F.when(F.col("_marker").isNotNull(), F.struct(*[F.col(c) for c in order]))
-    summary = d.groupBy(*by, *kcols).agg(F.max_by("_marker", ordering).alias("_s_m"))
+    # The last marker of a chunk does not change when a position repeats, so the
+    # summary reads the rows before deduplication and reduces map-side.
+    raw, _ = _chunked(df, chunk)
+    raw = raw.withColumn("_marker", marker)
+    summary = raw.groupBy(*by, *kcols).agg(F.max_by("_marker", ordering).alias("_s_m"))
     w_carry = Window.partitionBy(*by).orderBy(*kcols).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*by, *kcols, F.last("_s_m", ignorenulls=True).over(w_carry).alias("_c_m"))
     joined = local.join(carry, [*by, *kcols], "left")

@@ -136,9 +136,9 @@ def lookup_join_final(purchases: DataFrame, profiles: DataFrame, how: str) -> Da
 
 def enrichment_on_arrival(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every purchase with the buyer's profile as it stood on arrival (null if none)."""
-    facts = _purchases(purchases).drop("topic")
+    facts = purchases.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    facts = facts.select(*POSITION, "key", "value", "timestamp")
     log = profiles.where(F.col("key").isNotNull()).select(*POSITION, "key", "value", "timestamp")
-    log = log.distinct().drop("topic")
     seen = asof_lookup(
         facts,
         log,
@@ -146,6 +146,7 @@ def enrichment_on_arrival(purchases: DataFrame, profiles: DataFrame) -> DataFram
         order=["timestamp", "partition", "offset"],
         value="value",
         out="profile",
+        dedupe=POSITION,
     )
     return _enriched(seen)
 
