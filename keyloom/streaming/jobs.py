@@ -326,3 +326,64 @@ def tap(df: DataFrame, name: str = "tap") -> DataFrame:
 
 def index_table(spark: SparkSession, index_path: str) -> DocumentTable:
     return DocumentTable(spark, index_path)
+
+
+# Live enrichment ------------------------------------------------------------------------
+
+
+def start_profile_table(
+    spark: SparkSession, profiles_source: str, table_path: str, checkpoint: str,
+    files_per_trigger: int = 1, available_now: bool = True,
+) -> StreamingQuery:
+    """Keep a current-profile table from the profile changelog, one load per micro-batch.
+
+    Each batch writes, per user, its last record in log order (partition, offset),
+    deletes included (a null document), as load ``batch_id + 1`` of a document
+    table whose version is the record's log position.
+    """
+    table = DocumentTable.create(spark, table_path, if_not_exists=True)
+    log = read_stream(spark, profiles_source, files_per_trigger).where(F.col("key").isNotNull())
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        version = F.struct(
+            F.lit(None).cast("timestamp").alias("timestamp"), F.col("partition"), F.col("offset")
+        )
+        rows = batch.select(F.col("key").alias("doc_id"), F.col("value").alias("doc"), version.alias("version"))
+        last = rows.groupBy("doc_id").agg(F.max_by(F.struct("doc", "version"), F.col("version")).alias("w"))
+        table.write_load(last.select("doc_id", "w.doc", "w.version"), batch_id + 1)
+
+    return _start(log, checkpoint, handle, available_now, mode="append")
+
+
+def start_live_enrichment(
+    spark: SparkSession, purchases_source: str, table_path: str, output: str, checkpoint: str,
+    files_per_trigger: int = 1, available_now: bool = True,
+) -> StreamingQuery:
+    """Enrich each micro-batch of purchases with the profile table as it stands when the batch runs.
+
+    The table is maintained by a separate query (``start_profile_table``); the two
+    are not aligned in time, so a purchase sees whatever profile the table held
+    when its batch was processed.  Writes ``output/left`` and ``output/inner``.
+    """
+    table = DocumentTable(spark, table_path)
+    purchases = read_stream(spark, purchases_source, files_per_trigger)
+    purchases = purchases.where(F.col("key").isNotNull() & F.col("value").isNotNull()).dropDuplicates(POSITION)
+    left_path, inner_path = os.path.join(output, "left"), os.path.join(output, "inner")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        snapshot = table.read().where(F.col("doc").isNotNull()).select(F.col("doc_id").alias("key"), F.col("doc").alias("profile"))
+        joined = batch.join(snapshot, "key", "left")
+        rendered = joined.select(
+            "partition", "offset", F.col("key").alias("user"), F.col("value").alias("purchase"), "profile",
+            F.when(F.col("profile").isNull(), F.concat(F.lit("Purchase="), "value", F.lit(",UserInfo=null")))
+            .otherwise(F.concat(F.lit("Purchase="), "value", F.lit(",UserInfo=["), "profile", F.lit("]")))
+            .alias("value"),
+        )
+        rendered.persist()
+        try:
+            write_batch(rendered, left_path, batch_id)
+            write_batch(rendered.where(F.col("profile").isNotNull()), inner_path, batch_id)
+        finally:
+            rendered.unpersist()
+
+    return _start(purchases, checkpoint, handle, available_now, mode="append")
