@@ -85,20 +85,20 @@ def start_account_balance(
     """
     session.ensure_conf(spark)
     raw = read_stream(spark, source, files_per_trigger).where(F.col("key").isNotNull())
-    rows = raw.select(*POSITION, "key", "value").dropDuplicates(POSITION)
-    rows = decode.classify_transactions(rows).select("key", "amount", "time", F.col("reason").isNull().alias("ok"))
-    # Conditional aggregates instead of a filter on the decoded reason: a filter
-    # would be pushed into the decoding projections and evaluate them twice.
+    rows = decode.classify_transactions(raw).select(*POSITION, "key", "amount", "time", "reason")
+    # Decoded before the positions are deduplicated and filtered above it: the
+    # accept filter then cannot be pushed back into (and re-run) the decoding, and
+    # a batch holding only rejected records of a key does not republish the key.
+    rows = rows.dropDuplicates(POSITION).where(F.col("reason").isNull())
     bal = rows.groupBy("key").agg(
-        F.count(F.when(F.col("ok"), 1)).alias("count"),
-        F.sum(F.when(F.col("ok"), F.col("amount"))).cast("long").alias("balance"),
-        F.max(F.when(F.col("ok"), F.col("time"))).alias("time"),
+        F.count(F.lit(1)).alias("count"),
+        F.sum("amount").cast("long").alias("balance"),
+        F.max("time").alias("time"),
     )
     balances, changelog = os.path.join(output, "balances"), os.path.join(output, "changelog")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.where(F.col("count") > 0)
-        out = changed.select("key", "count", "balance", F.greatest(F.col("time"), epoch()).alias("time"))
+        out = batch.select("key", "count", "balance", F.greatest(F.col("time"), epoch()).alias("time"))
         out.persist()
         try:
             write_batch(out, balances, batch_id)
