@@ -222,3 +222,7 @@ def query_topic_write(spark: SparkSession, root: str) -> DataFrame:
     path = os.path.join(session.run_dir(spark, "topic_write"), "favourite-color-votes")
     return vote_topic_write(_src(spark, root), path)
 
+
+
+def query_color_vote_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return vote_rejects(_src(spark, root)).drop("topic")

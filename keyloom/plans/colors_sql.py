@@ -66,3 +66,11 @@ SELECT "partition", "offset", color,
 FROM d
 """
 )
+
+COLOR_VOTE_REJECTS = r"""
+WITH src AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM color_votes)
+SELECT "partition", "offset", key, value,
+       CASE WHEN value IS NULL THEN 'null_value' ELSE 'no_color_field' END AS reason
+FROM src
+WHERE value IS NULL OR regexp_full_match(value, '[^,]*,+')
+"""

@@ -260,3 +260,25 @@ def query_purchases_per_user(spark: SparkSession, root: str) -> DataFrame:
 
 def query_orphan_purchases(spark: SparkSession, root: str) -> DataFrame:
     return orphan_purchases(*_tables(spark, root))
+
+
+def enrichment_drift(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Purchases whose profile on arrival differs from the buyer's final profile.
+
+    These are the rows where a replay against the final table (``lookup_join_left``)
+    tells a different story from the live enrichment (``purchase_enrichment_left``):
+    the buyer changed or deleted their profile after the purchase, or created it
+    later.  Columns: partition, offset, user, arrival_profile, final_profile.
+    """
+    arrival = enrichment_on_arrival(purchases, profiles).select(
+        "partition", "offset", "user", F.col("profile").alias("arrival_profile")
+    )
+    final = lookup_join_final(purchases, profiles, "left").select(
+        "partition", "offset", F.col("profile").alias("final_profile")
+    )
+    both = arrival.join(final, ["partition", "offset"])
+    return both.where(~F.col("arrival_profile").eqNullSafe(F.col("final_profile")))
+
+
+def query_enrichment_drift(spark: SparkSession, root: str) -> DataFrame:
+    return enrichment_drift(*_tables(spark, root))

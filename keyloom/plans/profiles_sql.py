@@ -102,3 +102,10 @@ WITH pur AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM user_purch
 SELECT "partition", "offset", key AS "user", value AS purchase, "timestamp" FROM pur
 WHERE key NOT IN (SELECT key FROM user_profiles WHERE key IS NOT NULL)
 """
+
+ENRICHMENT_DRIFT = f"""
+WITH a AS ({PURCHASE_ENRICHMENT_LEFT}), f AS ({LOOKUP_JOIN_LEFT})
+SELECT a."partition", a."offset", a."user", a.profile AS arrival_profile, f.profile AS final_profile
+FROM a JOIN f ON a."partition" = f."partition" AND a."offset" = f."offset"
+WHERE a.profile IS DISTINCT FROM f.profile
+"""

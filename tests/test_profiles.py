@@ -26,6 +26,7 @@ TWO_TABLES = [
     ("purchase_enrichment_inner", pf.purchase_enrichment_inner, sql.PURCHASE_ENRICHMENT_INNER),
     ("purchases_per_user", pf.purchases_per_user, sql.PURCHASES_PER_USER),
     ("orphan_purchases", pf.orphan_purchases, sql.ORPHAN_PURCHASES),
+    ("enrichment_drift", pf.enrichment_drift, sql.ENRICHMENT_DRIFT),
 ]
 
 

@@ -22,6 +22,7 @@ COLOR_CASES = [
     ("changelog_deltas", colors.changelog_deltas, colors_sql.CHANGELOG_DELTAS),
     ("user_color_history", colors.user_color_history, colors_sql.USER_COLOR_HISTORY),
     ("color_count_history", colors.color_count_history, colors_sql.COLOR_COUNT_HISTORY),
+    ("color_vote_rejects", lambda df: colors.vote_rejects(df).drop("topic"), colors_sql.COLOR_VOTE_REJECTS),
 ]
 
 
