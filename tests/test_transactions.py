@@ -104,3 +104,31 @@ def test_quantiles_within_rank_error(spark, sf001):
         below = sum(1 for x in amounts if x < a)
         at_or_below = sum(1 for x in amounts if x <= a)
         assert below - 0.001 * n <= q * n <= at_or_below + 0.001 * n
+
+
+def test_sample_is_seeded_and_about_one_percent(spark):
+    keys = spark.range(200_000).select(F.format_string("AC%012d", "id").alias("key"))
+    pick = tx.sample_keys(F.col("key"), 7, 0.01)
+    first = {r[0] for r in keys.where(pick).collect()}
+    again = {r[0] for r in keys.repartition(13).where(pick).collect()}
+    other = {r[0] for r in keys.where(tx.sample_keys(F.col("key"), 8, 0.01)).collect()}
+    assert first == again
+    assert 1_700 <= len(first) <= 2_300
+    assert first != other
+
+
+def test_generated_transactions_follow_their_ranges(spark, sf001):
+    src = landing.topic_table(spark, sf001, "bank_transactions")
+    gen = tx.generate_transactions(src, seed=3)
+    rows = gen.collect()
+    keys = src.where("key IS NOT NULL").select("key").distinct().count()
+    assert len(rows) == 10 * keys
+    anchor = F.lit("2026-03-09T00:00:00Z").cast("timestamp")
+    bad = gen.where(
+        (F.col("amount") < 0) | (F.col("amount") > 999) | (F.col("time") > anchor)
+        | (F.col("time") <= anchor - F.expr("INTERVAL 24 HOURS")) | (F.second("time") != 0)
+        | ~F.col("value").rlike(r'^\{"name":"[^"]+","amount":\d+,"time":"\d{4}-\d\d-\d\dT\d\d:\d\d:00\.000Z"\}$')
+    )
+    assert bad.count() == 0
+    assert rows_of(gen) == rows_of(tx.generate_transactions(src.repartition(7), seed=3))
+    assert rows_of(gen, ["amount"]) != rows_of(tx.generate_transactions(src, seed=4), ["amount"])
