@@ -118,7 +118,7 @@ class DocumentTable:
         if not self.loads():
             return self.spark.createDataFrame([], DOC_SCHEMA)
         all_loads = (
-            self.spark.read.schema(DOC_SCHEMA.add("load", T.IntegerType()))
+            self.spark.read.schema(T.StructType([*DOC_SCHEMA.fields, T.StructField("load", T.IntegerType())]))
             .option("basePath", self.path)
             .parquet(os.path.join(self.path, "load=*"))
         )

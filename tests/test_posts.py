@@ -151,3 +151,9 @@ def test_json_shapes_on_hand_made_posts(spark):
     assert prof["a"] == (1, 0, 1, 0, 0, 0, 0, 0)
     assert prof["e.f"] == (1, 0, 0, 0, 1, 0, 0, 0)
     assert rows_of(ps.json_rejects(feed), ["offset", "reason"]) == [(2, "malformed_json"), (3, "malformed_json"), (4, "null_value")]
+
+
+def test_document_table_reads_repeatedly(spark, tmp_path):
+    table = DocumentTable.create(spark, str(tmp_path / "t"))
+    table.write_load(spark.createDataFrame([("a", "{}")], "doc_id string, doc string"), 0)
+    assert table.read().count() == 1 and table.read().count() == 1
