@@ -77,17 +77,26 @@ class DocumentTable:
         return {r["field"]: r["type"] for r in rows}
 
     # Writes ------------------------------------------------------------------------
-    def loads(self) -> list[int]:
+    def loads(self, committed_only: bool = True) -> list[int]:
+        """Load numbers present; by default only loads whose write has committed.
+
+        A load commits when its ``_SUCCESS`` marker is written, after all of its
+        files, so a reader never lists a load that a concurrent writer is filling.
+        """
         fs, p = _fs_path(self.spark, self.path)
+        jvm = self.spark.sparkContext._jvm
         out = []
         for status in fs.listStatus(p):
             name = status.getPath().getName()
-            if name.startswith("load="):
-                out.append(int(name.split("=", 1)[1]))
+            if not name.startswith("load="):
+                continue
+            if committed_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                continue
+            out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
     def next_load(self) -> int:
-        loads = self.loads()
+        loads = self.loads(committed_only=False)
         return loads[-1] + 1 if loads else 0
 
     def write_load(self, docs: DataFrame, load: int) -> None:
@@ -114,13 +123,17 @@ class DocumentTable:
 
     # Reads ---------------------------------------------------------------------------
     def read(self) -> DataFrame:
-        """The current documents: per id, the document of the highest load."""
-        if not self.loads():
-            return self.spark.createDataFrame([], DOC_SCHEMA)
+        """The current documents: per id, the document with the greatest (version, load).
+
+        Reads the committed loads listed when ``read`` is called.
+        """
+        loads = self.loads()
+        if not loads:
+            return self.spark.createDataFrame([], DOC_SCHEMA).select("doc_id", "doc")
         all_loads = (
             self.spark.read.schema(T.StructType([*DOC_SCHEMA.fields, T.StructField("load", T.IntegerType())]))
             .option("basePath", self.path)
-            .parquet(os.path.join(self.path, "load=*"))
+            .parquet(*[os.path.join(self.path, f"load={n}") for n in loads])
         )
         latest = all_loads.groupBy("doc_id").agg(F.max_by("doc", F.struct("version", "load")).alias("doc"))
         return latest
