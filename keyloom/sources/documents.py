@@ -45,6 +45,10 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+# Tables created by this process; only these may be dropped by it.
+_CREATED: set[str] = set()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
@@ -70,8 +74,25 @@ class DocumentTable:
         fields = sorted((mapping or {}).items())
         rows = spark.createDataFrame(fields, "field string, type string")
         rows.coalesce(1).write.mode("errorifexists").parquet(os.path.join(path, _MAPPING))
+        _CREATED.add(path)
         return cls(spark, path)
 
+    def drop(self) -> bool:
+        """Delete the table and report whether it existed.
+
+        Only a table created by this process can be dropped: the library never
+        deletes a folder it did not make itself.  Dropping any other existing
+        table raises ``PermissionError``.
+        """
+        if not exists(self.spark, self.path):
+            return False
+        if self.path not in _CREATED:
+            raise PermissionError(f"not created by this process, not deleted: {self.path}")
+        fs, p = _fs_path(self.spark, self.path)
+        fs.delete(p, True)
+        _CREATED.discard(self.path)
+        return True
+
     def mapping(self) -> dict[str, str]:
         rows = self.spark.read.parquet(os.path.join(self.path, _MAPPING)).collect()
         return {r["field"]: r["type"] for r in rows}

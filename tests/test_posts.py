@@ -157,3 +157,12 @@ def test_document_table_reads_repeatedly(spark, tmp_path):
     table = DocumentTable.create(spark, str(tmp_path / "t"))
     table.write_load(spark.createDataFrame([("a", "{}")], "doc_id string, doc string"), 0)
     assert table.read().count() == 1 and table.read().count() == 1
+
+
+def test_document_table_drop(spark, tmp_path):
+    """Create, drop, drop again; a second create after a drop works."""
+    path = str(tmp_path / "people")
+    table = DocumentTable.create(spark, path, mapping={"name": "string", "age": "int"})
+    assert table.drop() is True
+    assert table.drop() is False
+    assert DocumentTable.create(spark, path).drop() is True
