@@ -20,12 +20,12 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyloom import session
 from keyloom.functions.tokens import word_tokens
@@ -35,18 +35,41 @@ from keyloom.plans.transactions import balance_json
 from keyloom.functions.instants import epoch
 from keyloom.sources.documents import DocumentTable
 from keyloom.sources.topics import ENVELOPE_SCHEMA, POSITION
+from keyloom.streaming import state_fns
 from keyloom.streaming.sinks import BatchHook, write_batch
 
+# The per-key state functions run in Python workers; ship them by value so that
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(state_fns)
+
 
 def read_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
     """Landed topic files as a stream of envelope rows."""
     return spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
 
+# Partitions of the shuffles and state stores of a new streaming query; None keeps
+# the session's ``spark.sql.shuffle.partitions``.  A query records the number in
+# its checkpoint on first start and keeps it across restarts.
+STATE_PARTITIONS: int | None = None
+
+
 def _start(df: DataFrame, checkpoint: str, handler, available_now: bool, mode: str = "update") -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start_with_partitions(df.sparkSession, writer.start)
+
+
+def _start_with_partitions(spark: SparkSession, start):
+    if STATE_PARTITIONS is None:
+        return start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(STATE_PARTITIONS))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def _publisher(path: str, hook: BatchHook | None):
@@ -124,28 +147,6 @@ _VOTE_STATE = T.StructType(
 _DELTA = T.StructType([T.StructField("color", T.StringType()), T.StructField("delta", T.LongType())])
 
 
-def _vote_deltas(key, batches, state: GroupState):
-    """Per user: -1 for the colour left and +1 for the colour chosen, in vote order.
-
-    A vote at or before the stored current vote (a repeat, or a late vote) cannot
-    change the current colour; it emits a 0 so its colour is still published.
-    """
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "partition", "offset"])
-    current = state.get if state.exists else None
-    out = []
-    for ts, part, off, color in pdf[["ts", "partition", "offset", "color"]].itertuples(index=False):
-        order = (int(ts), int(part), int(off))
-        if current is not None and order <= (current[0], current[1], current[2]):
-            out.append((color, 0))
-            continue
-        if current is not None:
-            out.append((current[3], -1))
-        out.append((color, 1))
-        current = (order[0], order[1], order[2], color)
-    state.update(current)
-    yield pd.DataFrame(out, columns=["color", "delta"])
-
-
 def start_favourite_color_count(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     files_per_trigger: int = 1, available_now: bool = True, on_batch_written: BatchHook | None = None,
@@ -154,7 +155,7 @@ def start_favourite_color_count(
     votes = colors.counted_votes(read_stream(spark, source, files_per_trigger))
     votes = votes.select("user", F.unix_micros("timestamp").alias("ts"), "partition", "offset", "color")
     deltas = votes.groupBy("user").applyInPandasWithState(
-        _vote_deltas, _DELTA, _VOTE_STATE, "append", GroupStateTimeout.NoTimeout
+        state_fns.vote_deltas, _DELTA, _VOTE_STATE, "append", GroupStateTimeout.NoTimeout
     )
     counts = deltas.groupBy("color").agg(F.sum("delta").cast("long").alias("count"))
     return _start(counts, checkpoint, _publisher(output, on_batch_written), available_now)
@@ -181,24 +182,6 @@ _ENRICHED = T.StructType(
 )
 
 
-def _enrich_user(key, batches, state: GroupState):
-    """Per user, in (timestamp, profile first, partition, offset) order: purchases see the current profile."""
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "side", "partition", "offset"])
-    current = state.get if state.exists else None
-    out = []
-    for ts, side, part, off, value in pdf[["ts", "side", "partition", "offset", "value"]].itertuples(index=False):
-        if side == 0:
-            order = (int(ts), int(part), int(off))
-            if current is None or order > (current[0], current[1], current[2]):
-                current = (order[0], order[1], order[2], None if pd.isna(value) else value)
-        else:
-            profile = current[3] if current is not None else None
-            out.append((int(part), int(off), key[0], value, profile))
-    if current is not None:
-        state.update(current)
-    yield pd.DataFrame(out, columns=["partition", "offset", "user", "purchase", "profile"])
-
-
 def start_purchase_enrichment(
     spark: SparkSession, profiles_source: str, purchases_source: str, output: str, checkpoint: str,
     files_per_trigger: int = 1, available_now: bool = True, on_batch_written: BatchHook | None = None,
@@ -218,7 +201,7 @@ def start_purchase_enrichment(
 
     both = shape(prof, 0).unionByName(shape(pur, 1))
     enriched = both.groupBy("user").applyInPandasWithState(
-        _enrich_user, _ENRICHED, _PROFILE_STATE, "append", GroupStateTimeout.NoTimeout
+        state_fns.enrich_user, _ENRICHED, _PROFILE_STATE, "append", GroupStateTimeout.NoTimeout
     )
     left_path, inner_path = os.path.join(output, "left"), os.path.join(output, "inner")
 

@@ -1,0 +1,52 @@
+"""Per-key state functions of the streaming jobs (run in Python workers).
+
+Each receives one key's new rows of a micro-batch and its stored state, and
+yields output rows.  This module imports nothing from the package, so it can be
+shipped to executors by value.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+
+def vote_deltas(key, batches, state: GroupState):
+    """Per user: -1 for the colour left and +1 for the colour chosen, in vote order.
+
+    A vote at or before the stored current vote (a repeat, or a late vote) cannot
+    change the current colour; it emits a 0 so its colour is still published.
+    """
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "partition", "offset"])
+    current = state.get if state.exists else None
+    out = []
+    for ts, part, off, color in pdf[["ts", "partition", "offset", "color"]].itertuples(index=False):
+        order = (int(ts), int(part), int(off))
+        if current is not None and order <= (current[0], current[1], current[2]):
+            out.append((color, 0))
+            continue
+        if current is not None:
+            out.append((current[3], -1))
+        out.append((color, 1))
+        current = (order[0], order[1], order[2], color)
+    state.update(current)
+    yield pd.DataFrame(out, columns=["color", "delta"])
+
+
+
+def enrich_user(key, batches, state: GroupState):
+    """Per user, in (timestamp, profile first, partition, offset) order: purchases see the current profile."""
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "side", "partition", "offset"])
+    current = state.get if state.exists else None
+    out = []
+    for ts, side, part, off, value in pdf[["ts", "side", "partition", "offset", "value"]].itertuples(index=False):
+        if side == 0:
+            order = (int(ts), int(part), int(off))
+            if current is None or order > (current[0], current[1], current[2]):
+                current = (order[0], order[1], order[2], None if pd.isna(value) else value)
+        else:
+            profile = current[3] if current is not None else None
+            out.append((int(part), int(off), key[0], value, profile))
+    if current is not None:
+        state.update(current)
+    yield pd.DataFrame(out, columns=["partition", "offset", "user", "purchase", "profile"])
