@@ -82,17 +82,15 @@ def replay_from_time(df: DataFrame, start: Column) -> DataFrame:
 
     Per partition the start offset is the smallest offset whose timestamp is at or
     after ``start``; later records are returned even when their timestamp is older.
-    The start offsets form a table with one row per partition; it is joined back
-    with a broadcast only after its size is checked (see ``joins.small_side_join``).
+    The start offsets form a table with one row per topic partition -- bounded by
+    the topic's partition count, not by its records -- so it is broadcast.
     """
-    from keyloom.operators.joins import small_side_join
-
     starts = (
         df.where(F.col("timestamp") >= start)
         .groupBy("topic", "partition")
         .agg(F.min("offset").alias("_start"))
     )
-    out = small_side_join(df, starts, ["topic", "partition"], "inner")
+    out = df.join(F.broadcast(starts), ["topic", "partition"], "inner")
     return out.where(F.col("offset") >= F.col("_start")).drop("_start").distinct()
 
 
