@@ -275,11 +275,12 @@ def start_feed_ingest(
         posts.J.text_or_null(F.col("v"), "$.text").alias("text"),
         posts.J.int64_or_null(F.col("v"), "$.user.id").alias("user_id"),
     )
-    ids = [r["user_id"] for r in followed_ids(filters).limit(10_001).collect()]
-    if len(ids) > 10_000:
-        raise ValueError("more than 10000 followed authors; land with a join against the filter table instead")
+    from keyloom.operators.joins import small_side_join
+
     matched = match_terms(rows, active_terms(filters), "text", POSITION)
-    keep = (F.size("filter_ids") > 0) | F.col("user_id").isin(*ids) if ids else F.size("filter_ids") > 0
+    follows = followed_ids(filters).withColumn("_followed", F.lit(True))
+    matched = small_side_join(matched, follows, ["user_id"], "left")
+    keep = (F.size("filter_ids") > 0) | F.coalesce(F.col("_followed"), F.lit(False))
     landed = matched.where(keep).select(
         F.lit(None).cast("string").alias("key"), "value", "topic", "partition", "offset", "timestamp"
     )
