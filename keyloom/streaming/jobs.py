@@ -10,7 +10,9 @@ the batch job's rules, and publishes through an idempotent sink
 * ``files_per_trigger`` -- how many landed files one micro-batch reads;
 * ``available_now`` -- process what has landed, in bounded micro-batches, then stop;
 * ``on_batch_written`` -- called with the batch id after a batch's output is
-  written and before its progress is recorded (for metrics).
+  written and before its progress is recorded (for metrics);
+* ``state_partitions`` -- partitions of the query's shuffles and state stores
+  (default: the session's ``spark.sql.shuffle.partitions``), fixed at first start.
 
 State (positions seen, counts per word or account, current vote per user, current
 profile per user) lives in the state store, so it survives restarts.
@@ -48,24 +50,27 @@ def read_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) ->
     return spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
 
-# Partitions of the shuffles and state stores of a new streaming query; None keeps
-# the session's ``spark.sql.shuffle.partitions``.  A query records the number in
-# its checkpoint on first start and keeps it across restarts.
-STATE_PARTITIONS: int | None = None
-
-
-def _start(df: DataFrame, checkpoint: str, handler, available_now: bool, mode: str = "update") -> StreamingQuery:
+def _start(
+    df: DataFrame, checkpoint: str, handler, available_now: bool, mode: str = "update",
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return _start_with_partitions(df.sparkSession, writer.start)
+    return _start_with_partitions(df.sparkSession, writer.start, state_partitions)
 
 
-def _start_with_partitions(spark: SparkSession, start):
-    if STATE_PARTITIONS is None:
+def _start_with_partitions(spark: SparkSession, start, state_partitions: int | None):
+    """Start a query whose shuffles and state stores use ``state_partitions`` partitions.
+
+    ``None`` keeps the session's ``spark.sql.shuffle.partitions``.  A query records
+    the number in its checkpoint on first start and keeps it across restarts; the
+    query clones the session when it starts, so the setting applies to it alone.
+    """
+    if state_partitions is None:
         return start()
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    spark.conf.set(key, str(STATE_PARTITIONS))
+    spark.conf.set(key, str(state_partitions))
     try:
         return start()
     finally:
@@ -87,12 +92,13 @@ def _publisher(path: str, hook: BatchHook | None):
 def start_word_count(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     files_per_trigger: int = 1, available_now: bool = True, on_batch_written: BatchHook | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running word count; publishes each changed word's new count per micro-batch to ``output``."""
     lines = read_stream(spark, source, files_per_trigger).dropDuplicates(POSITION)
     lines = lines.where(F.col("value").isNotNull())
     counts = lines.select(F.explode(word_tokens(F.col("value"))).alias("word")).groupBy("word").count()
-    return _start(counts, checkpoint, _publisher(output, on_batch_written), available_now)
+    return _start(counts, checkpoint, _publisher(output, on_batch_written), available_now, state_partitions=state_partitions)
 
 
 # Account balance ----------------------------------------------------------------------
@@ -101,6 +107,7 @@ def start_word_count(
 def start_account_balance(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     files_per_trigger: int = 1, available_now: bool = True, on_batch_written: BatchHook | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Exactly-once balances: publishes (key, count, balance, time) and the keyed JSON per batch.
 
@@ -131,7 +138,7 @@ def start_account_balance(
         if on_batch_written is not None:
             on_batch_written(batch_id)
 
-    return _start(bal, checkpoint, handle, available_now)
+    return _start(bal, checkpoint, handle, available_now, state_partitions=state_partitions)
 
 
 # Favourite colour ------------------------------------------------------------------------
@@ -150,6 +157,7 @@ _DELTA = T.StructType([T.StructField("color", T.StringType()), T.StructField("de
 def start_favourite_color_count(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     files_per_trigger: int = 1, available_now: bool = True, on_batch_written: BatchHook | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Colour counts that fall when a user moves; publishes changed colours (zero included)."""
     votes = colors.counted_votes(read_stream(spark, source, files_per_trigger))
@@ -158,7 +166,7 @@ def start_favourite_color_count(
         state_fns.vote_deltas, _DELTA, _VOTE_STATE, "append", GroupStateTimeout.NoTimeout
     )
     counts = deltas.groupBy("color").agg(F.sum("delta").cast("long").alias("count"))
-    return _start(counts, checkpoint, _publisher(output, on_batch_written), available_now)
+    return _start(counts, checkpoint, _publisher(output, on_batch_written), available_now, state_partitions=state_partitions)
 
 
 # Purchase enrichment ---------------------------------------------------------------------
@@ -185,6 +193,7 @@ _ENRICHED = T.StructType(
 def start_purchase_enrichment(
     spark: SparkSession, profiles_source: str, purchases_source: str, output: str, checkpoint: str,
     files_per_trigger: int = 1, available_now: bool = True, on_batch_written: BatchHook | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Both enrichments from one read: ``output/left`` and ``output/inner``, each row once."""
     prof = read_stream(spark, profiles_source, files_per_trigger).where(F.col("key").isNotNull())
@@ -221,7 +230,7 @@ def start_purchase_enrichment(
         if on_batch_written is not None:
             on_batch_written(batch_id)
 
-    return _start(enriched, checkpoint, handle, available_now, mode="append")
+    return _start(enriched, checkpoint, handle, available_now, mode="append", state_partitions=state_partitions)
 
 
 # Post indexing ------------------------------------------------------------------------------
@@ -230,7 +239,7 @@ def start_purchase_enrichment(
 def start_post_indexing(
     spark: SparkSession, source: str, index_path: str, rejects: str, checkpoint: str,
     index_seed: DataFrame | None = None, files_per_trigger: int = 1, available_now: bool = True,
-    on_batch_written: BatchHook | None = None,
+    on_batch_written: BatchHook | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Incremental indexer: each micro-batch is upserted into the index before its progress is recorded.
 
@@ -250,7 +259,7 @@ def start_post_indexing(
         if on_batch_written is not None:
             on_batch_written(batch_id)
 
-    return _start(feed, checkpoint, handle, available_now, mode="append")
+    return _start(feed, checkpoint, handle, available_now, mode="append", state_partitions=state_partitions)
 
 
 # Feed ingestion -----------------------------------------------------------------------------
@@ -258,7 +267,7 @@ def start_post_indexing(
 
 def start_feed_ingest(
     spark: SparkSession, source: str, filters: DataFrame, topic_path: str, checkpoint: str,
-    files_per_trigger: int = 1, available_now: bool = True,
+    files_per_trigger: int = 1, available_now: bool = True, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Land posts that mention an active tracked term or come from a followed author.
 
@@ -287,7 +296,7 @@ def start_feed_ingest(
     writer = landed.writeStream.outputMode("append").format("parquet").option("path", topic_path)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start_with_partitions(spark, writer.start, state_partitions)
 
 
 # Tap -----------------------------------------------------------------------------------------
@@ -317,7 +326,7 @@ def index_table(spark: SparkSession, index_path: str) -> DocumentTable:
 
 def start_profile_table(
     spark: SparkSession, profiles_source: str, table_path: str, checkpoint: str,
-    files_per_trigger: int = 1, available_now: bool = True,
+    files_per_trigger: int = 1, available_now: bool = True, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep a current-profile table from the profile changelog, one load per micro-batch.
 
@@ -336,12 +345,12 @@ def start_profile_table(
         last = rows.groupBy("doc_id").agg(F.max_by(F.struct("doc", "version"), F.col("version")).alias("w"))
         table.write_load(last.select("doc_id", "w.doc", "w.version"), batch_id + 1)
 
-    return _start(log, checkpoint, handle, available_now, mode="append")
+    return _start(log, checkpoint, handle, available_now, mode="append", state_partitions=state_partitions)
 
 
 def start_live_enrichment(
     spark: SparkSession, purchases_source: str, table_path: str, output: str, checkpoint: str,
-    files_per_trigger: int = 1, available_now: bool = True,
+    files_per_trigger: int = 1, available_now: bool = True, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Enrich each micro-batch of purchases with the profile table as it stands when the batch runs.
 
@@ -370,4 +379,4 @@ def start_live_enrichment(
         finally:
             rendered.unpersist()
 
-    return _start(purchases, checkpoint, handle, available_now, mode="append")
+    return _start(purchases, checkpoint, handle, available_now, mode="append", state_partitions=state_partitions)
