@@ -272,20 +272,27 @@ def run_account_balance(spark: SparkSession, input_dir: str, output_dir: str) ->
 
 
 def run_transactions_decode(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, str]:
-    """Write accepted transactions and rejects to separate tables."""
+    """Write accepted transactions and rejects to separate tables in one pass.
+
+    One write splits the decoded records by status into ``decoded/status=accepted``
+    (the typed table) and ``decoded/status=rejected`` (the quarantine, with the raw
+    value and the reason), so the topic is read and decoded once.
+    """
     session.ensure_conf(spark)
     src = landing.topic_table(spark, input_dir, TOPIC_TABLE)
-    out = {n: os.path.join(output_dir, n) for n in ("transactions", "rejects")}
     both = decoded(src).select("partition", "offset", "key", "value", "name", "amount", "time", "reason")
-    both.cache()
-    try:
-        decode.accepted(both).drop("value").write.mode("overwrite").parquet(out["transactions"])
-        decode.rejected(both).select("partition", "offset", "key", "value", "reason").write.mode(
-            "overwrite"
-        ).parquet(out["rejects"])
-    finally:
-        both.unpersist()
-    return out
+    status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    # Accepted rows drop the raw value; rejected rows keep it for inspection.
+    rows = both.select(
+        "partition", "offset", "key", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        "name", "amount", "time", "reason", status.alias("status"),
+    )
+    decoded_path = os.path.join(output_dir, "decoded")
+    rows.write.mode("overwrite").partitionBy("status").parquet(decoded_path)
+    return {
+        "transactions": os.path.join(decoded_path, "status=accepted"),
+        "rejects": os.path.join(decoded_path, "status=rejected"),
+    }
 
 
 def run_table_to_json(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, str]:
