@@ -305,8 +305,8 @@ def start_feed_ingest(
 def tap(df: DataFrame, name: str = "tap") -> DataFrame:
     """Pass records through unchanged while reporting per micro-batch counts as observed metrics.
 
-    Metrics (rows, distinct partitions seen, smallest and largest offset, null
-    values) appear in each ``StreamingQueryProgress.observedMetrics[name]``.
+    Metrics (rows, smallest and largest offset, null values) appear in each
+    ``StreamingQueryProgress.observedMetrics[name]``.
     """
     return df.observe(
         name,
@@ -317,9 +317,6 @@ def tap(df: DataFrame, name: str = "tap") -> DataFrame:
     )
 
 
-def index_table(spark: SparkSession, index_path: str) -> DocumentTable:
-    return DocumentTable(spark, index_path)
-
 
 # Live enrichment ------------------------------------------------------------------------
 
