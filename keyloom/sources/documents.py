@@ -37,6 +37,7 @@ DOC_SCHEMA = T.StructType(
     ]
 )
 _MAPPING = "_mapping"
+_BASE = "_BASE"
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -116,6 +117,30 @@ class DocumentTable:
             out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
+    def _base(self, loads: list[int]) -> int | None:
+        """The latest committed load that holds a full snapshot (written by ``compact``)."""
+        fs, _ = _fs_path(self.spark, self.path)
+        jvm = self.spark.sparkContext._jvm
+        for n in reversed(loads):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(self.path, f"load={n}", _BASE))):
+                return n
+        return None
+
+    def compact(self) -> int:
+        """Write the current documents as a new full snapshot load and return its number.
+
+        Readers then start from the latest snapshot, so a read scans only the loads
+        written since, however long the table has been loaded.  Earlier loads stay
+        on disk untouched.
+        """
+        current = self.read_versions()
+        target = self.next_load()
+        self.write_load(current, target)
+        fs, _ = _fs_path(self.spark, self.path)
+        jvm = self.spark.sparkContext._jvm
+        fs.create(jvm.org.apache.hadoop.fs.Path(os.path.join(self.path, f"load={target}", _BASE))).close()
+        return target
+
     def next_load(self) -> int:
         loads = self.loads(committed_only=False)
         return loads[-1] + 1 if loads else 0
@@ -143,21 +168,31 @@ class DocumentTable:
         self.write_load(winners, self.next_load() if load is None else load)
 
     # Reads ---------------------------------------------------------------------------
-    def read(self) -> DataFrame:
-        """The current documents: per id, the document with the greatest (version, load).
-
-        Reads the committed loads listed when ``read`` is called.
-        """
+    def read_versions(self) -> DataFrame:
+        """Current documents with their versions (doc_id, doc, version)."""
         loads = self.loads()
+        base = self._base(loads)
+        if base is not None:
+            loads = [n for n in loads if n >= base]
         if not loads:
-            return self.spark.createDataFrame([], DOC_SCHEMA).select("doc_id", "doc")
+            return self.spark.createDataFrame([], DOC_SCHEMA)
         all_loads = (
             self.spark.read.schema(T.StructType([*DOC_SCHEMA.fields, T.StructField("load", T.IntegerType())]))
             .option("basePath", self.path)
             .parquet(*[os.path.join(self.path, f"load={n}") for n in loads])
         )
-        latest = all_loads.groupBy("doc_id").agg(F.max_by("doc", F.struct("version", "load")).alias("doc"))
-        return latest
+        best = all_loads.groupBy("doc_id").agg(
+            F.max_by(F.struct("doc", "version"), F.struct("version", "load")).alias("w")
+        )
+        return best.select("doc_id", "w.doc", "w.version")
+
+    def read(self) -> DataFrame:
+        """The current documents: per id, the document with the greatest (version, load).
+
+        Reads the committed loads, from the latest snapshot on, listed when ``read``
+        is called.
+        """
+        return self.read_versions().select("doc_id", "doc")
 
     def read_mapped(self) -> DataFrame:
         """Current documents plus one typed column per declared field."""

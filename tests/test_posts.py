@@ -166,3 +166,18 @@ def test_document_table_drop(spark, tmp_path):
     assert table.drop() is True
     assert table.drop() is False
     assert DocumentTable.create(spark, path).drop() is True
+
+
+def test_compaction_keeps_the_view_and_later_loads(spark, sf001, tmp_path):
+    session.ensure_conf(spark)
+    feed = landing.topic_table(spark, sf001, "post_feed")
+    index = ps.open_index(spark, str(tmp_path / "idx"), landing.table(spark, sf001, "post_index"))
+    index.write_load(ps.winners(ps.kept_posts(feed)), index.next_load())
+    before = rows_of(index.read())
+    base = index.compact()
+    assert rows_of(index.read()) == before
+    later = spark.createDataFrame([("new-id", "{}")], "doc_id string, doc string")
+    index.write_load(later, index.next_load())
+    after = dict(rows_of(index.read()))
+    assert after["new-id"] == "{}" and len(after) == len(before) + 1
+    assert index.loads()[-2] == base
