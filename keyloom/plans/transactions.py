@@ -257,17 +257,17 @@ def topic_replay_from_time(df: DataFrame, start: str = "2026-03-05T00:00:00Z") -
 def run_account_balance(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, str]:
     """Balance job: decode transactions, quarantine rejects, write one row per account.
 
-    Writes ``balances`` (key, count, balance, time), ``balance_json`` (key, value)
-    and ``rejects`` under ``output_dir``; returns their paths.
+    The topic is decoded once into the accepted table and the quarantine (see
+    ``run_transactions_decode``); balances fold the accepted table.  Writes
+    ``balances`` (key, count, balance, time) and ``balance_json`` (key, value) as
+    well; returns all paths.
     """
-    session.ensure_conf(spark)
-    src = landing.topic_table(spark, input_dir, TOPIC_TABLE)
-    out = {n: os.path.join(output_dir, n) for n in ("balances", "balance_json", "rejects")}
-    bal = account_balance(src)
-    bal.write.mode("overwrite").parquet(out["balances"])
+    out = run_transactions_decode(spark, input_dir, output_dir)
+    out.update({n: os.path.join(output_dir, n) for n in ("balances", "balance_json")})
+    accepted = spark.read.parquet(out["transactions"]).where(F.col("key").isNotNull())
+    balances(accepted).write.mode("overwrite").parquet(out["balances"])
     written = spark.read.parquet(out["balances"])
     balance_json(written).write.mode("overwrite").parquet(out["balance_json"])
-    transaction_rejects(src).write.mode("overwrite").parquet(out["rejects"])
     return out
 
 
