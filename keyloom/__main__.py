@@ -69,7 +69,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint", help="stream checkpoint folder (default <output>/_checkpoint)")
     parser.add_argument("--once", action="store_true", help="stream: process what has landed, then stop")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"keyloom-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"keyloom-{args.job}")
+    for key, value in session.CLUSTER_CONF.items():
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
     session.ensure_conf(spark)
     if args.job in BATCH:
         print(json.dumps(BATCH[args.job](spark, args.input, args.output)))

@@ -21,6 +21,24 @@ REQUIRED_CONF = {
 }
 
 
+# Settings for running the jobs on a cluster over large topics.  Adaptive
+# execution sizes shuffle partitions from measured map output, turns joins with a
+# small side into broadcasts, and splits skewed join partitions (a hot key); the
+# RocksDB state store keeps streaming state (positions seen, counts, current
+# votes and profiles) on local disk instead of the executor heap.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    **REQUIRED_CONF,
+}
+
+
 def ensure_conf(spark: SparkSession) -> None:
     """Apply the settings in ``REQUIRED_CONF`` to ``spark`` if they differ."""
     for key, value in REQUIRED_CONF.items():
