@@ -87,12 +87,16 @@ def deleted_users(profiles: DataFrame) -> DataFrame:
     )
 
 
+def pair_value(text: Column, name: str) -> Column:
+    """Value of the first ``name=value`` pair of a comma-separated text, untrimmed; null if none."""
+    pairs = F.split(text, ",", -1)
+    hits = F.filter(pairs, lambda p: (F.instr(p, "=") > 0) & (F.substring_index(p, "=", 1) == F.lit(name)))
+    return F.substring(F.get(hits, 0), len(name) + 2, 1 << 30)
+
+
 def tier_of(profile: Column) -> Column:
     """Lower-cased value of the first ``tier=`` pair of a profile, untrimmed; null if none."""
-    pairs = F.split(profile, ",", -1)
-    tiers = F.filter(pairs, lambda p: (F.instr(p, "=") > 0) & (F.substring_index(p, "=", 1) == F.lit("tier")))
-    first = F.get(tiers, 0)
-    return F.lower(F.substring(first, 6, 1 << 30))
+    return F.lower(pair_value(profile, "tier"))
 
 
 def table_count(profiles: DataFrame) -> DataFrame:
@@ -282,3 +286,28 @@ def enrichment_drift(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def query_enrichment_drift(spark: SparkSession, root: str) -> DataFrame:
     return enrichment_drift(*_tables(spark, root))
+
+
+def tier_revenue(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Purchases, units and revenue per buyer tier at the time of purchase.
+
+    The tier is that of the profile each purchase saw on arrival (null when none).
+    ``qty`` (integer) and ``price`` (decimal) come from the purchase's first pairs of
+    those names; a purchase without a readable quantity or price still counts as a
+    purchase but adds no units or revenue.  Revenue is the exact decimal sum of
+    ``qty * price``.
+    """
+    rows = enrichment_on_arrival(purchases, profiles)
+    qty = pair_value(F.col("purchase"), "qty").try_cast("int")
+    price = pair_value(F.col("purchase"), "price").try_cast("decimal(18,2)")
+    priced = rows.select(tier_of(F.col("profile")).alias("tier"), qty.alias("qty"), price.alias("price"))
+    line = F.when(F.col("qty").isNotNull() & F.col("price").isNotNull(), F.col("qty") * F.col("price"))
+    return priced.groupBy("tier").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.sum(F.when(line.isNotNull(), F.col("qty"))).cast("long").alias("units"),
+        F.sum(line).cast("decimal(38,2)").alias("revenue"),
+    )
+
+
+def query_tier_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return tier_revenue(*_tables(spark, root))

@@ -109,3 +109,20 @@ SELECT a."partition", a."offset", a."user", a.profile AS arrival_profile, f.prof
 FROM a JOIN f ON a."partition" = f."partition" AND a."offset" = f."offset"
 WHERE a.profile IS DISTINCT FROM f.profile
 """
+
+TIER_REVENUE = f"""
+WITH l AS ({PURCHASE_ENRICHMENT_LEFT}),
+p AS (
+  SELECT lower(substr(list_filter(string_split(profile, ','),
+                      lambda x: contains(x, '=') AND split_part(x, '=', 1) = 'tier')[1], 6)) AS tier,
+         TRY_CAST(substr(list_filter(string_split(purchase, ','),
+                      lambda x: contains(x, '=') AND split_part(x, '=', 1) = 'qty')[1], 5) AS INTEGER) AS qty,
+         TRY_CAST(substr(list_filter(string_split(purchase, ','),
+                      lambda x: contains(x, '=') AND split_part(x, '=', 1) = 'price')[1], 7) AS DECIMAL(18,2)) AS price
+  FROM l
+)
+SELECT tier, count(*) AS purchases,
+       CAST(sum(qty) FILTER (WHERE qty IS NOT NULL AND price IS NOT NULL) AS BIGINT) AS units,
+       CAST(sum(qty * price) FILTER (WHERE qty IS NOT NULL AND price IS NOT NULL) AS DECIMAL(38,2)) AS revenue
+FROM p GROUP BY tier
+"""

@@ -27,6 +27,7 @@ TWO_TABLES = [
     ("purchases_per_user", pf.purchases_per_user, sql.PURCHASES_PER_USER),
     ("orphan_purchases", pf.orphan_purchases, sql.ORPHAN_PURCHASES),
     ("enrichment_drift", pf.enrichment_drift, sql.ENRICHMENT_DRIFT),
+    ("tier_revenue", pf.tier_revenue, sql.TIER_REVENUE),
 ]
 
 
