@@ -33,7 +33,6 @@ def vote_deltas(key, batches, state: GroupState):
     yield pd.DataFrame(out, columns=["color", "delta"])
 
 
-
 def enrich_user(key, batches, state: GroupState):
     """Per user, in (timestamp, profile first, partition, offset) order: purchases see the current profile."""
     pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "side", "partition", "offset"])
