@@ -22,6 +22,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyloom import session
 from keyloom.functions import json as J
@@ -81,22 +82,28 @@ def _string_items(v: Column, path: str) -> Column:
     return F.transform(texts, lambda x: F.try_variant_get(x, "$", "string"))
 
 
-POST_SCHEMA_DOC = {
-    "id": "bigint (top-level integer)",
-    "id_str": "string (JSON text only)",
-    "text": "string",
-    "lang": "string",
-    "user_id": "bigint (user.id integer)",
-    "screen_name": "string (user.screen_name text)",
-    "followers": "bigint (integer, other numbers 0)",
-    "share_count": "bigint (integer)",
-    "hashtags": "array<string> (text items of entities.hashtags)",
-    "created_at": "timestamp (YYYY-MM-DDThh:mm:ssZ)",
-}
+# The typed post table.  Each field is read from the JSON value by type: a field
+# of another JSON type is null, never an error.
+POST_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("id", T.LongType()),  # top-level integer
+        T.StructField("id_str", T.StringType()),  # JSON text only
+        T.StructField("text", T.StringType()),
+        T.StructField("lang", T.StringType()),
+        T.StructField("user_id", T.LongType()),  # user.id, an integer
+        T.StructField("screen_name", T.StringType()),  # user.screen_name, text
+        T.StructField("followers", T.LongType()),  # user.followers_count: integer, other numbers 0
+        T.StructField("share_count", T.LongType()),  # integer
+        T.StructField("hashtags", T.ArrayType(T.StringType())),  # text items of entities.hashtags
+        T.StructField("created_at", T.TimestampType()),  # YYYY-MM-DDThh:mm:ssZ
+    ]
+)
 
 
 def json_to_table(feed: DataFrame) -> DataFrame:
-    """Typed post table (fields of ``POST_SCHEMA_DOC``); a field of the wrong JSON type is null."""
+    """Typed post table with the columns of ``POST_SCHEMA``; unknown fields are ignored."""
     v = F.col("v")
     created = J.text_or_null(v, "$.created_at")
     created_ts = F.when(created.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"), parse_iso_instant_millis(created))
@@ -113,7 +120,7 @@ def json_to_table(feed: DataFrame) -> DataFrame:
         J.int64_or_null(v, "$.share_count").alias("share_count"),
         _string_items(v, "$.entities.hashtags").alias("hashtags"),
         created_ts.alias("created_at"),
-    )
+    ).select(*[F.col(f.name).cast(f.dataType) for f in POST_SCHEMA.fields])
 
 
 def json_rejects(feed: DataFrame) -> DataFrame:
