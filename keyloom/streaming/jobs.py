@@ -1,7 +1,7 @@
 """Streaming forms of the jobs, resumable from a checkpoint.
 
-Each ``start_*`` function reads landed topic files as they arrive (Parquet with the
-envelope schema; on a cluster the same plans read ``format("kafka")``), applies
+Each ``start_*`` function reads a topic as it grows -- landed Parquet files with the
+envelope schema, or a broker subscription given as options -- applies
 the batch job's rules, and publishes through an idempotent sink
 (``streaming.sinks``).  Options:
 
@@ -21,6 +21,7 @@ profile per user) lives in the state store, so it survives restarts.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,7 @@ from keyloom.functions.tokens import word_tokens
 from keyloom.operators import decode
 from keyloom.plans import colors, posts
 from keyloom.plans.transactions import balance_json
+from keyloom.sources.broker import read_broker
 from keyloom.sources.documents import DocumentTable
 from keyloom.sources.topics import ENVELOPE_SCHEMA, POSITION
 from keyloom.streaming import state_fns
@@ -45,8 +47,15 @@ from keyloom.streaming.sinks import BatchHook, write_batch
 cloudpickle.register_pickle_by_value(state_fns)
 
 
-def read_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """Landed topic files as a stream of envelope rows."""
+def read_stream(spark: SparkSession, source: str | Mapping[str, str], files_per_trigger: int = 1) -> DataFrame:
+    """A topic as a stream of envelope rows.
+
+    ``source`` is a folder where topic files land, or the options of a broker
+    subscription (see ``sources.broker.read_options``; bound micro-batches there
+    with ``maxOffsetsPerTrigger``).
+    """
+    if isinstance(source, Mapping):
+        return read_broker(spark, source, stream=True)
     return spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
 
