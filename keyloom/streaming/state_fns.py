@@ -17,35 +17,48 @@ def vote_deltas(key, batches, state: GroupState):
     A vote at or before the stored current vote (a repeat, or a late vote) cannot
     change the current colour; it emits a 0 so its colour is still published.
     """
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "partition", "offset"])
+    frames = list(batches)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    votes = sorted(zip(pdf["ts"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist(), pdf["color"].tolist()))
     current = state.get if state.exists else None
-    out = []
-    for ts, part, off, color in pdf[["ts", "partition", "offset", "color"]].itertuples(index=False):
-        order = (int(ts), int(part), int(off))
-        if current is not None and order <= (current[0], current[1], current[2]):
-            out.append((color, 0))
+    colors, deltas = [], []
+    for ts, part, off, color in votes:
+        if current is not None and (ts, part, off) <= (current[0], current[1], current[2]):
+            colors.append(color)
+            deltas.append(0)
             continue
         if current is not None:
-            out.append((current[3], -1))
-        out.append((color, 1))
-        current = (order[0], order[1], order[2], color)
+            colors.append(current[3])
+            deltas.append(-1)
+        colors.append(color)
+        deltas.append(1)
+        current = (ts, part, off, color)
     state.update(current)
-    yield pd.DataFrame(out, columns=["color", "delta"])
+    yield pd.DataFrame({"color": colors, "delta": deltas})
 
 
 def enrich_user(key, batches, state: GroupState):
     """Per user, in (timestamp, profile first, partition, offset) order: purchases see the current profile."""
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "side", "partition", "offset"])
+    frames = list(batches)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    values = [None if pd.isna(v) else v for v in pdf["value"].tolist()]
+    records = sorted(
+        zip(pdf["ts"].tolist(), pdf["side"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist(), values),
+        key=lambda r: r[:4],
+    )
     current = state.get if state.exists else None
-    out = []
-    for ts, side, part, off, value in pdf[["ts", "side", "partition", "offset", "value"]].itertuples(index=False):
+    parts, offsets, purchases, profiles = [], [], [], []
+    for ts, side, part, off, value in records:
         if side == 0:
-            order = (int(ts), int(part), int(off))
-            if current is None or order > (current[0], current[1], current[2]):
-                current = (order[0], order[1], order[2], None if pd.isna(value) else value)
+            if current is None or (ts, part, off) > (current[0], current[1], current[2]):
+                current = (ts, part, off, value)
         else:
-            profile = current[3] if current is not None else None
-            out.append((int(part), int(off), key[0], value, profile))
+            parts.append(part)
+            offsets.append(off)
+            purchases.append(value)
+            profiles.append(current[3] if current is not None else None)
     if current is not None:
         state.update(current)
-    yield pd.DataFrame(out, columns=["partition", "offset", "user", "purchase", "profile"])
+    yield pd.DataFrame(
+        {"partition": parts, "offset": offsets, "user": [key[0]] * len(parts), "purchase": purchases, "profile": profiles}
+    )
