@@ -127,13 +127,13 @@ def write_topic(
         key_partition(F.col("key"), partitions).alias("partition"),
         *[o.alias(f"_o{i}") for i, o in enumerate(order)],
     )
+    from keyloom.sources.documents import exists
+
     base = None
-    if mode == "append":
-        try:
-            existing = read_topic(spark, path)
-            base = existing.groupBy("partition").agg((F.max("offset") + 1).alias("_base"))
-        except Exception:  # the folder does not exist yet
-            base = None
+    if mode == "append" and exists(spark, path):
+        # One row per sink partition: bounded by ``partitions``, so it is broadcast.
+        existing = read_topic(spark, path)
+        base = existing.groupBy("partition").agg((F.max("offset") + 1).alias("_base"))
     order_cols = ["partition"] + [f"_o{i}" for i in range(len(order))]
     ranged = staged.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
     numbered = ranged.withColumn("_seq", F.monotonically_increasing_id())

@@ -89,3 +89,12 @@ def test_topic_write_keeps_key_order(spark, sf001, tmp_path):
     for r in ordered:
         assert last.get(r["key"], r["timestamp"]) <= r["timestamp"]
         last[r["key"]] = r["timestamp"]
+
+
+def test_topic_write_appends_after_existing_offsets(spark, tmp_path):
+    path = str(tmp_path / "topic")
+    df = _topic(spark, ["u1,red", "u2,blue", "u1,green"])
+    first = colors.vote_topic_write(df, path)
+    second = colors.vote_topic_write(df, path)
+    assert second.count() == 2 * first.count()
+    assert second.select("partition", "offset").distinct().count() == second.count()
