@@ -91,7 +91,7 @@ def replay_from_time(df: DataFrame, start: Column) -> DataFrame:
         .agg(F.min("offset").alias("_start"))
     )
     out = df.join(F.broadcast(starts), ["topic", "partition"], "inner")
-    return out.where(F.col("offset") >= F.col("_start")).drop("_start").distinct()
+    return out.where(F.col("offset") >= F.col("_start")).select(*df.columns).distinct()
 
 
 def key_partition(key: Column, partitions: int) -> Column:
