@@ -1,11 +1,13 @@
 """Command-line entry point: run one job over a landing folder.
 
     python -m keyloom <job> --input <landing folder> --output <output folder>
+    python -m keyloom query --name <query> --input <landing folder> --output <folder>
 
 Batch jobs read the landed topic tables (``<name>.parquet``) in ``--input`` and
 write their tables under ``--output``.  Streaming jobs (``*_stream``) watch
 ``--input`` for landed topic files and keep their checkpoint in
-``--checkpoint`` (default ``<output>/_checkpoint``); rerunning resumes.
+``--checkpoint`` (default ``<output>/_checkpoint``); rerunning resumes.  ``query``
+runs any batch query of ``keyloom.plans`` and writes its rows as Parquet.
 """
 
 from __future__ import annotations
@@ -44,6 +46,18 @@ def _post_indexing(spark: SparkSession, input_dir: str, output_dir: str) -> dict
 BATCH["post_indexing"] = _post_indexing
 
 
+def batch_queries() -> dict:
+    """Every batch query of the plan modules, by name (``query_<name>`` functions)."""
+    from keyloom.plans import health
+
+    out = {}
+    for module in (transactions, words, colors, profiles, posts, health):
+        for attr in dir(module):
+            if attr.startswith("query_"):
+                out[attr.removeprefix("query_")] = getattr(module, attr)
+    return out
+
+
 def _streams():
     from keyloom.streaming import jobs
 
@@ -63,7 +77,8 @@ def _streams():
 def main(argv: list[str] | None = None) -> None:
     streams = _streams()
     parser = argparse.ArgumentParser(prog="keyloom", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=sorted([*BATCH, *streams]))
+    parser.add_argument("job", choices=sorted([*BATCH, *streams, "query"]))
+    parser.add_argument("--name", help="query: the batch query to run")
     parser.add_argument("--input", required=True, help="landing folder (batch) or watched folder (stream)")
     parser.add_argument("--output", required=True, help="output folder")
     parser.add_argument("--checkpoint", help="stream checkpoint folder (default <output>/_checkpoint)")
@@ -77,6 +92,13 @@ def main(argv: list[str] | None = None) -> None:
     if args.job in BATCH:
         print(json.dumps(BATCH[args.job](spark, args.input, args.output)))
         return
+    if args.job == "query":
+        queries = batch_queries()
+        if args.name not in queries:
+            parser.error(f"--name must be one of: {', '.join(sorted(queries))}")
+        queries[args.name](spark, args.input).write.mode("errorifexists").parquet(args.output)
+        print(json.dumps({"rows": args.output}))
+        return
     args.checkpoint = args.checkpoint or os.path.join(args.output, "_checkpoint")
     streams[args.job](spark, args).awaitTermination()
 

@@ -18,3 +18,10 @@ def test_colour_job_from_the_command_line(spark, sf001, tmp_path, capsys):
     want = colors.favourite_color_count(landing.topic_table(spark, sf001, "color_votes"))
     assert rows_of(got) == rows_of(want)
     assert spark.read.parquet(paths["rejects"]).count() > 0
+
+
+def test_any_batch_query_from_the_command_line(spark, sf001, tmp_path, capsys):
+    out = str(tmp_path / "skew")
+    cli.main(["query", "--name", "key_skew_report", "--input", sf001, "--output", out])
+    assert spark.read.parquet(out).count() == 9
+    assert "account_balance" in cli.batch_queries() and "tier_revenue" in cli.batch_queries()
