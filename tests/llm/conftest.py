@@ -1,0 +1 @@
+"""The session and table helpers of the library's tests serve these tests too."""
