@@ -1 +1 @@
-"""The session and table helpers of the library's tests serve these tests too."""
+"""The session of the library's tests serves these tests too."""
