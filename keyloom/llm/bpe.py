@@ -13,6 +13,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -69,31 +70,31 @@ class Vocabulary:
         return np.where((self.keys[at] == key) & (b >= 0), self.ranks[at], NO_RANK)
 
 
-def merge_rows(parts: np.ndarray, vocabulary: Vocabulary) -> list[np.ndarray]:
-    """The token ids of each row; parts: ids of the bytes of one word a row, filled up with -1."""
-    out: list[np.ndarray | None] = [None] * len(parts)
+def merge_rows(parts: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """The token ids of each row, filled up with -1 as the rows are given: each has the ids of one word's bytes."""
+    out = np.full(parts.shape, -1, np.int32)
     rows = np.arange(len(parts))
-    ranks = vocabulary.rank(parts[:, :-1], parts[:, 1:])
-    columns = np.arange(parts.shape[1])
+    ranks = np.concatenate([vocabulary.rank(parts[:, :-1], parts[:, 1:]), np.full((len(parts), 1), NO_RANK, np.int32)], axis=1)
     while len(rows):
-        at = ranks.argmin(axis=1) if ranks.shape[1] else np.zeros(len(rows), np.int64)
-        rank = ranks[np.arange(len(rows)), at] if ranks.shape[1] else np.full(len(rows), NO_RANK)
-        done = rank == NO_RANK
-        for i in np.flatnonzero(done):
-            out[rows[i]] = parts[i][parts[i] >= 0]
-        rows, parts, ranks, at, rank = (x[~done] for x in (rows, parts, ranks, at, rank))
+        here = np.arange(len(rows))
+        at = ranks.argmin(axis=1)
+        rank = ranks[here, at]
+        going = rank != NO_RANK
+        if not going.all():
+            out[rows[~going], : parts.shape[1]] = parts[~going]
+            rows, parts, ranks, at, rank = rows[going], parts[going], ranks[going], at[going], rank[going]
+            here = here[: len(rows)]
         if not len(rows):
             break
-        here = np.arange(len(rows))
         parts[here, at] = vocabulary.made[rank]
-        after = columns[None, :-1] + (columns[None, :-1] > at[:, None])
-        parts = np.take_along_axis(parts, after, axis=1)
-        ranks = np.take_along_axis(ranks, np.minimum(after, ranks.shape[1] - 1)[:, :-1], axis=1)
-        columns = columns[:-1]
-        if ranks.shape[1]:
-            left, right = np.maximum(at - 1, 0), np.minimum(at, ranks.shape[1] - 1)
-            for beside in (left, right):
-                ranks[here, beside] = vocabulary.rank(parts[here, beside], parts[here, beside + 1])
+        kept = np.arange(parts.shape[1]) != (at + 1)[:, None]
+        parts = parts[kept].reshape(len(rows), -1)
+        ranks = ranks[kept].reshape(len(rows), -1)
+        end = parts.shape[1] - 1
+        following = np.where(at < end, parts[here, np.minimum(at + 1, end)], -1)
+        ranks[here, at] = vocabulary.rank(parts[here, at], following)
+        first = at > 0
+        ranks[here[first], at[first] - 1] = vocabulary.rank(parts[here[first], at[first] - 1], parts[here[first], at[first]])
     return out
 
 
@@ -112,26 +113,24 @@ def merge_long(parts: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     return parts
 
 
-def encode_words(words: list[bytes], vocabulary: Vocabulary) -> list[np.ndarray]:
-    """The token ids of each word, which has one byte at least."""
-    out: list[np.ndarray | None] = [None] * len(words)
-    lengths = np.array([len(w) for w in words], np.int64)
+def encode_words(data: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """All token ids of the words, whose bytes follow each other in data, and the number of ids before each word."""
+    starts = np.concatenate([[0], np.cumsum(lengths)])
+    letters = vocabulary.inner[data]
+    letters[starts[1:] - 1] = vocabulary.last[data[starts[1:] - 1]]
+    ids = np.full(len(data), -1, np.int32)  # a word has no more tokens than bytes: they take the places of its first ones
     order = np.argsort(lengths, kind="stable")
-    short = order[: np.searchsorted(lengths[order], ROW_BYTES, "right")]
-    for i in order[len(short) :]:
-        data = np.frombuffer(words[i], np.uint8)
-        out[i] = merge_long(np.append(vocabulary.inner[data[:-1]], vocabulary.last[data[-1]]), vocabulary)
-    for start in range(0, len(short), 8192):
-        chosen = short[start : start + 8192]
-        size = lengths[chosen]
-        used = np.arange(size[-1]) < size[:, None]
-        parts = np.full(used.shape, -1, np.int32)
-        parts[used] = vocabulary.inner[np.frombuffer(b"".join(words[i] for i in chosen), np.uint8)]
-        ends = np.array([words[i][-1] for i in chosen])
-        parts[np.arange(len(chosen)), size - 1] = vocabulary.last[ends]
-        for i, ids in zip(chosen, merge_rows(parts, vocabulary)):
-            out[i] = ids
-    return out
+    short = np.searchsorted(lengths[order], ROW_BYTES, "right")
+    for i in order[short:]:
+        found = merge_long(letters[starts[i] : starts[i + 1]], vocabulary)
+        ids[starts[i] : starts[i] + len(found)] = found
+    for first in range(0, short, 4096):
+        chosen = order[first : min(first + 4096, short)]
+        places = starts[chosen][:, None] + np.arange(lengths[chosen[-1]])
+        used = places < starts[chosen + 1][:, None]
+        parts = np.where(used, letters[np.where(used, places, 0)], -1)
+        ids[places[used]] = merge_rows(parts, vocabulary)[used]
+    return ids[ids >= 0], np.concatenate([[0], np.cumsum(ids >= 0)])[starts]
 
 
 class Encoder:
@@ -144,8 +143,9 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.index = {t: i for i, t in enumerate(self.vocabulary.special)}
-        self.ids = [np.array([i], np.int32) for i in self.vocabulary.special.values()]
+        special = self.vocabulary.special
+        self.index = {t: i for i, t in enumerate(special)}
+        self.ids, self.starts = np.array(list(special.values()), np.int32), np.arange(len(special) + 1)
 
     def chunks(self, text: str) -> list[str]:
         """The text's parts between white space; special tokens are parts of their own."""
@@ -159,32 +159,28 @@ class Encoder:
 
     def learn(self, chunks: list[str]) -> None:
         """Encode chunks not met so far. They are composed (NFC) and lower-cased letter by letter first."""
-        words, counts = [], []
-        for chunk in chunks:
-            found = self.words.findall(unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower())
-            words += [w.encode() for w in found]
-            counts.append(len(found))
-        ids, at = encode_words(words, self.vocabulary), 0
-        for chunk, n in zip(chunks, counts):
-            self.index[chunk] = len(self.ids)
-            self.ids.append(ids[at] if n == 1 else np.concatenate([np.zeros(0, np.int32), *ids[at : at + n]]))
-            at += n
+        text = unicodedata.normalize("NFC", "\n".join(chunks)).replace("Σ", "σ").lower() + "\n"
+        data = np.frombuffer(self.words.sub(r"\g<0> ", text).encode(), np.uint8)  # a space after each word, a line for each chunk
+        marks = np.flatnonzero((data == 0x20) | (data == 0x0A))
+        chunk_ends = data[marks] == 0x0A
+        lengths = np.diff(marks, prepend=-1)[~chunk_ends] - 1
+        ids, before = encode_words(data[(data != 0x20) & (data != 0x0A)], lengths, self.vocabulary)
+        self.index.update(zip(chunks, range(len(self.index), len(self.index) + len(chunks))))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + before[np.cumsum(~chunk_ends)[chunk_ends]]])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All token ids, and the offsets of each text's."""
-        if len(self.ids) > REMEMBERED:
+        if len(self.index) > REMEMBERED:
             self.forget()
         chunks = [self.chunks(t) for t in texts]
-        self.learn(list(set().union(*chunks) - self.index.keys()))
-        numbers = np.fromiter((self.index[c] for part in chunks for c in part), np.int64)
-        used, numbers = np.unique(numbers, return_inverse=True)
-        pieces = [self.ids[i] for i in used]
-        sizes = np.array([len(p) for p in pieces], np.int64)
-        starts = np.concatenate([[0], np.cumsum(sizes)])
-        each = sizes[numbers]
+        if new := list(set().union(*chunks) - self.index.keys()):
+            self.learn(new)
+        counts = np.concatenate([[0], np.cumsum([len(c) for c in chunks])])
+        numbers = np.fromiter(map(self.index.__getitem__, chain.from_iterable(chunks)), np.int64, counts[-1])
+        each = self.starts[numbers + 1] - self.starts[numbers]
         ends = np.concatenate([[0], np.cumsum(each)])
-        ids = np.concatenate([np.zeros(0, np.int32), *pieces])[np.repeat(starts[numbers] - ends[:-1], each) + np.arange(ends[-1])]
-        return ids, ends[np.concatenate([[0], np.cumsum([len(c) for c in chunks])])]
+        return self.ids[np.repeat(self.starts[numbers] - ends[:-1], each) + np.arange(ends[-1])], ends[counts]
 
 
 def tokenizer_file(path: str | None) -> str:
