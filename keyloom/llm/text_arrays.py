@@ -54,12 +54,12 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each word starts and ends, and the offsets of each text's words. No word spans two texts."""
+def words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word starts and ends, and the offsets of each text's words. No word spans two texts. between: the bytes that separate words."""
     if not len(data):
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
-    inside = ~SPACE[data]
+    inside = ~between[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -121,3 +121,12 @@ def distinct(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     new[1:] = values[1:] != values[:-1]
     new[offsets[:-1][offsets[:-1] < len(values)]] = True
     return values[new], np.concatenate([[0], np.cumsum(new)])[offsets]
+
+
+def reduced(ufunc: np.ufunc, values: np.ndarray, offsets: np.ndarray, empty: float = 0) -> np.ndarray:
+    """ufunc (np.add, np.maximum) over each text's values; empty: what a text without values gets."""
+    out = np.full(len(offsets) - 1, empty, np.result_type(values, type(empty)))
+    full = offsets[:-1] < offsets[1:]
+    if full.any():
+        out[full] = ufunc.reduceat(values, offsets[:-1][full])
+    return out
