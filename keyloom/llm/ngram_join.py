@@ -8,9 +8,10 @@ of these parts are enumerated; two similar sets agree on all elements in one sub
 least, so they share the signature made of them. A candidate is kept if the exact sets pass.
 
 Large groups: equal sets are one member from the start, so copies cost nothing further. In a group of members with one signature each
-is compared with two others, in an order that differs from signature to signature; what
-these links leave apart in a group is then compared pair by pair, across components only.
-No pair within a component is needed, as the result is the components.
+is compared with the next one, in an order that differs from signature to signature. If a group then still
+has several components, the members of the smaller ones are compared with all of the larger
+one, unless n-grams that no other candidate has rule a pair out. No pair within a component is
+needed, as the result is the components.
 
 N-grams that occur in very many documents (a licence text) would give unrelated documents
 equal parts. They are left out of the domain for every document that has enough others;
@@ -170,6 +171,20 @@ def keep_sets(documents: DataFrame, width: int) -> DataFrame:
     return documents.select("text").mapInArrow(run, "member long, n long, sketch binary, elements binary")
 
 
+def common(sets: DataFrame) -> DataFrame:
+    """member, its number n of n-grams and how many of them (``shared``) another of these sets has too."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("n").to_numpy()
+            ngrams = np.frombuffer(b"".join(batch.column("elements").to_pylist()), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(ngrams), pa.array(np.repeat(batch.column("member").to_numpy(), sizes))], ["ngram", "member"])
+
+    owners = sets.select("member", "n", "elements").mapInArrow(run, "ngram long, member long").groupBy("ngram").agg(F.count("*").alias("sets"), F.min("member").alias("member"))
+    alone = owners.where("sets = 1").groupBy("member").agg(F.count("*").alias("alone"))
+    return sets.select("member", "n").join(alone, "member", "left").select("member", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("shared"))
+
+
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of members whose exact sets are similar. Sizes, then sketches of larger sets, rule out most others before."""
 
@@ -210,10 +225,10 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     frequent = np.array([r[0] for r in frequent.collect()], np.int64)
 
     order = Window.partitionBy("signature").orderBy(F.xxhash64("signature", "member"))
-    shared = sign(documents, frequent, width, percent).select("signature", "member", *(F.lag("member", k).over(order).alias(f"before_{k}") for k in (1, 2)), F.lead("member").over(order).alias("after"))
-    shared = stored(shared.where("before_1 <> member OR after <> member OR before_2 <> member"), "signatures")
-    pairs = shared.select("member", F.explode(F.array("before_1", "before_2")).alias("other")).where("other <> member")
-    pairs = stored(pairs.select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b")).distinct(), "pairs")
+    shared = sign(documents, frequent, width, percent).select("signature", "member", F.lag("member").over(order).alias("before"), F.lead("member").over(order).alias("after"))
+    shared = stored(shared.where("before <> member OR after <> member"), "signatures")
+    pairs = shared.where("before <> member").select(F.least("member", "before").alias("a"), F.greatest("member", "before").alias("b"))
+    pairs = stored(pairs.distinct(), "pairs")
 
     first = described.where("member IS NOT NULL").groupBy("member").agg(F.min("doc_id").alias("doc_id"))
     wanted = first.join(shared.select("member").distinct(), "member", "left_semi").select("doc_id")
@@ -222,14 +237,23 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
         wanted = F.broadcast(wanted)
     sets = stored(keep_sets(documents.join(wanted, "doc_id", "left_semi"), width), "sets").dropDuplicates(["member"])
 
+    counts = stored(common(sets), "common")
+    may_link = f"100 * least(shared_a, shared_b) >= {percent} * (n_a + n_b - least(shared_a, shared_b))"
+
     edges = stored(linked(pairs, sets, percent), "links")
     found = components(edges)
-    apart = shared.select("signature", "member").distinct().join(found.withColumnRenamed("node", "member"), "member", "left")
-    apart = apart.select("signature", "member", F.coalesce("component", "member").alias("component"))
-    open_groups = apart.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("signature")
+    sizes = found.groupBy("component").agg(F.count("*").alias("size"))
+    known = stored(found.withColumnRenamed("node", "member").join(sizes, "component"), "components")
+    apart = shared.select("signature", "member").distinct().join(known, "member", "left")
+    apart = apart.select("signature", "member", F.struct(F.coalesce("size", F.lit(1)).alias("size"), F.coalesce("component", "member").alias("component")).alias("own"))
+    open_groups = apart.groupBy("signature").agg(F.min("own").alias("x"), F.max("own").alias("y")).where("x <> y").select("signature")
     apart = stored(apart.join(open_groups, "signature", "left_semi"), "apart")
-    left, right = apart.toDF("signature", "a", "component_a"), apart.toDF("signature", "b", "component_b")
-    rest = left.join(right, "signature").where("component_a < component_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    larger = apart.select("signature", F.col("own").alias("other")).distinct()
+    asked = apart.join(larger, "signature").where("own < other").select(F.col("member").alias("a"), F.col("other.component").alias("component")).distinct()
+    all_members = known.select("component", "member").union(apart.where("own.size = 1").select("own.component", "member")).distinct()
+    asked = asked.join(counts.toDF("a", "n_a", "shared_a"), "a")
+    all_members = all_members.join(counts, "member").toDF("b", "component", "n_b", "shared_b")
+    rest = asked.join(all_members, "component").where(may_link).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     late = stored(linked(rest.join(pairs, ["a", "b"], "left_anti"), sets, percent), "links")
     if not late.isEmpty():
         found = components(edges.union(late))
