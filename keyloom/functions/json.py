@@ -20,14 +20,29 @@ def parse(value: Column) -> Column:
     return F.try_parse_json(value)
 
 
+# Text that is a number, with blanks around it at most.
+NUMBER_TEXT = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+
+
 def is_object_text(value: Column) -> Column:
     """True when the text starts, after JSON white space, with ``{``."""
     return F.ltrim(value, F.lit(" \t\n\r")).startswith("{")
 
 
 def parse_object(value: Column) -> Column:
-    """Variant of a JSON object text; null for null, malformed or non-object text."""
-    return F.when(is_object_text(value), F.try_parse_json(value))
+    """Variant of a JSON object text; null for null, malformed or non-object text.
+
+    The parser ignores what follows a complete value.  The text is therefore parsed as the
+    first of two elements of an array: only if the second is the closing mark, and the last
+    element, does the text hold one object and nothing else.
+    """
+    closed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]')))
+
+    def only(pair: Column) -> Column:
+        ends = (F.try_variant_get(pair, "$[1]", "string") == "end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+        return F.when(ends, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return F.when(is_object_text(value), F.transform(F.array(closed), only)[0])
 
 
 def field(v: Column, path: str) -> Column:
@@ -92,7 +107,10 @@ def lenient_int_value(f: Column) -> Column:
     via_double = F.try_variant_get(f, "$", "double").try_cast("long")
     t = F.schema_of_variant(f)
     usable = f.isNotNull() & ~t.startswith("OBJECT") & ~t.startswith("ARRAY")
-    return F.coalesce(F.when(usable, F.coalesce(as_long, via_double)), F.lit(0)).cast("long")
+    text = F.try_variant_get(f, "$", "string")
+    exact = F.coalesce(F.trim(text).try_cast("decimal(38,9)").try_cast("long"), via_double)
+    number = F.when(t != "STRING", F.coalesce(as_long, via_double)).when(text.rlike(NUMBER_TEXT), exact)
+    return F.coalesce(F.when(usable, number), F.lit(0)).cast("long")
 
 
 def text_or_null(v: Column, path: str) -> Column:

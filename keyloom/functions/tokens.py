@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 # Characters that separate word-count tokens: anything but ASCII letters, digits, underscore.
 WORD_SEPARATOR = "[^A-Za-z0-9_]+"
+# The run of separators at the end of a line, tried once from its first character.
+LAST_SEPARATORS = r"(?<![^A-Za-z0-9_])[^A-Za-z0-9_]++\z"
 # A text-match token: a maximal run of Unicode letters, digits and underscore.
 TEXT_TOKEN = r"[\p{L}\p{N}_]+"
 
@@ -26,7 +28,7 @@ TEXT_TOKEN = r"[\p{L}\p{N}_]+"
 def word_tokens(line: Column) -> Column:
     """Array of word-count tokens of ``line`` (null for a null line)."""
     lowered = F.lower(line)
-    trimmed = F.regexp_replace(lowered, WORD_SEPARATOR + "$", "")
+    trimmed = F.regexp_replace(lowered, LAST_SEPARATORS, "")
     return (
         F.when(lowered == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))

@@ -196,8 +196,7 @@ def tracked_term_hits(feed: DataFrame, filters: DataFrame) -> DataFrame:
     per_term = hits.groupBy("filter_id").agg(
         F.count(F.lit(1)).alias("posts"), F.countDistinct("user_id").alias("authors")
     )
-    # One row per matched term: bounded by the active terms, which matching counted.
-    out = terms.select("filter_id", "term").join(F.broadcast(per_term), ["filter_id"], "left")
+    out = terms.select("filter_id", "term").join(per_term, ["filter_id"], "left")
     return out.select(
         "filter_id", "term", F.coalesce("posts", F.lit(0)).alias("posts"), F.coalesce("authors", F.lit(0)).alias("authors")
     )

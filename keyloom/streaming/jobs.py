@@ -40,6 +40,7 @@ from keyloom.sources.broker import read_broker
 from keyloom.sources.documents import DocumentTable
 from keyloom.sources.topics import ENVELOPE_SCHEMA, POSITION
 from keyloom.streaming import state_fns
+from keyloom.operators.matching import active_terms, followed_ids, match_terms
 from keyloom.streaming.sinks import BatchHook, write_batch
 
 # The per-key state functions run in Python workers; ship them by value so that
@@ -280,32 +281,27 @@ def start_feed_ingest(
 ) -> StreamingQuery:
     """Land posts that mention an active tracked term or come from a followed author.
 
-    Appends envelope rows (null key, value unchanged, source position) to the post
-    topic folder.  Filters are read when the query starts.
+    Writes envelope rows (null key, value unchanged, source position) to the post
+    topic folder, one ``batch_id`` folder for each micro-batch.  Filters are read when the query starts.
     """
-    from keyloom.operators.matching import active_terms, followed_ids, match_terms
-
     session.ensure_conf(spark)
     feed = read_stream(spark, source, files_per_trigger).dropDuplicates(POSITION)
-    parsed = feed.select(*POSITION, "timestamp", "value", posts.J.parse_object(F.col("value")).alias("v"))
-    rows = parsed.select(
-        *POSITION, "timestamp", "value",
-        posts.J.text_or_null(F.col("v"), "$.text").alias("text"),
-        posts.J.int64_or_null(F.col("v"), "$.user.id").alias("user_id"),
-    )
-    from keyloom.operators.joins import small_side_join
-
-    matched = match_terms(rows, active_terms(filters), "text", POSITION)
-    follows = followed_ids(filters).withColumn("_followed", F.lit(True))
-    matched = small_side_join(matched, follows, ["user_id"], "left")
-    keep = (F.size("filter_ids") > 0) | F.coalesce(F.col("_followed"), F.lit(False))
-    landed = matched.where(keep).select(
-        F.lit(None).cast("string").alias("key"), "value", "topic", "partition", "offset", "timestamp"
-    )
-    writer = landed.writeStream.outputMode("append").format("parquet").option("path", topic_path)
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return _start_with_partitions(spark, writer.start, state_partitions)
+    terms, authors = active_terms(filters), followed_ids(filters).withColumn("_followed", F.lit(True))
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*POSITION, "timestamp", "value", posts.J.parse_object(F.col("value")).alias("v")).select(
+            *POSITION, "timestamp", "value",
+            posts.J.text_or_null(F.col("v"), "$.text").alias("text"),
+            posts.J.int64_or_null(F.col("v"), "$.user.id").alias("user_id"),
+        )
+        matched = match_terms(rows, terms, "text", POSITION).join(authors, "user_id", "left")
+        keep = (F.size("filter_ids") > 0) | F.coalesce(F.col("_followed"), F.lit(False))
+        landed = matched.where(keep).select(
+            F.lit(None).cast("string").alias("key"), "value", "topic", "partition", "offset", "timestamp"
+        )
+        write_batch(landed, topic_path, batch_id)
+
+    return _start(feed, checkpoint, land, available_now, mode="append", state_partitions=state_partitions)
 
 
 # Tap -----------------------------------------------------------------------------------------

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from conftest import rows_of
+from row_checks import rows_of
 
 from keyloom import __main__ as cli
 from keyloom.plans import colors

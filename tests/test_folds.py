@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from conftest import rows_of
+from row_checks import rows_of
 from pyspark.sql import functions as F
 
 from keyloom import session

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 
 from keyloom.plans import health as h
 from keyloom.plans import health_sql as sql

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import rows_of
+from row_checks import rows_of
 
 from keyloom import session
 from keyloom.plans import colors, health, posts, profiles, transactions, words

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_same_rows, rows_of
+from row_checks import assert_same_rows, rows_of
 from pyspark.sql import functions as F
 
 from keyloom import session
@@ -45,15 +45,13 @@ def test_filter_jobs(spark, sf001, duck, name, job, reference):
     assert_same_rows(job(feed, filters), duck(reference, sf001))
 
 
-def test_term_join_path_equals_inline_path(spark, sf001):
-    session.ensure_conf(spark)
-    feed = landing.topic_table(spark, sf001, "post_feed")
-    terms = matching.active_terms(landing.table(spark, sf001, "feed_filters"))
-    posts = ps._post_texts(feed).where(F.col("text").isNotNull())
-    inline = matching.match_terms(posts, terms, "text", ["topic", "partition", "offset"])
-    joined = matching.match_terms(posts, terms, "text", ["topic", "partition", "offset"], inline_max=0)
-    cols = ["partition", "offset", "filter_ids"]
-    assert rows_of(inline, cols) == rows_of(joined, cols)
+@pytest.mark.parametrize("others", [0, 2_000])
+def test_terms_of_any_number(spark, others):
+    """Expected ids worked out by hand; the other terms match no post."""
+    posts = spark.createDataFrame([(1, "Solar KITE and lamp"), (2, "kites, solar"), (3, None), (4, ""), (5, "#lamp lamp")], "id int, text string")
+    terms = [(7, ["solar", "kite"]), (3, ["lamp"]), (9, ["solar"])] + [(100 + i, ["solar", f"absent{i}"]) for i in range(others)]
+    got = matching.match_terms(posts, spark.createDataFrame(terms, "filter_id long, tokens array<string>"), "text", ["id"])
+    assert {r.id: r.filter_ids for r in got.collect()} == {1: [3, 7, 9], 2: [9], 3: [], 4: [], 5: [3]}
 
 
 def test_post_index_load(spark, sf001, duck, tmp_path):

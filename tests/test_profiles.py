@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, rows_of
+from row_checks import assert_same_rows, rows_of
 from pyspark.sql import functions as F
 
 from keyloom.plans import profiles as pf
