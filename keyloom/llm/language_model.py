@@ -167,13 +167,15 @@ def score(documents: DataFrame, counts: DataFrame) -> DataFrame:
     """The rows of ``documents``, without text, with n_tokens, n_known, train_tokens, base_score and score.
 
     score: the model's log10 probability of the text. base_score: that of independent words with exact counts and half a count for each
-    word. A null or empty text is its end alone. With no training text every word is unknown.
+    word. A null or empty text is its end alone. With no training text every word is unknown. Columns of these names, and those
+    named sums, others, row, more and sum, are left out.
     """
     model = build(counts)
     words = counts.where("ngram % 2 = 0")
     frequent = sorted((r.ngram, r.n) for r in words.where(F.col("n") > model.total / FREQUENT).collect())
     shared = documents.sparkSession.sparkContext.broadcast((model, np.array([g for g, _ in frequent], np.int64), np.array([n for _, n in frequent], np.float64)))
-    rest = [c for c in documents.columns if c != "text"]
+    made = {"text", "n_tokens", "n_known", "train_tokens", "base_score", "score", "sums", "others", "row", "more", "sum"}
+    rest = [c for c in documents.columns if c not in made]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known, n = shared.value
