@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 
 from keyloom import session
 from keyloom.plans import colors, posts, profiles, transactions, words
-from keyloom.sources import landing
+from keyloom.sources import documents, landing
 
 BATCH = {
     "account_balance": transactions.run_account_balance,
@@ -39,7 +39,7 @@ BATCH = {
 def _post_indexing(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, str]:
     feed = landing.topic_table(spark, input_dir, posts.FEED)
     seed_path = landing.table_path(input_dir, posts.INDEX)
-    seed = spark.read.parquet(seed_path) if os.path.exists(seed_path) else None
+    seed = spark.read.parquet(seed_path) if documents.exists(spark, seed_path) else None
     return posts.run_post_indexing(spark, feed, seed, output_dir)
 
 

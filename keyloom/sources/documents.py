@@ -37,7 +37,9 @@ DOC_SCHEMA = T.StructType(
     ]
 )
 _MAPPING = "_mapping"
-_BASE = "_BASE"
+_COVERED = "_covered_by_"
+# Load numbers that one writer may use: a stream numbers its batches within them.
+WRITER_LOADS = 2**32
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -117,33 +119,50 @@ class DocumentTable:
             out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
-    def _base(self, loads: list[int]) -> int | None:
-        """The latest committed load that holds a full snapshot (written by ``compact``)."""
+    def _covered(self, loads: list[int]) -> set[int]:
+        """The loads whose documents the latest snapshot (written by ``compact``) among these holds."""
         fs, _ = _fs_path(self.spark, self.path)
         jvm = self.spark.sparkContext._jvm
         for n in reversed(loads):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(self.path, f"load={n}", _BASE))):
-                return n
-        return None
+            listed = os.path.join(self.path, f"{_COVERED}{n}")
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(listed, "_SUCCESS")):
+                return {r["load"] for r in self.spark.read.parquet(listed).collect()}
+        return set()
 
     def compact(self) -> int:
         """Write the current documents as a new full snapshot load and return its number.
 
-        Readers then start from the latest snapshot, so a read scans only the loads
-        written since, however long the table has been loaded.  Earlier loads stay
+        The snapshot lists the loads that it covers.  Readers use it with all other loads, so a
+        read scans only what was written since, whoever wrote it.  Earlier loads stay
         on disk untouched.
         """
-        current = self.read_versions()
+        covered = self.loads()
+        current = self.read_versions(covered)
         target = self.next_load()
         self.write_load(current, target)
-        fs, _ = _fs_path(self.spark, self.path)
-        jvm = self.spark.sparkContext._jvm
-        fs.create(jvm.org.apache.hadoop.fs.Path(os.path.join(self.path, f"load={target}", _BASE))).close()
+        rows = self.spark.createDataFrame([(n,) for n in covered], "load long")
+        rows.coalesce(1).write.parquet(os.path.join(self.path, f"{_COVERED}{target}"))
         return target
 
     def next_load(self) -> int:
+        """Reserve the number of a new load, above all in use, for one writer.
+
+        The numbers up to the next multiple of ``WRITER_LOADS`` are the writer's own: a
+        stream can number its batches from here while others load the same table.
+        """
         loads = self.loads(committed_only=False)
-        return loads[-1] + 1 if loads else 0
+        number = (loads[-1] // WRITER_LOADS + 1) * WRITER_LOADS if loads else 0
+        fs, p = _fs_path(self.spark, os.path.join(self.path, f"load={number}"))
+        fs.mkdirs(p)
+        return number
+
+    def stream_load(self, checkpoint: str) -> int:
+        """The first load of the stream with this checkpoint folder: reserved when it first starts, kept beside its progress."""
+        kept = os.path.join(checkpoint, "first_load")
+        fs, p = _fs_path(self.spark, os.path.join(kept, "_SUCCESS"))
+        if not fs.exists(p):
+            self.spark.createDataFrame([(self.next_load(),)], "load long").coalesce(1).write.mode("overwrite").parquet(kept)
+        return self.spark.read.parquet(kept).first()["load"]
 
     def write_load(self, docs: DataFrame, load: int) -> None:
         """Write (or rewrite) load ``load`` with ``docs`` (doc_id, doc, optional version; one row per id)."""
@@ -168,16 +187,15 @@ class DocumentTable:
         self.write_load(winners, self.next_load() if load is None else load)
 
     # Reads ---------------------------------------------------------------------------
-    def read_versions(self) -> DataFrame:
-        """Current documents with their versions (doc_id, doc, version)."""
-        loads = self.loads()
-        base = self._base(loads)
-        if base is not None:
-            loads = [n for n in loads if n >= base]
+    def read_versions(self, loads: list[int] | None = None) -> DataFrame:
+        """Current documents with their versions (doc_id, doc, version), from these loads (default: all committed)."""
+        loads = self.loads() if loads is None else loads
+        covered = self._covered(loads)
+        loads = [n for n in loads if n not in covered]
         if not loads:
             return self.spark.createDataFrame([], DOC_SCHEMA)
         all_loads = (
-            self.spark.read.schema(T.StructType([*DOC_SCHEMA.fields, T.StructField("load", T.IntegerType())]))
+            self.spark.read.schema(T.StructType([*DOC_SCHEMA.fields, T.StructField("load", T.LongType())]))
             .option("basePath", self.path)
             .parquet(*[os.path.join(self.path, f"load={n}") for n in loads])
         )

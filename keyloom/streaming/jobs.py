@@ -253,19 +253,20 @@ def start_post_indexing(
 ) -> StreamingQuery:
     """Incremental indexer: each micro-batch is upserted into the index before its progress is recorded.
 
-    Micro-batch ``n`` writes index load ``n + 1`` (load 0 holds the imported index),
-    so a re-run batch rewrites its own load.  A batch with no kept post still writes
+    Each stream has load numbers of its own, one for each micro-batch, so a re-run batch rewrites
+    its own load and no other writer's.  A batch with no kept post still writes
     an empty load and advances.  Bounded batches come from ``files_per_trigger``
     (or ``maxOffsetsPerTrigger`` with a broker source).
     """
     session.ensure_conf(spark)
     index = posts.open_index(spark, index_path, index_seed)
+    first = index.stream_load(checkpoint)
     feed = read_stream(spark, source, files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session.ensure_conf(batch.sparkSession)
         write_batch(posts.post_rejects(batch), rejects, batch_id)
-        index.write_load(posts.winners(posts.kept_posts(batch)), batch_id + 1)
+        index.write_load(posts.winners(posts.kept_posts(batch)), first + batch_id)
         if on_batch_written is not None:
             on_batch_written(batch_id)
 
@@ -333,10 +334,11 @@ def start_profile_table(
     """Keep a current-profile table from the profile changelog, one load per micro-batch.
 
     Each batch writes, per user, its last record in log order (partition, offset),
-    deletes included (a null document), as load ``batch_id + 1`` of a document
+    deletes included (a null document), as a load of its own of a document
     table whose version is the record's log position.
     """
     table = DocumentTable.create(spark, table_path, if_not_exists=True)
+    first = table.stream_load(checkpoint)
     log = read_stream(spark, profiles_source, files_per_trigger).where(F.col("key").isNotNull())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -345,7 +347,7 @@ def start_profile_table(
         )
         rows = batch.select(F.col("key").alias("doc_id"), F.col("value").alias("doc"), version.alias("version"))
         last = rows.groupBy("doc_id").agg(F.max_by(F.struct("doc", "version"), F.col("version")).alias("w"))
-        table.write_load(last.select("doc_id", "w.doc", "w.version"), batch_id + 1)
+        table.write_load(last.select("doc_id", "w.doc", "w.version"), first + batch_id)
 
     return _start(log, checkpoint, handle, available_now, mode="append", state_partitions=state_partitions)
 
