@@ -22,7 +22,8 @@ extremes.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -36,8 +37,6 @@ State = dict
 
 def _ship_by_value() -> None:
     """Let executors unpickle folds without an installed copy of this package."""
-    import sys
-
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -115,3 +114,36 @@ def keyed_fold(
 
     out_schema = T.StructType([*_schema(d, [*by, *order]), T.StructField("state", T.StringType())])
     return joined.groupBy(*by, *kcols).applyInPandas(replay, out_schema)
+
+
+def ordered_fold(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], init: State, step: Callable[[State, dict], State]
+) -> DataFrame:
+    """Fold each key's records in ``order`` by any ``step``; return ``by`` and the last ``state`` (JSON text).
+
+    For folds that have no ``combine``, whose records can only be taken one after another.  Spark
+    sorts each partition, on disk if need be, and streams it through the worker: a task holds
+    one batch and one state, however many records a key has.  Group columns must not be null.
+    """
+    _ship_by_value()
+    cloudpickle.register_pickle_by_value(sys.modules[step.__module__])
+    columns = df.columns
+
+    def fold(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, state = None, None
+        for frame in frames:
+            done = []
+            for values in zip(*(frame[c] for c in columns)):
+                record = dict(zip(columns, values))
+                here = tuple(record[c] for c in by)
+                if here != key:
+                    if key is not None:
+                        done.append((*key, json.dumps(state)))
+                    key, state = here, json.loads(json.dumps(init))
+                state = step(state, record)
+            yield pd.DataFrame(done, columns=[*by, "state"])
+        if key is not None:
+            yield pd.DataFrame([(*key, json.dumps(state))], columns=[*by, "state"])
+
+    schema = T.StructType([*_schema(df, by), T.StructField("state", T.StringType())])
+    return df.repartition(*by).sortWithinPartitions(*by, *order).mapInPandas(fold, schema)

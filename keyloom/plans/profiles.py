@@ -183,6 +183,60 @@ def orphan_purchases(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def customer_summary(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per current user: name, tier and city, number of purchases, total spent and time of the latest purchase.
+
+    Only a purchase with a whole ``qty`` and a ``price`` of at most two decimals adds to the total.
+    """
+    field = lambda name: pair_value(F.trim("value"), name)
+    rows = _purchases(purchases).select("key", "timestamp", field("qty").alias("qty"), field("price").alias("price"))
+    priced = F.col("qty").rlike(r"\A[0-9]{1,9}\z") & F.col("price").rlike(r"\A[0-9]{1,9}(\.[0-9]{1,2})?\z")
+    cost = F.when(priced, F.col("qty").try_cast("decimal(9,0)") * F.col("price").try_cast("decimal(11,2)"))
+    bought = rows.groupBy("key").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum(cost).cast("decimal(38,2)").alias("spent"), F.max("timestamp").alias("last_purchase")
+    )
+    users = changelog_table(profiles).select("key", field("name").alias("name"), F.lower(field("tier")).alias("tier"), field("city").alias("city"))
+    return users.join(bought, "key", "left").select(
+        F.col("key").alias("user"), "name", "tier", "city", F.coalesce("purchases", F.lit(0)).alias("purchases"),
+        F.coalesce("spent", F.lit(0).cast("decimal(38,2)")).alias("spent"), "last_purchase",
+    )
+
+
+def without_deleted_users(purchases: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both topics without the records of deleted users; of their profiles only the delete marker stays."""
+    deleted = deleted_users(profiles).select(F.col("user").alias("key"), F.struct("partition", "offset").alias("marker"))
+    kept = profiles.select(*ENVELOPE_COLUMNS).distinct().join(deleted, "key", "left")
+    kept = kept.where(F.col("marker").isNull() | (F.col("marker") == _log_order()))
+    others = purchases.select(*ENVELOPE_COLUMNS).distinct().join(deleted, "key", "left_anti")
+    return others.select(*ENVELOPE_COLUMNS), kept.select(*ENVELOPE_COLUMNS)
+
+
+def run_erase_deleted_users(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, str]:
+    """Write both topics without deleted users to new topic folders."""
+    session.ensure_conf(spark)
+    out = {name: os.path.join(output_dir, name) for name in (PURCHASES, PROFILES)}
+    for rows, path in zip(without_deleted_users(*_tables(spark, input_dir)), out.values()):
+        rows.write.parquet(path)
+    return out
+
+
+def query_erase_deleted_users(spark: SparkSession, root: str) -> DataFrame:
+    out = run_erase_deleted_users(spark, root, session.run_dir(spark, "erase_deleted_users"))
+    return spark.read.parquet(*out.values()).select(*POSITION, "key", "value", "timestamp")
+
+
+def run_customer_summary(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, str]:
+    """Write one row per current user."""
+    session.ensure_conf(spark)
+    path = os.path.join(output_dir, "customers")
+    customer_summary(*_tables(spark, input_dir)).write.parquet(path)
+    return {"customers": path}
+
+
+def query_customer_summary(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(run_customer_summary(spark, root, session.run_dir(spark, "customer_summary"))["customers"])
+
+
 def run_changelog_table(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, str]:
     """Write the current profile table keyed by user."""
     src = landing.topic_table(spark, input_dir, PROFILES)

@@ -68,3 +68,19 @@ def test_scripted_join_scenario(spark):
     assert pf.purchase_enrichment_inner(purchases, users).count() == 3
     assert pf.lookup_join_final(purchases, users, "inner").count() == 2
     assert pf.lookup_join_final(purchases, users, "left").count() == 6
+
+
+def test_customer_summary_and_erasure(spark):
+    """Made-up users: aa is current, bb deleted after a purchase, cc never had a profile."""
+
+    def topic(name, rows):
+        df = spark.createDataFrame([(k, v, name, 0, i, None) for i, (k, v) in enumerate(rows)], ENVELOPE_SCHEMA)
+        df = df.withColumn("timestamp", F.timestamp_micros(F.col("offset") * 1_000_000))
+        return df.union(df)
+
+    users = topic("user-table", [("aa", "name=A,tier=Gold"), ("bb", "name=B"), ("bb", None), ("aa", " name=A ,tier=GOLD,city=X ")])
+    bought = topic("user-purchases", [("aa", "item=i,qty=2,price=1.50"), ("aa", "qty=1,price=1.505"), ("bb", "qty=1,price=1"), ("cc", "qty=1,price=1")])
+    assert rows_of(pf.customer_summary(bought, users)) == [("aa", "A ", "gold", "X", 2, 3.0, 1_000_000)]
+    purchases, profiles = pf.without_deleted_users(bought, users)
+    assert rows_of(purchases, ["offset", "key"]) == [(0, "aa"), (1, "aa"), (3, "cc")]
+    assert rows_of(profiles, ["offset", "key"]) == [(0, "aa"), (2, "bb"), (3, "aa")]
