@@ -32,7 +32,7 @@ from keyloom.operators import decode
 from keyloom.operators.joins import small_side_join
 from keyloom.operators.matching import active_terms, followed_ids, match_terms
 from keyloom.sources import landing
-from keyloom.sources.documents import DocumentTable
+from keyloom.sources.documents import DocumentTable, exists
 from keyloom.sources.topics import POSITION
 
 FEED = "post_feed"
@@ -51,8 +51,9 @@ def classified(feed: DataFrame) -> DataFrame:
 
 
 def post_rejects(feed: DataFrame) -> DataFrame:
-    rows = classified(feed).where(F.col("reason").isNotNull())
-    return rows.select("partition", "offset", "value", "reason")
+    value = F.when(F.col("reason").isNotNull(), F.col("value"))  # readable posts need not be shuffled
+    rows = decode.classify_posts(feed).select(*POSITION, value.alias("value"), "reason").dropDuplicates(POSITION)
+    return rows.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
 
 
 def objects(feed: DataFrame) -> DataFrame:
@@ -63,8 +64,18 @@ def objects(feed: DataFrame) -> DataFrame:
     return rows.dropDuplicates(POSITION).where(F.col("v").isNotNull())
 
 
+def object_fields(feed: DataFrame, **fields: Column) -> DataFrame:
+    """Positions whose value is a JSON object, with these fields of it (read from the variant ``v``).
+
+    Fields are read before the deduplication, whose shuffle then carries them and no JSON.
+    """
+    parsed = feed.select(*POSITION, J.parse_object(F.col("value")).alias("v"))
+    rows = parsed.select(*POSITION, F.col("v").isNotNull().alias("is_object"), *(c.alias(name) for name, c in fields.items()))
+    return rows.dropDuplicates(POSITION).where("is_object").drop("is_object")
+
+
 def assign_doc_ids(feed: DataFrame) -> DataFrame:
-    rows = objects(feed).select(*POSITION, J.text_or_null(F.col("v"), "$.id_str").alias("id_str"))
+    rows = object_fields(feed, id_str=J.text_or_null(F.col("v"), "$.id_str"))
     return rows.select(
         "partition", "offset", F.coalesce(F.col("id_str"), position_id()).alias("doc_id"),
         F.col("id_str").isNotNull().alias("from_field"),
@@ -72,8 +83,8 @@ def assign_doc_ids(feed: DataFrame) -> DataFrame:
 
 
 def extract_nested_int(feed: DataFrame) -> DataFrame:
-    rows = objects(feed)
-    return rows.select("partition", "offset", J.int64_or_zero(F.col("v"), "$.user.followers_count").alias("followers"))
+    rows = object_fields(feed, followers=J.int64_or_zero(F.col("v"), "$.user.followers_count"))
+    return rows.select("partition", "offset", "followers")
 
 
 def _string_items(v: Column, path: str) -> Column:
@@ -102,11 +113,15 @@ POST_SCHEMA = T.StructType(
 )
 
 
+def _created_at(v: Column) -> Column:
+    """The post's own time, if written as YYYY-MM-DDThh:mm:ssZ."""
+    created = J.text_or_null(v, "$.created_at")
+    return F.when(created.rlike(r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"), parse_iso_instant_millis(created))
+
+
 def json_to_table(feed: DataFrame) -> DataFrame:
     """Typed post table with the columns of ``POST_SCHEMA``; unknown fields are ignored."""
     v = F.col("v")
-    created = J.text_or_null(v, "$.created_at")
-    created_ts = F.when(created.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"), parse_iso_instant_millis(created))
     return objects(feed).select(
         "partition",
         "offset",
@@ -119,7 +134,7 @@ def json_to_table(feed: DataFrame) -> DataFrame:
         J.int64_or_zero(v, "$.user.followers_count").alias("followers"),
         J.int64_or_null(v, "$.share_count").alias("share_count"),
         _string_items(v, "$.entities.hashtags").alias("hashtags"),
-        created_ts.alias("created_at"),
+        _created_at(v).alias("created_at"),
     ).select(*[F.col(f.name).cast(f.dataType) for f in POST_SCHEMA.fields])
 
 
@@ -227,6 +242,23 @@ def repeated_posts(feed: DataFrame) -> DataFrame:
     return per_id.where(F.col("positions") >= 2)
 
 
+def trending_hashtags(feed: DataFrame, top: int = 10) -> DataFrame:
+    """Per UTC day, the ``top`` hashtags by number of posts; ties in the order of the tags.
+
+    Of the versions of a post (one document id) the last counts. Tags count in lower case, once a post.
+    """
+    posts = objects(feed).select(
+        F.coalesce(J.text_or_null(F.col("v"), "$.id_str"), position_id()).alias("doc_id"),
+        F.struct("timestamp", "partition", "offset").alias("version"),
+        F.struct(F.to_date(_created_at(F.col("v"))).alias("day"), _string_items(F.col("v"), "$.entities.hashtags").alias("tags")).alias("post"),
+    )
+    last = posts.groupBy("doc_id").agg(F.max_by("post", "version").alias("post")).where("post.day IS NOT NULL")
+    tags = last.select("post.day", F.explode(F.array_distinct(F.transform("post.tags", F.lower))).alias("hashtag"))
+    counts = tags.groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("posts"))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("posts"), "hashtag"))
+    return counts.withColumn("rank", rank).where(F.col("rank") <= top).select("day", "rank", "hashtag", "posts")
+
+
 # The post index ----------------------------------------------------------------------
 
 
@@ -248,8 +280,6 @@ def winners(posts: DataFrame) -> DataFrame:
 
 def open_index(spark: SparkSession, index_path: str, seed: DataFrame | None) -> DocumentTable:
     """Open the index table, creating it (seeded from ``seed`` docs) when it does not exist."""
-    from keyloom.sources.documents import exists
-
     if exists(spark, index_path):
         return DocumentTable(spark, index_path)
     table = DocumentTable.create(spark, index_path, mapping={"text": "string"}, if_not_exists=True)
@@ -259,11 +289,11 @@ def open_index(spark: SparkSession, index_path: str, seed: DataFrame | None) ->
 
 
 def run_post_indexing(
-    spark: SparkSession, feed: DataFrame, index_seed: DataFrame | None, output_dir: str
+    spark: SparkSession, feed: DataFrame, index_seed: DataFrame | None, output_dir: str, rejects: str = "rejects"
 ) -> dict[str, str]:
     """Indexer job: quarantine rejects, keep popular posts, upsert them by id into the index."""
     session.ensure_conf(spark)
-    out = {"index": os.path.join(output_dir, "post_index"), "rejects": os.path.join(output_dir, "rejects")}
+    out = {"index": os.path.join(output_dir, "post_index"), "rejects": os.path.join(output_dir, rejects)}
     index = open_index(spark, out["index"], index_seed)
     post_rejects(feed).write.mode("overwrite").parquet(out["rejects"])
     written = winners(kept_posts(feed))
@@ -436,36 +466,70 @@ def committed_starts(commits: DataFrame, group: str = INDEXER_GROUP, topic: str
     return latest_commits(mine).select("topic", "partition", F.col("committed_offset").alias("_start"))
 
 
-def remaining_records(feed: DataFrame, commits: DataFrame, group: str = INDEXER_GROUP, topic: str = FEED_TOPIC) -> DataFrame:
-    """Records at or after each partition's committed position; uncommitted partitions start at the end."""
-    starts = committed_starts(commits, group, topic)
-    rows = small_side_join(feed.where(F.col("topic") == topic), starts, ["topic", "partition"], "inner")
-    return rows.where(F.col("offset") >= F.col("_start")).drop("_start")
+def start_positions(feed: DataFrame, commits: DataFrame, group: str = INDEXER_GROUP, topic: str = FEED_TOPIC) -> DataFrame:
+    """topic, partition, start_offset: the group's commit, or the end of a partition that it never committed."""
+    ends = feed.where(F.col("topic") == topic).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end"))
+    starts = ends.join(committed_starts(commits, group, topic), ["topic", "partition"], "full")
+    return starts.select("topic", "partition", F.coalesce("_start", "end").alias("start_offset"))
+
+
+def progress_after(feed: DataFrame, starts: DataFrame) -> DataFrame:
+    """``starts`` with records, the positions from there on, and committed_offset, where the next run starts."""
+    read = small_side_join(feed.select(*POSITION), starts, ["topic", "partition"], "inner").where("offset >= start_offset").distinct()
+    read = read.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("records"), (F.max("offset") + 1).alias("next"))
+    return starts.join(read, ["topic", "partition"], "left").select(
+        *starts.columns, F.coalesce("records", F.lit(0)).alias("records"), F.coalesce("next", "start_offset").alias("committed_offset")
+    )
 
 
 def run_post_indexing_resume(
     spark: SparkSession, root: str, output_dir: str, group: str = INDEXER_GROUP
 ) -> dict[str, str]:
-    """Restart the indexer at the group's commits, load the rest, then record new commits.
+    """Restart the indexer at the group's commits, load the rest, then commit the new positions.
 
-    New commits (next offset to read per partition) are written only after the
-    index load has succeeded.
+    Commits are those of the landing folder and those that earlier runs left in ``output_dir``. Every partition is committed
+    after the index load has succeeded, also one without new records: records that land later are
+    read by the next run. Each run's rejects have a folder of their own.
     """
     session.ensure_conf(spark)
     commits = landing.table(spark, root, "consumer_commits").distinct()
+    kept = os.path.join(output_dir, "commits")
+    if exists(spark, kept):
+        commits = commits.unionByName(spark.read.parquet(kept).select(commits.columns))
     feed = landing.topic_table(spark, root, FEED)
-    rest = remaining_records(feed, commits, group)
-    out = run_post_indexing(spark, rest, landing.table(spark, root, INDEX), output_dir)
-    new = rest.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
-    new = new.select(
+    starts = start_positions(feed, commits, group)
+    rest = small_side_join(feed, starts, ["topic", "partition"], "inner").where("offset >= start_offset").drop("start_offset")
+    run = f"run={commits.count()}"
+    out = run_post_indexing(spark, rest, landing.table(spark, root, INDEX), output_dir, os.path.join("resumed_rejects", run))
+    latest = commits.agg(F.max("commit_time")).first()[0]
+    time = F.greatest(F.current_timestamp(), F.lit(latest).cast("timestamp") + F.expr("INTERVAL 1 MILLISECOND"))
+    new = progress_after(feed, starts).select(
         F.lit(group).alias("group_id"), "topic", "partition", "committed_offset",
-        F.current_timestamp().alias("commit_time"), F.lit(None).cast("string").alias("metadata"),
+        time.alias("commit_time"), F.lit(None).cast("string").alias("metadata"), "start_offset", "records",
     )
-    out["commits"] = os.path.join(output_dir, "commits")
-    new.write.mode("append").parquet(out["commits"])
-    return out
+    new.write.mode("append").parquet(kept)
+    return out | {"commits": kept}
 
 
 def query_post_indexing_resume(spark: SparkSession, root: str) -> DataFrame:
     out = run_post_indexing_resume(spark, root, session.run_dir(spark, "post_indexing_resume"))
     return DocumentTable(spark, out["index"]).read()
+
+
+def query_post_indexing_progress(spark: SparkSession, root: str) -> DataFrame:
+    out = run_post_indexing_resume(spark, root, session.run_dir(spark, "post_indexing_progress"))
+    return spark.read.parquet(out["commits"]).select("partition", "start_offset", "records", "committed_offset")
+
+
+def query_trending_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    return trending_hashtags(_feed(spark, root))
+
+
+def query_doc_table_create(spark: SparkSession, root: str) -> DataFrame:
+    """A new document table with declared fields, filled with the post index."""
+    _feed(spark, root)
+    folder = session.run_dir(spark, "doc_table_create")
+    declared = {"text": "string", "lang": "string", "share_count": "bigint"}
+    table = DocumentTable.create(spark, os.path.join(folder, "posts"), declared)
+    table.write_load(post_indexing(spark, root, folder), table.next_load())
+    return table.read_mapped().select("doc_id", *declared, "doc")

@@ -53,7 +53,8 @@ def transactions_table(df: DataFrame) -> DataFrame:
 
 def transaction_rejects(df: DataFrame) -> DataFrame:
     """Quarantine: partition, offset, key, value and the first failed rule."""
-    rows = decode.classify_transactions(df).select(*POSITION, "key", "value", "reason")
+    value = F.when(F.col("reason").isNotNull(), F.col("value"))  # accepted records need not be shuffled
+    rows = decode.classify_transactions(df).select(*POSITION, "key", value.alias("value"), "reason")
     rows = rows.dropDuplicates(POSITION).where(F.col("reason").isNotNull())
     return rows.select("partition", "offset", "key", "value", "reason")
 

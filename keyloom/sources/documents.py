@@ -213,8 +213,11 @@ class DocumentTable:
         return self.read_versions().select("doc_id", "doc")
 
     def read_mapped(self) -> DataFrame:
-        """Current documents plus one typed column per declared field."""
-        docs = self.read()
-        v = J.parse_object(F.col("doc"))
-        cols = [F.try_variant_get(v, f"$.{name}", typ).alias(name) for name, typ in self.mapping().items()]
+        """Current documents plus one typed column per declared field; null where the field has another JSON type."""
+        docs = self.read().select("doc_id", "doc", J.parse_object(F.col("doc")).alias("_v"))
+        typed = {"string": J.text_or_null, "bigint": J.int64_or_null}
+        cols = [
+            (typed[kind](F.col("_v"), f"$.{name}") if kind in typed else F.try_variant_get("_v", f"$.{name}", kind)).alias(name)
+            for name, kind in self.mapping().items()
+        ]
         return docs.select("doc_id", "doc", *cols)

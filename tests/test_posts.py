@@ -179,3 +179,51 @@ def test_compaction_keeps_the_view_and_later_loads(spark, sf001, tmp_path):
     after = dict(rows_of(index.read()))
     assert after["new-id"] == "{}" and len(after) == len(before) + 1
     assert index.loads()[-2] == base
+
+
+def test_last_version_of_a_post_gives_the_hashtags(spark):
+    session.ensure_conf(spark)
+    post = '{"id_str":"%s","created_at":"2024-01-02T10:00:00Z","entities":{"hashtags":[%s]}}'
+    posts = [post % ("1", '"Sun","old"'), post % ("1", '"sun","SUN","sea"'), post % ("2", '"sun",5'), post % ("3", ""), '{"id_str":"4"}', "{", None]
+    rows = [(None, v, "posts", 0, i, None) for i, v in enumerate(posts)]
+    feed = spark.createDataFrame(rows, ENVELOPE_SCHEMA).withColumn("timestamp", F.timestamp_micros(F.col("offset")))
+    assert rows_of(ps.trending_hashtags(feed), ["rank", "hashtag", "posts"]) == [(1, "sun", 2), (2, "sea", 1)]
+
+
+def test_resumed_runs_skip_and_repeat_nothing(spark, tmp_path):
+    """Partition 1 has no commit: the first run starts at its end, the second reads what landed in between."""
+    session.ensure_conf(spark)
+    root, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    value = '{"id_str":"%s","user":{"followers_count":2000}}'
+
+    def land(positions):
+        rows = [(None, value % f"{p}-{o}", ps.FEED_TOPIC, p, o, None) for p, o in positions]
+        df = spark.createDataFrame(rows, ENVELOPE_SCHEMA).withColumn("timestamp", F.current_timestamp())
+        df.write.mode("append").parquet(landing.table_path(root, "post_feed"))
+
+    commit = "group_id string, topic string, partition int, committed_offset long, commit_time timestamp, metadata string"
+    commits = spark.createDataFrame([(ps.INDEXER_GROUP, ps.FEED_TOPIC, 0, 1, None, None)], commit)
+    commits.withColumn("commit_time", F.lit("2099-01-01").cast("timestamp")).write.parquet(landing.table_path(root, "consumer_commits"))
+    spark.createDataFrame([], "doc_id string, doc string").write.parquet(landing.table_path(root, "post_index"))
+
+    def run():
+        paths = ps.run_post_indexing_resume(spark, root, out)
+        return {r[0] for r in rows_of(DocumentTable(spark, paths["index"]).read(), ["doc_id"])}
+
+    land([(0, 0), (0, 1), (1, 0)])
+    assert run() == {"0-1"}
+    land([(1, 1), (0, 2)])
+    assert run() == {"0-1", "0-2", "1-1"}
+    assert run() == {"0-1", "0-2", "1-1"}
+    last = spark.read.parquet(f"{out}/commits").where("records = 0 AND start_offset = committed_offset")
+    assert last.count() == 3
+
+
+def test_declared_fields_keep_their_json_type(spark, tmp_path):
+    session.ensure_conf(spark)
+    table = DocumentTable.create(spark, str(tmp_path / "t"), {"text": "string", "n": "bigint"})
+    docs = [("a", '{"text":" x ","n":5}'), ("b", '{"text":5,"n":"5"}'), ("c", '{"n":5.0}'), ("d", "oops")]
+    table.write_load(spark.createDataFrame(docs, "doc_id string, doc string"), 0)
+    assert rows_of(table.read_mapped(), ["doc_id", "text", "n"]) == [("a", " x ", 5), ("b", None, None), ("c", None, None), ("d", None, None)]
+    with pytest.raises(FileExistsError):
+        DocumentTable.create(spark, table.path)
