@@ -10,8 +10,9 @@ least, so they share the signature made of them. A candidate is kept if the exac
 Large groups: equal sets are one member from the start, so copies cost nothing further. In a group of members with one signature each
 is compared with the next one, in an order that differs from signature to signature. If a group then still
 has several components, the members of the smaller ones are compared with all of the larger
-one, unless n-grams that no other candidate has rule a pair out. No pair within a component is
-needed, as the result is the components.
+one. Before, the n-grams that a member and a component, then two members, can have in common at most
+are counted in each part of the domain; that rules out nearly all pairs that aren't similar. No pair
+within a component is needed, as the result is the components.
 
 N-grams that occur in very many documents (a licence text) would give unrelated documents
 equal parts. They are left out of the domain for every document that has enough others;
@@ -44,6 +45,8 @@ PARTS, DROP = 5, 2
 #: Documents with this share of n-grams in the domain use it alone; below, also or only all n-grams.
 LEAST_SHARE = 0.5
 SKETCH = 128
+#: Parts of the domain in which a set's n-grams are counted, as bits of their hash.
+COUNTED_BITS = 6
 
 
 def ngram_sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -155,7 +158,7 @@ def sign(documents: DataFrame, frequent: np.ndarray, width: int, percent: int) -
 
 
 def keep_sets(documents: DataFrame, width: int) -> DataFrame:
-    """member, n, sketch and elements of the set of each document."""
+    """member, n, sketch, parts (how many elements lie in each part of the domain) and elements of the set of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.slices(batches):
@@ -166,13 +169,16 @@ def keep_sets(documents: DataFrame, width: int) -> DataFrame:
             sketch = np.zeros(len(sizes) * SKETCH, np.uint8)
             first = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]])) if len(cell) else cell
             sketch[cell[first]] = (sets[first] % np.uint64(255)).astype(np.uint8) + 1
-            yield pa.RecordBatch.from_arrays([pa.array(members(sets, offsets)), pa.array(sizes, pa.int64()), pa.array([x.tobytes() for x in sketch.reshape(-1, SKETCH)], pa.binary()), pa.array([sets[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())], ["member", "n", "sketch", "elements"])
+            counted = 2**COUNTED_BITS
+            part = owner * counted + (sets >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
+            parts = pa.ListArray.from_arrays(np.arange(0, len(sizes) * counted + 1, counted, np.int32), np.bincount(part, minlength=len(sizes) * counted).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(members(sets, offsets)), pa.array(sizes, pa.int64()), pa.array([x.tobytes() for x in sketch.reshape(-1, SKETCH)], pa.binary()), parts, pa.array([sets[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())], ["member", "n", "sketch", "parts", "elements"])
 
-    return documents.select("text").mapInArrow(run, "member long, n long, sketch binary, elements binary")
+    return documents.select("text").mapInArrow(run, "member long, n long, sketch binary, parts array<int>, elements binary")
 
 
 def common(sets: DataFrame) -> DataFrame:
-    """member, its number n of n-grams and how many of them (``shared``) another of these sets has too."""
+    """member, its number n of n-grams, how many of them (``shared``) another of these sets has too, and how many of those lie in each part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,8 +187,10 @@ def common(sets: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ngrams), pa.array(np.repeat(batch.column("member").to_numpy(), sizes))], ["ngram", "member"])
 
     owners = sets.select("member", "n", "elements").mapInArrow(run, "ngram long, member long").groupBy("ngram").agg(F.count("*").alias("sets"), F.min("member").alias("member"))
-    alone = owners.where("sets = 1").groupBy("member").agg(F.count("*").alias("alone"))
-    return sets.select("member", "n").join(alone, "member", "left").select("member", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("shared"))
+    alone = owners.where("sets = 1").groupBy("member", F.shiftrightunsigned("ngram", 64 - COUNTED_BITS).cast("int").alias("part")).agg(F.count("*").cast("int").alias("n"))
+    alone = alone.groupBy("member").agg(F.sum("n").alias("alone"), F.map_from_entries(F.collect_list(F.struct("part", "n"))).alias("alone_in"))
+    shared_in = F.transform("parts", lambda n, part: n - F.coalesce(F.try_element_at("alone_in", part), F.lit(0)))
+    return sets.select("member", "n", "parts").join(alone, "member", "left").select("member", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("shared"), shared_in.alias("parts"))
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -238,22 +246,26 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     sets = stored(keep_sets(documents.join(wanted, "doc_id", "left_semi"), width), "sets").dropDuplicates(["member"])
 
     counts = stored(common(sets), "common")
-    may_link = f"100 * least(shared_a, shared_b) >= {percent} * (n_a + n_b - least(shared_a, shared_b))"
+    in_common = ["least(shared_a, shared_b)", "aggregate(zip_with(parts_a, parts_b, (x, y) -> least(x, y)), 0L, (sum, x) -> sum + x)"]
+    may_link = " AND ".join(f"{100 + percent} * {most} >= {percent} * (n_a + n_b)" for most in in_common)
+    named = lambda side: [F.col(c).alias(f"{c}_{side}") for c in ("n", "shared", "parts")]
 
     edges = stored(linked(pairs, sets, percent), "links")
     found = components(edges)
-    sizes = found.groupBy("component").agg(F.count("*").alias("size"))
-    known = stored(found.withColumnRenamed("node", "member").join(sizes, "component"), "components")
-    apart = shared.select("signature", "member").distinct().join(known, "member", "left")
-    apart = apart.select("signature", "member", F.struct(F.coalesce("size", F.lit(1)).alias("size"), F.coalesce("component", "member").alias("component")).alias("own"))
+    known = counts.join(found.withColumnRenamed("node", "member"), "member", "left").withColumn("component", F.coalesce("component", "member"))
+    known = stored(known, "components")
+    most_in = F.array(*(F.max(F.col("parts")[part]) for part in range(2**COUNTED_BITS)))
+    whole = stored(known.groupBy("component").agg(F.count("*").alias("size"), F.min("n").alias("n"), F.max("shared").alias("shared"), most_in.alias("parts")), "bounds")
+    owned = known.select("member", "component").join(whole.select("component", "size"), "component").select("member", F.struct("size", "component").alias("own"))
+    apart = shared.select("signature", "member").distinct().join(owned, "member")
     open_groups = apart.groupBy("signature").agg(F.min("own").alias("x"), F.max("own").alias("y")).where("x <> y").select("signature")
     apart = stored(apart.join(open_groups, "signature", "left_semi"), "apart")
-    larger = apart.select("signature", F.col("own").alias("other")).distinct()
-    asked = apart.join(larger, "signature").where("own < other").select(F.col("member").alias("a"), F.col("other.component").alias("component")).distinct()
-    all_members = known.select("component", "member").union(apart.where("own.size = 1").select("own.component", "member")).distinct()
-    asked = asked.join(counts.toDF("a", "n_a", "shared_a"), "a")
-    all_members = all_members.join(counts, "member").toDF("b", "component", "n_b", "shared_b")
-    rest = asked.join(all_members, "component").where(may_link).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    larger = apart.select("signature", F.col("own").alias("other"), F.col("own.component").alias("component")).distinct().join(whole.select("component", *named("b")), "component")
+    asked = apart.join(counts.select("member", *named("a")), "member").join(larger, "signature").where(f"own < other AND {may_link}")
+    asked = stored(asked.select("member", "component").distinct(), "asked")
+    asked = asked.join(counts, "member").select("component", F.col("member").alias("a"), *named("a"))
+    rest = asked.join(known.select("component", F.col("member").alias("b"), *named("b")), "component").where(may_link)
+    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     late = stored(linked(rest.join(pairs, ["a", "b"], "left_anti"), sets, percent), "links")
     if not late.isEmpty():
         found = components(edges.union(late))
