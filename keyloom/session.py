@@ -47,14 +47,19 @@ def ensure_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, registering a local one if unset."""
+    """The shared checkpoint folder as the session names it, its scheme included.
+
+    A local session that names none gets a fresh local folder. On a cluster each
+    executor would write to its own disk there, so that is an error.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="keyloom-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    return root.removeprefix("file:")
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="keyloom-"))
+        root = sc.getCheckpointDir()
+    return root
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
