@@ -118,6 +118,23 @@ def test_log_probabilities(documents, nothing):
     assert all(r.n_known == 0 and r.train_tokens == 0 and np.isfinite(r.score) for r in unknown)
 
 
+def test_model_keeps_every_count(spark, documents):
+    counts = language_model.count(documents).cache()
+    kept = {r.ngram: r.level for r in language_model.leveled(counts).collect()}
+    assert counts.where("ngram % 2 <> 0 AND n = 1").count() > 20_000
+    levels = language_model.build(counts).levels(np.array(list(kept), np.int64).view(np.uint64))
+    assert (levels >= list(kept.values())).all() and (levels == list(kept.values())).mean() > 0.95
+
+
+def test_model_beyond_a_broadcast(spark, documents):
+    counts = language_model.count(documents).cache()
+    by_filter, by_join = ({(r.doc_id, r.n_tokens): r for r in language_model.score(documents, counts, most).collect()} for most in (2**28, 1_000))
+    assert language_model.build(counts, 1_000).filled is None and by_filter.keys() == by_join.keys()
+    for key, r in by_join.items():
+        assert r.n_known == by_filter[key].n_known and r.base_score == pytest.approx(by_filter[key].base_score)
+        assert r.score == pytest.approx(by_filter[key].score, rel=0.05)
+
+
 def test_restored_words_and_scores(spark, documents, nothing):
     plain = "you complete idiot and moron what a stupid thing to say about the weather"
     corpus = spark.createDataFrame([(i, f"{plain if i % 2 else 'a nice day for a walk'} {words(i, 30)}") for i in range(80)], "doc_id long, text string")
