@@ -1,9 +1,10 @@
 """Toxicity of texts, also of words disguised by look-alike characters, spacing or repetition.
 
 A disguised word is read as the output of a noisy channel. Every character of a suspicious span
-opens a small lattice: it may stand for itself, for a letter that it resembles, or for nothing (a
-separator, a repeated letter). The Viterbi path through the lattice is the most likely original
-under a character trigram model of the corpus. The restored text is then scored by its words and
+opens a small lattice: it may stand for itself, for a letter that it resembles, for nothing (a
+separator, a repeated letter) or be a mark after the word. The Viterbi path through the lattice is the most likely
+original under a character trigram model of the corpus. Where letters were set apart, the corpus's words tell where
+one word ends and the next begins. The restored text is then scored by its words and
 word beginnings. Each piece of evidence is a feature whose rate among toxic training documents cannot be chance;
 the strongest one decides.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +33,17 @@ LOOKALIKES = {
 SEPARATORS = " .-_*~"
 #: Natural logarithms of how likely the channel changes a character in each way.
 SAME, LOOKS, GONE, AGAIN = 0.0, -1.5, -0.5, -0.5
-LONGEST_SPAN = 40
+#: The same for a letter written just twice, and for marks and digits that only follow a word. Other look-alikes always stand for letters.
+TWICE = -6.0
+PLAIN = dict.fromkeys("!|+(*#", -2.0) | dict.fromkeys("0123456789", -7.0)
+#: Words of the corpus by which letters set apart are split, the most frequent first, and their bytes at most.
+WORDS, WORD_BYTES = 2**17, 24
+#: Characters of spans whose originals are remembered.
+REMEMBERED = 40
 #: Spans to restore: letters with look-alikes among them, single letters set apart, a letter three times in a row.
 SUSPICIOUS = re.compile(
     r"(?<![^\W_])(?:"
-    r"[^\W\d_]+[0-9@$!|+(€£*#]+(?=[^\W_])[\w@$!|+(€£*#]*"
+    r"[^\W\d_]+[0-9@$!|+(€£*#]+[\w@$!|+(€£*#]*"
     r"|[0-9@$!|+(€£#]+[^\W\d_][\w@$!|+(€£*#]*"
     r"|[^\W_](?:[ .\-_*~][^\W_]){3,}(?![^\W_])"
     r"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*"
@@ -52,8 +60,36 @@ BEGINNINGS = (4, 5, 6, 7)
 FEATURES = 2**16
 
 
-def character_model(documents: DataFrame) -> np.ndarray:
-    """log P(character | the two before it) over all texts, a table of SYMBOLS**3 numbers."""
+class Characters(NamedTuple):
+    """trigrams: log P(character | the two before it), SYMBOLS**3 numbers in nested lists. words: log P(word) of frequent words."""
+
+    trigrams: list
+    words: dict[str, float]
+
+
+def frequent_words(documents: DataFrame) -> dict[str, float]:
+    """log P(word) of the WORDS most frequent words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in ta.slices(batches):
+            data, offsets = ta.utf8(batch.column("text"))
+            data = ta.LOWER[data]
+            starts, ends, _ = ta.words(data, offsets, NO_LETTER)
+            short = ends - starts <= WORD_BYTES
+            starts, ends = starts[short], ends[short]
+            _, first, n = np.unique(ta.span_hashes(data, starts, ends), return_index=True, return_counts=True)
+            flat = data.tobytes()
+            found = [flat[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(n)], ["word", "n"])
+
+    counts = documents.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    rows = counts.orderBy(F.desc("n"), "word").limit(WORDS).collect()
+    total = sum(r.n for r in rows)
+    return {bytes(r.word).decode(errors="replace"): float(np.log(r.n / total)) for r in rows}
+
+
+def character_model(documents: DataFrame) -> Characters:
+    """The characters and words of all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SYMBOLS**3, np.int64)
@@ -70,49 +106,91 @@ def character_model(documents: DataFrame) -> np.ndarray:
     counts = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
     pairs = counts.sum(axis=0) + 0.5  # what follows the last character alone, for rare contexts
     backed = pairs / pairs.sum(axis=1, keepdims=True)
-    return np.log((counts + 5 * backed[None]) / (counts.sum(axis=2, keepdims=True) + 5))
-
-
-def restore(span: str, model: np.ndarray) -> str:
-    """The most likely original of a disguised word: the Viterbi path through its character lattice."""
-    span = span.lower()
+    trigrams = np.log((counts + 5 * backed[None]) / (counts.sum(axis=2, keepdims=True) + 5))
+    return Characters(trigrams.tolist(), frequent_words(documents))
+
+
+def split(letters: str, words: dict[str, float]) -> str:
+    """The letters with spaces between the words that they most likely are. A letter outside known words costs more than any known word."""
+    unknown = min(words.values(), default=0.0) - 5
+    best, came = [0.0], [0]
+    for end in range(1, len(letters) + 1):
+        score, start = best[end - 1] + unknown, end - 1
+        for a in range(max(0, end - WORD_BYTES), end):
+            known = words.get(letters[a:end])
+            if known is not None and best[a] + known > score:
+                score, start = best[a] + known, a
+        best.append(score), came.append(start)
+    out, end = [], len(letters)
+    while end:
+        out.append(letters[came[end] : end])
+        end = came[end]
+    return " ".join(reversed(out))
+
+
+def restore(span: str, characters: Characters) -> str:
+    """The most likely original of a disguised word: the Viterbi path through its character lattice, in time linear in the span."""
+    span, model = span.lower(), characters.trigrams
+    plain_from = len(span.rstrip("".join(PLAIN)))
     symbol = lambda c: ord(c) - 96 if "a" <= c <= "z" else 27
-    paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    # A path is its last letter and the path before it. Once in state None, a path only passes marks after the last word.
+    paths: dict[tuple[int, int] | None, tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for i, c in enumerate(span):
-        options = [(letter, LOOKS) for letter in LOOKALIKES.get(c, "")]
+        options = [(letter, symbol(letter), LOOKS) for letter in LOOKALIKES.get(c, "")]
         if c.isalpha():
-            options.append((c, SAME))
+            options.append((c, symbol(c), SAME))
         if c in SEPARATORS:
-            options.append(("", GONE))
+            options.append(("", 0, GONE))
         if i and c == span[i - 1]:
-            options.append(("", AGAIN))
-        following: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in paths.items():
-            for letter, cost in options or [(c, SAME)]:
-                state, total = (a, b), score + cost
+            if c in (span[i - 2 : i - 1] if i > 1 else "", span[i + 1 : i + 2]):
+                options.append(("", 0, AGAIN))
+            elif c.isalpha():  # two look-alikes are a double letter, as in a$$
+                options.append(("", 0, TWICE))
+        following: dict[tuple[int, int] | None, tuple[float, tuple | None]] = {}
+        for state, (score, path) in paths.items():
+            if i >= plain_from and (state is None or c != span[i - 1 : i]):
+                total = score + PLAIN[c] + (model[state[0]][state[1]][0] if state else 0)
+                if None not in following or total > following[None][0]:
+                    following[None] = (total, path)
+            if state is None:
+                continue
+            a, b = state
+            for letter, s, cost in options or [(c, symbol(c), SAME)]:
+                to, total = (a, b), score + cost
                 if letter:
-                    s = symbol(letter)
-                    state, total = (b, s), total + model[a, b, s]
-                if state not in following or total > following[state][0]:
-                    following[state] = (total, text + letter)
+                    to, total = (b, s), total + model[a][b][s]
+                if to not in following or total > following[to][0]:
+                    following[to] = (total, (letter, path) if letter else path)
         paths = following
-    return max((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
+    _, path = max(((score + (model[state[0]][state[1]][0] if state else 0), path) for state, (score, path) in paths.items()), key=lambda x: x[0])
+    letters = []
+    while path:
+        letter, path = path
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 class Restorer:
-    """Restores the suspicious spans of texts, each distinct span once."""
+    """Restores the suspicious spans of texts, each distinct short span once."""
+
+    def __init__(self, characters: Characters):
+        self.characters, self.known = characters, {}
 
-    def __init__(self, model: np.ndarray):
-        self.model, self.known = model, {}
+    def original(self, span: str) -> str:
+        """The restored span; if its letters were set apart, also split into words."""
+        whole = restore(span, self.characters)
+        if len(span) > 3 and span[1] in SEPARATORS and span[3] in SEPARATORS:
+            return f"{whole} {split(whole, self.characters.words)}"
+        return whole
 
     def span(self, match: re.Match) -> str:
         found = match[0]
-        if len(found) > LONGEST_SPAN:
-            return found
+        if len(found) > REMEMBERED:
+            return f"{found} {self.original(found)}"
         if found not in self.known:
             if len(self.known) > 200_000:
                 self.known.clear()
-            self.known[found] = restore(found, self.model)
+            self.known[found] = self.original(found)
         return f"{found} {self.known[found]}"
 
     def texts(self, column: pa.Array) -> pa.Array:
@@ -133,7 +211,7 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.stack(found, axis=1).view(np.int64), word, word_offsets
 
 
-def surest(documents: DataFrame, characters: np.ndarray, base: float, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def surest(documents: DataFrame, characters: Characters, base: float, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Features in order and the toxic share of the documents with each. Whole words at first; given these, beginnings of all other words."""
     shared = documents.sparkSession.sparkContext.broadcast((characters, known))
 
@@ -158,7 +236,7 @@ def surest(documents: DataFrame, characters: np.ndarray, base: float, known: np.
     return np.array([r.feature for r in rows], np.int64), np.array([(r.t + 2 * base) / (r.t + r.c + 2) for r in rows], float)
 
 
-def fit(documents: DataFrame, labels: DataFrame, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+def fit(documents: DataFrame, labels: DataFrame, characters: Characters) -> tuple[np.ndarray, np.ndarray, float]:
     """Feature hashes in order, the toxic share of documents with each, and the share of all. labels: doc_id and label, of bounded size."""
     total, positive = labels.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     base = (positive + 1) / (total + 2)
@@ -170,7 +248,7 @@ def fit(documents: DataFrame, labels: DataFrame, characters: np.ndarray) -> tupl
     return known[order], np.concatenate([shares, more])[order], base
 
 
-def score(documents: DataFrame, characters: np.ndarray, model: tuple[np.ndarray, np.ndarray, float]) -> DataFrame:
+def score(documents: DataFrame, characters: Characters, model: tuple[np.ndarray, np.ndarray, float]) -> DataFrame:
     """The rows of ``documents`` with ``score``, from 0 to 1: how likely the text is toxic.
 
     A null or empty text, and one without any evidence, scores the share of toxic documents halved.

@@ -144,6 +144,10 @@ def test_restored_words_and_scores(spark, documents, nothing):
     scores = [r.score for r in toxicity.score(spark.createDataFrame([(1, "an 1d10t"), (2, "a nice walk")], "doc_id long, text string"), characters, model).orderBy("doc_id").collect()]
     assert scores[0] > 0.7 > scores[1]
     assert toxicity.score(documents, characters, model).count() == documents.count() and toxicity.score(nothing, characters, model).count() == 0
+    # Disguised insults made up for the test: letters set apart across words, and look-alikes only at a word's end.
+    disguised = [(1, " ".join("whatastupidthingtosayyouidiot")), (2, "an idi07"), (3, " ".join("aniceday" * 5))]
+    scores = [r.score for r in toxicity.score(spark.createDataFrame(disguised, "doc_id long, text string"), characters, model).orderBy("doc_id").collect()]
+    assert min(scores[:2]) > 0.7 > scores[2]
 
 
 def test_quality(spark, documents, nothing):
