@@ -48,8 +48,8 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-# Tables created by this process; only these may be dropped by it.
-_CREATED: set[str] = set()
+# What this process wrote, by table: the files of each folder. Only these are ever deleted.
+_WRITTEN: dict[str, dict[str, list[str]]] = {}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -57,6 +57,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a document table lies at ``path``: its field declaration is there."""
+    return exists(spark, os.path.join(path, _MAPPING, "_SUCCESS"))
+
+
 class DocumentTable:
     """A document table at ``path``."""
 
@@ -76,24 +81,48 @@ class DocumentTable:
             raise FileExistsError(f"document table already exists: {path}")
         fields = sorted((mapping or {}).items())
         rows = spark.createDataFrame(fields, "field string, type string")
-        rows.coalesce(1).write.mode("errorifexists").parquet(os.path.join(path, _MAPPING))
-        _CREATED.add(path)
-        return cls(spark, path)
+        table = cls(spark, path)
+        _WRITTEN[table._name()] = {}
+        table._write(rows.coalesce(1), _MAPPING, "errorifexists")
+        return table
+
+    def _name(self) -> str:
+        """The table's location in one spelling, whatever path names it."""
+        fs, p = _fs_path(self.spark, self.path)
+        return fs.makeQualified(p).toString()
+
+    def _write(self, rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
+        """Write ``rows`` to a folder of the table, and note the files if this process created the table."""
+        path = os.path.join(self.path, folder)
+        rows.write.mode(mode).parquet(path)
+        written = _WRITTEN.get(self._name())
+        if written is not None:
+            fs, p = _fs_path(self.spark, path)
+            written[folder] = [s.getPath().getName() for s in fs.listStatus(p)]
 
     def drop(self) -> bool:
-        """Delete the table and report whether it existed.
+        """Delete the table and report whether there was one.
 
-        Only a table created by this process can be dropped: the library never
-        deletes a folder it did not make itself.  Dropping any other existing
-        table raises ``PermissionError``.
+        Where no document table lies, nothing happens. Only the files that this process
+        wrote are deleted, then the folders that are empty: anything else in the table's folder stays.
+        A table that another process created raises ``PermissionError`` and stays whole.
         """
-        if not exists(self.spark, self.path):
+        if not is_table(self.spark, self.path):
             return False
-        if self.path not in _CREATED:
+        name = self._name()
+        if name not in _WRITTEN:
             raise PermissionError(f"not created by this process, not deleted: {self.path}")
-        fs, p = _fs_path(self.spark, self.path)
-        fs.delete(p, True)
-        _CREATED.discard(self.path)
+        fs, root = _fs_path(self.spark, self.path)
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        # The declaration goes first: from then on nobody takes what is left for a table.
+        for folder, files in sorted(_WRITTEN.pop(name).items(), key=lambda f: f[0] != _MAPPING):
+            place = path(root, folder)
+            for file in files:
+                fs.delete(path(place, file), False)
+            if fs.exists(place) and not fs.listStatus(place):
+                fs.delete(place, False)
+        if not fs.listStatus(root):
+            fs.delete(root, False)
         return True
 
     def mapping(self) -> dict[str, str]:
@@ -141,7 +170,7 @@ class DocumentTable:
         target = self.next_load()
         self.write_load(current, target)
         rows = self.spark.createDataFrame([(n,) for n in covered], "load long")
-        rows.coalesce(1).write.parquet(os.path.join(self.path, f"{_COVERED}{target}"))
+        self._write(rows.coalesce(1), f"{_COVERED}{target}", "errorifexists")
         return target
 
     def next_load(self) -> int:
@@ -154,6 +183,7 @@ class DocumentTable:
         number = (loads[-1] // WRITER_LOADS + 1) * WRITER_LOADS if loads else 0
         fs, p = _fs_path(self.spark, os.path.join(self.path, f"load={number}"))
         fs.mkdirs(p)
+        _WRITTEN.get(self._name(), {}).setdefault(f"load={number}", [])
         return number
 
     def stream_load(self, checkpoint: str) -> int:
@@ -168,7 +198,7 @@ class DocumentTable:
         """Write (or rewrite) load ``load`` with ``docs`` (doc_id, doc, optional version; one row per id)."""
         version = F.col("version") if "version" in docs.columns else F.lit(None)
         rows = docs.select("doc_id", "doc", version.cast(VERSION_TYPE).alias("version"))
-        rows.write.mode("overwrite").parquet(os.path.join(self.path, f"load={load}"))
+        self._write(rows, f"load={load}")
 
     def upsert(self, docs: DataFrame, load: int | None = None) -> DataFrame:
         """Write documents by id; per id the greatest ``version`` wins and replaces the whole document.
