@@ -8,6 +8,7 @@ the batch job's rules, and publishes through an idempotent sink
 * ``checkpoint`` -- the query's checkpoint folder; restarting with the same folder
   resumes after the last recorded micro-batch;
 * ``files_per_trigger`` -- how many landed files one micro-batch reads;
+* ``records_per_batch`` -- how many records one micro-batch reads at most, whatever the files' sizes;
 * ``available_now`` -- process what has landed, in bounded micro-batches, then stop;
 * ``on_batch_written`` -- called with the batch id after a batch's output is
   written and before its progress is recorded (for metrics);
@@ -21,6 +22,7 @@ profile per user) lives in the state store, so it survives restarts.
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Mapping
 
 from pyspark import cloudpickle
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.utils import StreamingQueryException
 
 from keyloom import session
 from keyloom.functions.instants import epoch
@@ -39,13 +42,14 @@ from keyloom.plans.transactions import balance_json
 from keyloom.sources.broker import read_broker
 from keyloom.sources.documents import DocumentTable
 from keyloom.sources.topics import ENVELOPE_SCHEMA, POSITION
-from keyloom.streaming import state_fns
+from keyloom.streaming import record_source, state_fns
 from keyloom.operators.matching import active_terms, followed_ids, match_terms
 from keyloom.streaming.sinks import BatchHook, write_batch
 
 # The per-key state functions run in Python workers; ship them by value so that
 # executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(state_fns)
+cloudpickle.register_pickle_by_value(record_source)
 
 
 def read_stream(spark: SparkSession, source: str | Mapping[str, str], files_per_trigger: int = 1) -> DataFrame:
@@ -60,15 +64,37 @@ def read_stream(spark: SparkSession, source: str | Mapping[str, str], files_per_
     return spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
 
+def read_records(spark: SparkSession, source: str | Mapping[str, str], records_per_batch: int) -> DataFrame:
+    """A topic as a stream whose micro-batches hold ``records_per_batch`` records at most; ``source`` as for ``read_stream``."""
+    if isinstance(source, Mapping):
+        return read_broker(spark, {"maxOffsetsPerTrigger": str(records_per_batch), **source}, stream=True)
+    spark.dataSource.register(record_source.RecordSource)
+    reader = spark.readStream.format(record_source.FORMAT).option("path", source).option("records", records_per_batch)
+    return reader.option("columns", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ENVELOPE_SCHEMA)).load()
+
+
 def _start(
     df: DataFrame, checkpoint: str, handler, available_now: bool, mode: str = "update",
-    state_partitions: int | None = None,
+    state_partitions: int | None = None, by_records: bool = False,
 ) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
+    if available_now and by_records:
+        # Spark's own trigger for this would take one batch from such a source and stop.
+        query = _start_with_partitions(df.sparkSession, writer.trigger(processingTime="0 seconds").start, state_partitions)
+        threading.Thread(target=_stop_when_read, args=(query,), daemon=True).start()
+        return query
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return _start_with_partitions(df.sparkSession, writer.start, state_partitions)
 
 
+def _stop_when_read(query: StreamingQuery) -> None:
+    try:
+        query.processAllAvailable()
+    except StreamingQueryException:
+        return  # whoever awaits the query gets the error
+    query.stop()
+
+
 def _start_with_partitions(spark: SparkSession, start, state_partitions: int | None):
     """Start a query whose shuffles and state stores use ``state_partitions`` partitions.
 
@@ -248,29 +274,35 @@ def start_purchase_enrichment(
 
 def start_post_indexing(
     spark: SparkSession, source: str, index_path: str, rejects: str, checkpoint: str,
-    index_seed: DataFrame | None = None, files_per_trigger: int = 1, available_now: bool = True,
+    index_seed: DataFrame | None = None, records_per_batch: int = 50, available_now: bool = True,
     on_batch_written: BatchHook | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Incremental indexer: each micro-batch is upserted into the index before its progress is recorded.
 
     Each stream has load numbers of its own, one for each micro-batch, so a re-run batch rewrites
     its own load and no other writer's.  A batch with no kept post still writes
-    an empty load and advances.  Bounded batches come from ``files_per_trigger``
-    (or ``maxOffsetsPerTrigger`` with a broker source).
+    an empty load and advances.
     """
     session.ensure_conf(spark)
     index = posts.open_index(spark, index_path, index_seed)
     first = index.stream_load(checkpoint)
-    feed = read_stream(spark, source, files_per_trigger)
+    feed = read_records(spark, source, records_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session.ensure_conf(batch.sparkSession)
-        write_batch(posts.post_rejects(batch), rejects, batch_id)
-        index.write_load(posts.winners(posts.kept_posts(batch)), first + batch_id)
+        batch.persist()
+        try:
+            write_batch(posts.post_rejects(batch), rejects, batch_id)
+            index.write_load(posts.winners(posts.kept_posts(batch)), first + batch_id)
+        finally:
+            batch.unpersist()
         if on_batch_written is not None:
             on_batch_written(batch_id)
 
-    return _start(feed, checkpoint, handle, available_now, mode="append", state_partitions=state_partitions)
+    return _start(
+        feed, checkpoint, handle, available_now, mode="append", state_partitions=state_partitions,
+        by_records=not isinstance(source, Mapping),
+    )
 
 
 # Feed ingestion -----------------------------------------------------------------------------
