@@ -45,6 +45,55 @@ def parse_object(value: Column) -> Column:
     return F.when(is_object_text(value), F.transform(F.array(closed), only)[0])
 
 
+# Control characters, which JSON text never holds as such, that stand for parts of it in ``fields_as_written``.
+_BACKSLASH, _ESCAPED_QUOTE, _ESCAPED_BACKSLASH, _NUMBER, _STRING = (chr(i) for i in range(1, 6))
+
+
+def fields_as_written(value: Column) -> Column:
+    """The top-level fields of a JSON object text: an array of (field, value, kind), null unless ``value`` is a JSON object.
+
+    ``value`` is the decoded text of a string, null for JSON null, and for everything else the text as it stands there, without the white
+    space outside strings: ``1e3``, ``[1.50]`` and long numbers keep their digits, nested strings their escapes. ``kind`` is one of
+    ``KINDS``; an integer is written without fraction or exponent. The last field of a name counts.
+
+    Parsing and writing again would change numbers and escapes. So they are hidden from the parser first: numbers become
+    marked strings, backslashes other characters; afterwards they are put back.
+    """
+    escaped = F.replace(F.replace(value, F.lit("\\\\"), F.lit(_ESCAPED_BACKSLASH)), F.lit('\\"'), F.lit(_ESCAPED_QUOTE))
+    pieces = F.split(F.replace(escaped, F.lit("\\"), F.lit(_BACKSLASH)), '"', -1)  # outside and inside strings by turns
+    number = F.lit(f'"{_NUMBER}$0"')
+    hidden = F.array_join(F.transform(pieces, lambda p, i: F.when(i % 2 == 0, F.regexp_replace(p, F.lit("-?[0-9][-+.0-9eE]*"), number)).otherwise(F.concat(F.lit(f'"{_STRING}'), p, F.lit('"')))), "")
+
+    def restored(text: Column) -> Column:
+        # The writer escapes the marks, and some other characters. Read as the content of one string, all are plain again.
+        quoted = F.concat(F.lit('["'), F.replace(text, F.lit('"'), F.lit('\\"')), F.lit('"]'))
+        text = F.replace(F.from_json(quoted, "array<string>")[0], F.lit(_STRING), F.lit(""))
+        text = F.regexp_replace(text, f'"{_NUMBER}([^"]*)"', "$1")
+        for mark, written in ((_BACKSLASH, "\\"), (_ESCAPED_QUOTE, '\\"'), (_ESCAPED_BACKSLASH, "\\\\")):
+            text = F.replace(text, F.lit(mark), F.lit(written))
+        return text
+
+    def one(pair: Column) -> Column:
+        plain, raw = pair["plain"], pair["raw"]["value"]
+        text, number = raw.startswith(_STRING), raw.startswith(_NUMBER)
+        shown = F.when(text, plain["value"]).when(number, F.substring(raw, 2, 2**31 - 1)).otherwise(restored(raw))
+        kind = (
+            F.when(raw.isNull(), "null").when(text, "string").when(number & raw.rlike("[.eE]"), "number").when(number, "integer")
+            .when(raw.startswith("{"), "object").when(raw.startswith("["), "array").otherwise("boolean")
+        )
+        return F.struct(plain["key"].alias("field"), shown.alias("value"), kind.alias("kind"))
+
+    entries = lambda text, **options: F.map_entries(F.from_json(text, "map<string,string>", options))
+    pairs = F.arrays_zip(entries(value).alias("plain"), entries(hidden, allowUnquotedControlChars="true").alias("raw"))
+
+    def last_ones(found: Column) -> Column:
+        names = F.transform(found, lambda f: f["field"])
+        later = lambda f, i: F.array_position(F.slice(names, i + 2, F.size(names)), f["field"]) == 0
+        return F.when(F.size(F.array_distinct(names)) == F.size(names), found).otherwise(F.filter(found, later))
+
+    return F.when(parse_object(value).isNotNull(), F.transform(F.array(F.transform(pairs, one)), last_ones)[0])
+
+
 def field(v: Column, path: str) -> Column:
     """The variant at ``path`` (``$.a.b``); null when absent."""
     return F.try_variant_get(v, path, "variant")

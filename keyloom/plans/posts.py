@@ -146,33 +146,24 @@ def json_rejects(feed: DataFrame) -> DataFrame:
     return rows.select("partition", "offset", "value", reason.alias("reason"))
 
 
-def json_to_map(feed: DataFrame) -> DataFrame:
-    """One row per top-level field: the text of a JSON string, null for JSON null, else the JSON text.
+def _written_fields(feed: DataFrame) -> DataFrame:
+    """One row per top-level field of each post, its value as written (see ``functions.json.fields_as_written``)."""
+    posts = feed.select(*POSITION, "value").dropDuplicates(POSITION)
+    return posts.select("partition", "offset", F.inline(J.fields_as_written(F.col("value"))))
 
-    Values are read with ``from_json`` into ``map<string,string>``, which keeps
-    numbers as written (``2000.0``) and re-serializes objects without white space.
-    When a name repeats within an object the last occurrence is kept.
-    """
-    rows = objects(feed).select(
-        "partition", "offset", F.map_entries(F.from_json("value", "map<string,string>")).alias("e")
-    )
-    last = F.filter(
-        "e",
-        lambda x, i: ~F.exists(F.slice(F.col("e"), i + 2, F.size(F.col("e"))), lambda y: y["key"] == x["key"]),
-    )
-    return rows.select("partition", "offset", F.inline(last).alias("field", "value"))
+
+def json_to_map(feed: DataFrame) -> DataFrame:
+    """One row per top-level field: the text of a JSON string, null for JSON null, else the JSON text as written."""
+    return _written_fields(feed).select("partition", "offset", "field", "value")
 
 
 def post_field_profile(feed: DataFrame) -> DataFrame:
     """Per field path (top level and one level into objects): posts having it, by JSON type."""
-    top = objects(feed).select(F.explode(F.try_variant_get(F.col("v"), "$", "map<string,variant>")).alias("name", "f"))
-    kind = J.json_kind(F.col("f"))
-    level1 = top.select(F.col("name").alias("path"), kind.alias("kind"))
-    nested = top.where(kind == "object").select(
-        F.col("name"), F.explode(F.try_variant_get(F.col("f"), "$", "map<string,variant>")).alias("child", "g")
+    top = _written_fields(feed)
+    nested = top.where(F.col("kind") == "object").select("field", F.inline(J.fields_as_written(F.col("value"))).alias("child", "value", "child_kind"))
+    paths = top.select(F.col("field").alias("path"), "kind").unionByName(
+        nested.select(F.concat_ws(".", "field", "child").alias("path"), F.col("child_kind").alias("kind"))
     )
-    level2 = nested.select(F.concat_ws(".", "name", "child").alias("path"), J.json_kind(F.col("g")).alias("kind"))
-    paths = level1.unionByName(level2)
     counts = [F.count(F.when(F.col("kind") == k, 1)).alias(f"{k}_count") for k in J.KINDS]
     return paths.groupBy("path").agg(F.count(F.lit(1)).alias("present"), *counts)
 

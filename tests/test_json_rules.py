@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import random
+import re
 import time
 
 import pytest
@@ -39,3 +42,45 @@ def test_long_line_without_words(spark):
     began = time.time()
     assert row.select(tokens.word_tokens(F.col("t")).alias("w")).first().w == ["hi", "x"]
     assert time.time() - began < 10
+
+
+def written_fields(text: str) -> dict:
+    """The top-level fields of an object, cut out of its text with the standard library's scanner."""
+    decoder, fields, at = json.JSONDecoder(), {}, text.index("{") + 1
+    skip = re.compile(r"[\s,:]*")
+    while text[at := skip.match(text, at).end()] != "}":
+        name, at = decoder.raw_decode(text, at)
+        at = skip.match(text, at).end()
+        value, end = decoder.raw_decode(text, at)
+        raw = re.sub(r'("(?:[^"\\]|\\.)*")|\s+', lambda m: m[1] or "", text[at:end])
+        fields.pop(name, None)
+        fields[name] = value if value is None or isinstance(value, str) else raw
+        at = end
+    return fields
+
+
+def test_fields_keep_their_text(spark):
+    session.ensure_conf(spark)
+    draw = random.Random(2)
+    scalars = ["1e3", "1.50", "-0.0E+5", "12345678901234567890.10", "20000000000000000000", "7", "true", "null", '"7"', '""', r'"\\"', r'"\\\"1 , 2"', r'"a\/\u00e9\n\\u0002"', '"{ 1.0 }"', '"é 😀"']
+
+    def value(depth: int) -> str:
+        kind = draw.random() if depth else 1
+        gap = draw.choice(["", " ", "\n\t"])
+        if kind < 0.3:
+            return f"[{gap}" + f"{gap},".join(value(depth - 1) for _ in range(draw.randint(0, 3))) + f"{gap}]"
+        if kind < 0.6:
+            return "{" + f"{gap},".join(f'{gap}{draw.choice(scalars[8:])}{gap}:{value(depth - 1)}' for _ in range(draw.randint(0, 4))) + gap + "}"
+        return draw.choice(scalars)
+
+    texts = ["{" + ", ".join(f"{draw.choice(scalars[8:])} : {value(3)}" for _ in range(draw.randint(0, 6))) + " }" for _ in range(300)]
+    rows = spark.createDataFrame([(t,) for t in texts], "v string").select("v", J.fields_as_written(F.col("v")).alias("f")).collect()
+    for row in rows:
+        assert [(f.field, f.value) for f in row.f] == list(written_fields(row.v).items()), row.v
+
+
+def test_kinds_of_numbers(spark):
+    session.ensure_conf(spark)
+    text = '{"a": 1234567890123456789.0, "b": 12345678901234567890, "c": 1e3, "d": -1, "e": {}, "f": [], "g": false, "h": null, "i": "1"}'
+    row = spark.createDataFrame([(text,)], "v string").select(J.fields_as_written(F.col("v")).alias("f")).first()
+    assert [f.kind for f in row.f] == ["number", "integer", "number", "integer", "object", "array", "boolean", "null", "string"]
