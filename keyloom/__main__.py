@@ -4,7 +4,7 @@
     python -m keyloom query --name <query> --input <landing folder> --output <folder>
 
 Batch jobs read the landed topic tables (``<name>.parquet``) in ``--input`` and
-write their tables under ``--output``.  Streaming jobs (``*_stream``) watch
+write their tables under ``--output``.  Streaming jobs (``*_stream``, ``feed_ingest``, ``feed_to_index``) watch
 ``--input`` for landed topic files and keep their checkpoint in
 ``--checkpoint`` (default ``<output>/_checkpoint``); rerunning resumes.  ``query``
 runs any batch query of ``keyloom.plans`` and writes its rows as Parquet.
@@ -48,10 +48,10 @@ BATCH["post_indexing"] = _post_indexing
 
 def batch_queries() -> dict:
     """Every batch query of the plan modules, by name (``query_<name>`` functions)."""
-    from keyloom.plans import health
+    from keyloom.plans import accounts, health
 
     out = {}
-    for module in (transactions, words, colors, profiles, posts, health):
+    for module in (transactions, accounts, words, colors, profiles, posts, health):
         for attr in dir(module):
             if attr.startswith("query_"):
                 out[attr.removeprefix("query_")] = getattr(module, attr)
@@ -61,19 +61,35 @@ def batch_queries() -> dict:
 def _streams():
     from keyloom.streaming import jobs
 
+    def filters(spark: SparkSession, args):
+        return spark.read.parquet(args.filters)
+
+    def out(args, name: str) -> str:
+        return os.path.join(args.output, name)
+
     return {
         "word_count_stream": lambda s, a: jobs.start_word_count(s, a.input, a.output, a.checkpoint, available_now=a.once),
         "account_balance_stream": lambda s, a: jobs.start_account_balance(s, a.input, a.output, a.checkpoint, available_now=a.once),
         "favourite_color_count_stream": lambda s, a: jobs.start_favourite_color_count(
             s, a.input, a.output, a.checkpoint, available_now=a.once
         ),
+        "purchase_enrichment_stream": lambda s, a: jobs.start_purchase_enrichment(
+            s, a.profiles, a.input, a.output, a.checkpoint, available_now=a.once
+        ),
         "post_indexing_stream": lambda s, a: jobs.start_post_indexing(
-            s, a.input, os.path.join(a.output, "post_index"), os.path.join(a.output, "rejects"), a.checkpoint,
-            available_now=a.once,
+            s, a.input, out(a, "post_index"), out(a, "rejects"), a.checkpoint, available_now=a.once
         ),
+        "feed_ingest": lambda s, a: jobs.start_feed_ingest(
+            s, a.input, filters(s, a), out(a, "feed-posts"), a.checkpoint, available_now=a.once
+        ),
+        "feed_to_index": lambda s, a: jobs.start_feed_to_index(s, a.input, filters(s, a), a.output, a.checkpoint, available_now=a.once),
     }
 
 
+# Streams that need one more input, and the option that names it.
+NEEDS = {"purchase_enrichment_stream": "profiles", "feed_ingest": "filters", "feed_to_index": "filters"}
+
+
 def main(argv: list[str] | None = None) -> None:
     streams = _streams()
     parser = argparse.ArgumentParser(prog="keyloom", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -82,8 +98,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--input", required=True, help="landing folder (batch) or watched folder (stream)")
     parser.add_argument("--output", required=True, help="output folder")
     parser.add_argument("--checkpoint", help="stream checkpoint folder (default <output>/_checkpoint)")
+    parser.add_argument("--filters", help="feed_ingest, feed_to_index: table of tracked terms and followed authors")
+    parser.add_argument("--profiles", help="purchase_enrichment_stream: watched folder of the profile topic")
     parser.add_argument("--once", action="store_true", help="stream: process what has landed, then stop")
     args = parser.parse_args(argv)
+    if args.job in NEEDS and getattr(args, NEEDS[args.job]) is None:
+        parser.error(f"{args.job} needs --{NEEDS[args.job]}")
     builder = SparkSession.builder.appName(f"keyloom-{args.job}")
     for key, value in session.CLUSTER_CONF.items():
         builder = builder.config(key, value)
@@ -100,7 +120,12 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps({"rows": args.output}))
         return
     args.checkpoint = args.checkpoint or os.path.join(args.output, "_checkpoint")
-    streams[args.job](spark, args).awaitTermination()
+    started = streams[args.job](spark, args)
+    if args.once:
+        for query in started if isinstance(started, list) else [started]:
+            query.awaitTermination()
+    else:
+        spark.streams.awaitAnyTermination()  # one that fails ends the job
 
 
 if __name__ == "__main__":

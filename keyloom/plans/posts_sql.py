@@ -208,3 +208,12 @@ SELECT "partition", "offset",
        THEN CAST(try_strptime(json_extract_string(j, '$.created_at'), '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMPTZ) END AS created_at
 FROM posts WHERE j IS NOT NULL
 """
+
+FEED_TO_INDEX = f"""
+WITH {_PARSED}, {_TERMS},
+landed AS (SELECT "partition", "offset" FROM hits UNION SELECT "partition", "offset" FROM ({FOLLOW_USERS})),
+{_WINNERS.replace("FROM posts WHERE", 'FROM posts SEMI JOIN landed USING ("partition", "offset") WHERE')}
+SELECT doc_id, doc FROM winners
+UNION ALL
+SELECT doc_id, doc FROM post_index WHERE doc_id NOT IN (SELECT doc_id FROM winners)
+"""

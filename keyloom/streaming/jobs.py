@@ -64,12 +64,19 @@ def read_stream(spark: SparkSession, source: str | Mapping[str, str], files_per_
     return spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
 
-def read_records(spark: SparkSession, source: str | Mapping[str, str], records_per_batch: int) -> DataFrame:
-    """A topic as a stream whose micro-batches hold ``records_per_batch`` records at most; ``source`` as for ``read_stream``."""
+def read_records(
+    spark: SparkSession, source: str | Mapping[str, str], records_per_batch: int, writer: str | None = None
+) -> DataFrame:
+    """A topic as a stream whose micro-batches hold ``records_per_batch`` records at most; ``source`` as for ``read_stream``.
+
+    ``writer`` is the checkpoint folder of the streaming query that writes the topic folder, if one does: only what it has committed is read.
+    """
     if isinstance(source, Mapping):
         return read_broker(spark, {"maxOffsetsPerTrigger": str(records_per_batch), **source}, stream=True)
     spark.dataSource.register(record_source.RecordSource)
     reader = spark.readStream.format(record_source.FORMAT).option("path", source).option("records", records_per_batch)
+    if writer is not None:
+        reader = reader.option("writer", writer)
     return reader.option("columns", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ENVELOPE_SCHEMA)).load()
 
 
@@ -275,18 +282,18 @@ def start_purchase_enrichment(
 def start_post_indexing(
     spark: SparkSession, source: str, index_path: str, rejects: str, checkpoint: str,
     index_seed: DataFrame | None = None, records_per_batch: int = 50, available_now: bool = True,
-    on_batch_written: BatchHook | None = None, state_partitions: int | None = None,
+    on_batch_written: BatchHook | None = None, state_partitions: int | None = None, writer: str | None = None,
 ) -> StreamingQuery:
     """Incremental indexer: each micro-batch is upserted into the index before its progress is recorded.
 
     Each stream has load numbers of its own, one for each micro-batch, so a re-run batch rewrites
     its own load and no other writer's.  A batch with no kept post still writes
-    an empty load and advances.
+    an empty load and advances. ``writer``: see ``read_records``.
     """
     session.ensure_conf(spark)
     index = posts.open_index(spark, index_path, index_seed)
     first = index.stream_load(checkpoint)
-    feed = read_records(spark, source, records_per_batch)
+    feed = read_records(spark, source, records_per_batch, writer)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session.ensure_conf(batch.sparkSession)
@@ -337,6 +344,34 @@ def start_feed_ingest(
     return _start(feed, checkpoint, land, available_now, mode="append", state_partitions=state_partitions)
 
 
+# The whole feed job ---------------------------------------------------------------------------
+
+
+def start_feed_to_index(
+    spark: SparkSession, source: str, filters: DataFrame, output: str, checkpoint: str,
+    index_seed: DataFrame | None = None, files_per_trigger: int = 1, records_per_batch: int = 50, available_now: bool = True,
+    on_batch_written: BatchHook | None = None, state_partitions: int | None = None,
+) -> list[StreamingQuery]:
+    """From the feed to the index: two queries in a chain, both resumable from ``checkpoint``.
+
+    The first lands the posts that match the filters on the post topic (``output/feed-posts``), as
+    ``start_feed_ingest`` does. The second indexes what the first has committed there (``output/post_index``, ``output/rejects``), as
+    ``start_post_indexing`` does, so a post that matches no filter never reaches the index. With ``available_now`` the second
+    starts when the first has ended, otherwise both run at once. Returns both.
+    """
+    topic, landed = os.path.join(output, "feed-posts"), os.path.join(checkpoint, "landing")
+    landing = start_feed_ingest(
+        spark, source, filters, topic, landed, files_per_trigger=files_per_trigger, available_now=available_now, state_partitions=state_partitions
+    )
+    if available_now:
+        landing.awaitTermination()
+    indexing = start_post_indexing(
+        spark, topic, os.path.join(output, "post_index"), os.path.join(output, "rejects"), os.path.join(checkpoint, "indexing"), index_seed=index_seed,
+        records_per_batch=records_per_batch, available_now=available_now, on_batch_written=on_batch_written, state_partitions=state_partitions, writer=landed,
+    )
+    return [landing, indexing]
+
+
 # Tap -----------------------------------------------------------------------------------------
 
 
