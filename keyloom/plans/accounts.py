@@ -65,6 +65,12 @@ def refuse_overdraft(state: dict, record: dict) -> dict:
     return {**state, "applied": state["applied"] + 1, "balance": state["balance"] + amount}
 
 
+def decide_overdraft(state: dict, record: dict) -> dict:
+    """``refuse_overdraft`` as a decision on each transaction: whether it is applied, and the balance after it."""
+    balance = state["balance"] + int(record["amount"])
+    return {"applied": True, "balance": balance} if balance >= 0 else {"applied": False, "balance": state["balance"]}
+
+
 def replay_without_overdraft(df: DataFrame) -> DataFrame:
     """Per account, its transactions replayed in log order: those applied and refused, the balance and the sum refused."""
     rows = decoded_accepted(df, skip_null_keys=True).select("key", "partition", "offset", "amount")

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import os
 import threading
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +42,7 @@ from keyloom.plans.transactions import balance_json
 from keyloom.sources.broker import read_broker
 from keyloom.sources.documents import DocumentTable
 from keyloom.sources.topics import ENVELOPE_SCHEMA, POSITION
-from keyloom.streaming import record_source, state_fns
+from keyloom.streaming import folds, record_source, state_fns
 from keyloom.operators.matching import active_terms, followed_ids, match_terms
 from keyloom.streaming.sinks import BatchHook, write_batch
 
@@ -82,16 +82,19 @@ def read_records(
 
 def _start(
     df: DataFrame, checkpoint: str, handler, available_now: bool, mode: str = "update",
-    state_partitions: int | None = None, by_records: bool = False,
+    state_partitions: int | None = None, by_records: bool = False, settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
+    settings = dict(settings or {})
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     if available_now and by_records:
         # Spark's own trigger for this would take one batch from such a source and stop.
-        query = _start_with_partitions(df.sparkSession, writer.trigger(processingTime="0 seconds").start, state_partitions)
+        query = _start_with(df.sparkSession, writer.trigger(processingTime="0 seconds").start, settings)
         threading.Thread(target=_stop_when_read, args=(query,), daemon=True).start()
         return query
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return _start_with_partitions(df.sparkSession, writer.start, state_partitions)
+    return _start_with(df.sparkSession, writer.start, settings)
 
 
 def _stop_when_read(query: StreamingQuery) -> None:
@@ -102,22 +105,20 @@ def _stop_when_read(query: StreamingQuery) -> None:
     query.stop()
 
 
-def _start_with_partitions(spark: SparkSession, start, state_partitions: int | None):
-    """Start a query whose shuffles and state stores use ``state_partitions`` partitions.
+def _start_with(spark: SparkSession, start, settings: Mapping[str, str]):
+    """Start a query under its own session settings, such as the number of its state partitions.
 
-    ``None`` keeps the session's ``spark.sql.shuffle.partitions``.  A query records
-    the number in its checkpoint on first start and keeps it across restarts; the
-    query clones the session when it starts, so the setting applies to it alone.
+    A query records these in its checkpoint on first start and keeps them across restarts; it clones
+    the session when it starts, so they apply to it alone.
     """
-    if state_partitions is None:
-        return start()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return start()
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def _publisher(path: str, hook: BatchHook | None):
@@ -184,6 +185,27 @@ def start_account_balance(
     return _start(bal, checkpoint, handle, available_now, state_partitions=state_partitions)
 
 
+# Folds that the caller supplies ------------------------------------------------------------
+
+
+def start_transaction_fold(
+    spark: SparkSession, source: str, output: str, checkpoint: str, start: dict, step: Callable[[dict, dict], dict], state: str,
+    running: bool = True, files_per_trigger: int = 1, available_now: bool = True, on_batch_written: BatchHook | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Fold each account's accepted transactions as they arrive, by any ``step`` (see ``streaming.folds.fold_stream``).
+
+    Publishes partition, offset, key, amount and the fields of the value after each transaction; ``running=False``: after an account's last one in the micro-batch.
+    """
+    session.ensure_conf(spark)
+    raw = read_stream(spark, source, files_per_trigger).where(F.col("key").isNotNull())
+    accepted = decode.classify_transactions(raw).where(F.col("reason").isNull()).select("partition", "offset", "key", "amount")
+    folded = folds.fold_stream(accepted, "key", ["partition", "offset"], start, step, state, running)
+    return _start(
+        folded, checkpoint, _publisher(output, on_batch_written), available_now, mode="append", state_partitions=state_partitions, settings=folds.STATE_STORE
+    )
+
+
 # Favourite colour ------------------------------------------------------------------------
 
 _VOTE_STATE = T.StructType(
