@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-#: State-store setting that the fold needs.
+#: State-store settings: the store that the fold needs, writing only what changed after each micro-batch.
 STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -40,7 +41,7 @@ class KeyedFold(StatefulProcessor):
         for at, record in enumerate(records):
             name = record[self.key]
             if at == 0 or records[at - 1][self.key] != name:
-                found = self.values.getValue((name,)) if self.values.containsKey((name,)) else None
+                found = self.values.getValue((name,))
                 state = dict(zip(names, found)) if found else dict(self.start)
                 last = tuple(found[len(names) :]) if found else None
                 changed = False
@@ -61,7 +62,7 @@ class KeyedFold(StatefulProcessor):
 
 def fold_stream(
     rows: DataFrame, key: str, order: Sequence[str], start: dict, step: Callable[[dict, dict], dict], state: str,
-    running: bool = True, once: bool = True, buckets: int = 256,
+    running: bool = True, once: bool = True, buckets: int = 64,
 ) -> DataFrame:
     """Fold each key's records of the stream ``rows`` in ``order``, from ``start`` by ``step(value, record) -> value``.
 

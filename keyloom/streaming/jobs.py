@@ -28,9 +28,7 @@ from collections.abc import Callable, Mapping
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import StreamingQueryException
 
 from keyloom import session
@@ -42,13 +40,12 @@ from keyloom.plans.transactions import balance_json
 from keyloom.sources.broker import read_broker
 from keyloom.sources.documents import DocumentTable
 from keyloom.sources.topics import ENVELOPE_SCHEMA, POSITION
-from keyloom.streaming import folds, record_source, state_fns
+from keyloom.streaming import folds, record_source
 from keyloom.operators.matching import active_terms, followed_ids, match_terms
 from keyloom.streaming.sinks import BatchHook, write_batch
 
-# The per-key state functions run in Python workers; ship them by value so that
-# executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(state_fns)
+# The record source runs in Python workers; ship it by value so that executors need no
+# installed copy of this package.
 cloudpickle.register_pickle_by_value(record_source)
 
 
@@ -208,15 +205,16 @@ def start_transaction_fold(
 
 # Favourite colour ------------------------------------------------------------------------
 
-_VOTE_STATE = T.StructType(
-    [
-        T.StructField("ts", T.LongType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("color", T.StringType()),
-    ]
-)
-_DELTA = T.StructType([T.StructField("color", T.StringType()), T.StructField("delta", T.LongType())])
+# A user's current vote, where it stands in the log, and the colour that the last record took it from.
+_NO_VOTE = {"at": -(2**62), "at_partition": -1, "at_offset": -1, "current": None, "left_color": None, "counted": False}
+_VOTE = "at long, at_partition int, at_offset long, current string, left_color string, counted boolean"
+
+
+def follow_vote(state: dict, vote: dict) -> dict:
+    """A vote later than the current one replaces it; an earlier one, or a repeat, counts for nothing."""
+    if (vote["ts"], vote["partition"], vote["offset"]) <= (state["at"], state["at_partition"], state["at_offset"]):
+        return {**state, "counted": False}
+    return {"at": vote["ts"], "at_partition": vote["partition"], "at_offset": vote["offset"], "current": vote["color"], "left_color": state["current"], "counted": True}
 
 
 def start_favourite_color_count(
@@ -227,32 +225,29 @@ def start_favourite_color_count(
     """Colour counts that fall when a user moves; publishes changed colours (zero included)."""
     votes = colors.counted_votes(read_stream(spark, source, files_per_trigger))
     votes = votes.select("user", F.unix_micros("timestamp").alias("ts"), "partition", "offset", "color")
-    deltas = votes.groupBy("user").applyInPandasWithState(
-        state_fns.vote_deltas, _DELTA, _VOTE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    folded = folds.fold_stream(votes, "user", ["ts", "partition", "offset"], _NO_VOTE, follow_vote, _VOTE, once=False)
+    # A vote that counts for nothing still gets its colour published.
+    deltas = folded.select(F.inline(F.expr(
+        "array(struct(color, IF(counted, 1L, 0L) AS delta), struct(left_color AS color, IF(counted, -1L, 0L) AS delta))"
+    ))).where(F.col("color").isNotNull())
     counts = deltas.groupBy("color").agg(F.sum("delta").cast("long").alias("count"))
-    return _start(counts, checkpoint, _publisher(output, on_batch_written), available_now, state_partitions=state_partitions)
+    return _start(
+        counts, checkpoint, _publisher(output, on_batch_written), available_now, state_partitions=state_partitions, settings=folds.STATE_STORE
+    )
 
 
 # Purchase enrichment ---------------------------------------------------------------------
 
-_PROFILE_STATE = T.StructType(
-    [
-        T.StructField("ts", T.LongType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
-_ENRICHED = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("user", T.StringType()),
-        T.StructField("purchase", T.StringType()),
-        T.StructField("profile", T.StringType()),
-    ]
-)
+# A user's profile, and where it stands in the changelog.
+_NO_PROFILE = {"at": -(2**62), "at_partition": -1, "at_offset": -1, "profile": None}
+_PROFILE = "at long, at_partition int, at_offset long, profile string"
+
+
+def follow_profile(state: dict, record: dict) -> dict:
+    """A profile record later than the current one replaces it; a purchase changes nothing."""
+    if record["side"] == 1 or (record["ts"], record["partition"], record["offset"]) <= (state["at"], state["at_partition"], state["at_offset"]):
+        return state
+    return {"at": record["ts"], "at_partition": record["partition"], "at_offset": record["offset"], "profile": record["value"]}
 
 
 def start_purchase_enrichment(
@@ -274,9 +269,9 @@ def start_purchase_enrichment(
         )
 
     both = shape(prof, 0).unionByName(shape(pur, 1))
-    enriched = both.groupBy("user").applyInPandasWithState(
-        state_fns.enrich_user, _ENRICHED, _PROFILE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    # In time order, profiles first: a purchase sees the profile that was current when it was made.
+    folded = folds.fold_stream(both, "user", ["ts", "side", "partition", "offset"], _NO_PROFILE, follow_profile, _PROFILE, once=False)
+    enriched = folded.where(F.col("side") == 1).select("partition", "offset", "user", F.col("value").alias("purchase"), "profile")
     left_path, inner_path = os.path.join(output, "left"), os.path.join(output, "inner")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -295,7 +290,9 @@ def start_purchase_enrichment(
         if on_batch_written is not None:
             on_batch_written(batch_id)
 
-    return _start(enriched, checkpoint, handle, available_now, mode="append", state_partitions=state_partitions)
+    return _start(
+        enriched, checkpoint, handle, available_now, mode="append", state_partitions=state_partitions, settings=folds.STATE_STORE
+    )
 
 
 # Post indexing ------------------------------------------------------------------------------
