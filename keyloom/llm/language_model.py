@@ -118,13 +118,13 @@ class Model:
         most = np.where(level > 0, FACTORS[0] ** level, 1)[at]
         both, where = np.unique(pairs, return_inverse=True)
         level = levels(both)
-        follows = np.where(level > 0, FACTORS[1] ** (level - 1.0), 0)[where] / np.concatenate([[max(self.total, 1)], most[:-1]])
+        # Before a text's first token stands an end, as at the end of every text, the last one too.
+        follows = np.where(level > 0, FACTORS[1] ** (level - 1.0), 0)[where] / np.roll(most, 1)
         follows = np.minimum(follows, 1)
         tells = follows > TELLING * alone
-        near = np.zeros(len(words), bool)
+        near, place = np.zeros(len(words), bool), np.arange(len(words)) - np.repeat(offsets[:-1], np.diff(offsets))
         for k in (1, 2, 3):
-            near[k:] |= tells[:-k]
-        near[offsets[:-1]] = False
+            near[k:] |= tells[:-k] & (place[k:] >= k)
         weight = np.where(near, SEEN, FRESH)
         return ta.reduced(np.add, np.log10(weight * follows + (1 - weight) * alone), offsets, 0.0)
 

@@ -40,7 +40,8 @@ BASE = (
 )
 #: Formats that issuers of credentials document.
 RULES = BASE + (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    # Up to its last line; of a key cut short, what looks like one.
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[\s\S]{0,20000}?-----END [A-Z ]*PRIVATE KEY-----|[A-Za-z0-9+/=\s]*)"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
@@ -128,9 +129,9 @@ def spans(rule: Rule) -> Column:
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``documents`` with ``secrets``: start, end and kind of every match, by start, then in the order of the rules.
 
-    A null or empty text has none. Spans of different rules may overlap. A column of the name secrets is replaced.
+    A null or empty text has none. Spans of different rules may overlap. Columns named secrets, kinds and candidate are dropped. Repeated rows get theirs each.
     """
-    rows = documents.drop("secrets", "kinds")
+    rows = documents.drop("secrets", "kinds", "candidate")
     found = stored(candidates(rows.select("doc_id", "text"), rules), "candidates")
     if found.count() <= BROADCAST_ROWS:
         found = F.broadcast(found)
@@ -141,7 +142,9 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
         lists.append(F.when(asked & F.col("text").rlike(rule.pattern), spans(rule)).otherwise(none))
     order = F.create_map(*(F.lit(x) for n, r in enumerate(rules) for x in (r.kind, n)))
     ordered = F.array_sort(F.transform(F.concat(*lists), lambda s: F.struct(s["start"], order[s["kind"]].alias("rule"), s["end"], s["kind"])))
-    return rows.join(found, "doc_id", "left").select(*rows.columns, F.transform(ordered, lambda s: F.struct(s["start"], s["end"], s["kind"])).alias("secrets"))
+    # Rows without a doc_id are candidates for what any of them can hold; the patterns decide.
+    found = found.withColumnRenamed("doc_id", "candidate")
+    return rows.join(found, F.col("doc_id").eqNullSafe(F.col("candidate")), "left").select(*rows.columns, F.transform(ordered, lambda s: F.struct(s["start"], s["end"], s["kind"])).alias("secrets"))
 
 
 def redact(found: DataFrame, mark: str = "[secret]") -> DataFrame:

@@ -118,6 +118,19 @@ def test_log_probabilities(documents, nothing):
     assert all(r.n_known == 0 and r.train_tokens == 0 and np.isfinite(r.score) for r in unknown)
 
 
+def test_neighbours_change_no_score(spark):
+    corpus = spark.createDataFrame([(i, words(i % 9, 40)) for i in range(60)], "doc_id long, text string")
+    counts = language_model.count(corpus).cache()
+    asked = [(i, words(i % 9, n)) for i, n in enumerate([40, 4, 1, 40, 3, 2, 7] * 9)] + [(99, ""), (100, None)]
+    runs = []
+    for order in (asked, asked[::-1], sorted(asked, key=lambda r: len(r[1] or ""))):
+        scored = language_model.score(spark.createDataFrame(order, "doc_id long, text string").coalesce(1), counts).collect()
+        runs.append({r.doc_id: r.score for r in scored})
+    alone = {i: language_model.score(spark.createDataFrame([(i, t)], "doc_id long, text string"), counts).first().score for i, t in asked[:4]}
+    assert runs[1] == pytest.approx(runs[0]) and runs[2] == pytest.approx(runs[0])
+    assert alone == pytest.approx({i: runs[0][i] for i in alone})
+
+
 def test_model_keeps_every_count(spark, documents):
     counts = language_model.count(documents).cache()
     kept = {r.ngram: r.level for r in language_model.leveled(counts).collect()}
