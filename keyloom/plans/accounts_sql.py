@@ -27,3 +27,14 @@ WITH {_ACCEPTED}, usual AS (
   SELECT key, quantile_disc(distance, 0.5) AS spread FROM far GROUP BY key
 )
 SELECT "partition", "offset", key, amount, usual_amount, spread FROM far JOIN spreads USING (key) WHERE distance > 10 * spread"""
+
+
+STATEMENT_CORRECTIONS = f"""
+WITH {_ACCEPTED}, dated AS (
+  SELECT a.key, a.amount, CAST(a.time AT TIME ZONE 'UTC' AS DATE) AS day, CAST(t."timestamp" AT TIME ZONE 'UTC' AS DATE) AS arrived
+  FROM accepted a JOIN (SELECT DISTINCT "partition", "offset", "timestamp" FROM bank_transactions) t USING ("partition", "offset")
+), statements AS (SELECT DISTINCT key, day FROM dated)
+SELECT s.key, s.day, count(*) FILTER (arrived > s.day) AS late_records,
+       CAST(coalesce(sum(amount) FILTER (arrived <= s.day), 0) AS BIGINT) AS issued_balance, CAST(sum(amount) AS BIGINT) AS closing_balance
+FROM statements s JOIN dated d ON d.key = s.key AND d.day <= s.day
+GROUP BY s.key, s.day HAVING count(*) FILTER (arrived > s.day) > 0"""

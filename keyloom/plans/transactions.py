@@ -33,15 +33,15 @@ def decoded(df: DataFrame) -> DataFrame:
     return classified.dropDuplicates(POSITION)
 
 
-def decoded_accepted(df: DataFrame, skip_null_keys: bool) -> DataFrame:
-    """Accepted transactions, narrow columns, one row per position.
+def decoded_accepted(df: DataFrame, skip_null_keys: bool, *also: str) -> DataFrame:
+    """Accepted transactions, narrow columns and those of the record named in ``also``, one row per position.
 
     The accept filter sits above the deduplication: there the optimizer cannot
     push it into the decoding projections, which would evaluate the decoding twice.
     """
     if skip_null_keys:
         df = df.where(F.col("key").isNotNull())
-    rows = decode.classify_transactions(df).select(*POSITION, "key", "name", "amount", "time", "reason")
+    rows = decode.classify_transactions(df, [*POSITION, "key", *also]).select(*POSITION, "key", "name", "amount", "time", "reason", *also)
     rows = rows.dropDuplicates(POSITION)
     return rows.where(F.col("reason").isNull()).drop("reason")
 
