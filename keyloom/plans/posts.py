@@ -31,6 +31,7 @@ from keyloom.functions.tokens import text_tokens
 from keyloom.operators import decode
 from keyloom.operators.joins import small_side_join
 from keyloom.operators.matching import active_terms, followed_ids, match_terms
+from keyloom.operators.search import ranked_search, write_search_index
 from keyloom.sources import landing
 from keyloom.sources.documents import DocumentTable, exists
 from keyloom.sources.topics import POSITION
@@ -512,6 +513,39 @@ def query_post_indexing_progress(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out["commits"]).select("partition", "start_offset", "records", "committed_offset")
 
 
+def index_repair(feed: DataFrame, index: DocumentTable, report: str) -> DataFrame:
+    """Write the posts again that ``index`` should hold after the whole ``feed`` and doesn't; returns doc_id, problem and doc.
+
+    ``problem`` is missing or outdated. The findings go to the folder ``report`` first, and from there into the index as one
+    load, so both agree. Nothing else in the index changes, and no committed position.
+    """
+    spark = feed.sparkSession
+    stored = index.read().select("doc_id", F.col("doc").alias("_stored"), F.lit(True).alias("_there"))
+    found = winners(kept_posts(feed)).join(stored, "doc_id", "left").where(~F.col("doc").eqNullSafe(F.col("_stored")))
+    problem = F.when(F.col("_there"), "outdated").otherwise("missing")
+    found.select("doc_id", problem.alias("problem"), "doc", "version").write.parquet(report)
+    lost = spark.read.parquet(report)
+    index.write_load(lost, index.next_load())
+    return lost.select("doc_id", "problem", "doc")
+
+
+def query_index_repair(spark: SparkSession, root: str) -> DataFrame:
+    """What a run resumed from the committed positions has left out of the index, written again."""
+    folder = session.run_dir(spark, "index_repair")
+    resumed = run_post_indexing_resume(spark, root, folder)
+    return index_repair(_feed(spark, root), DocumentTable(spark, resumed["index"]), os.path.join(folder, "repaired"))
+
+
+def query_ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most relevant stored posts for each tracked term, from a search index over the post index."""
+    _feed(spark, root)
+    folder = session.run_dir(spark, "ranked_search")
+    docs = post_indexing(spark, root, folder).select("doc_id", J.text_or_null(J.parse_object(F.col("doc")), "$.text").alias("text"))
+    write_search_index(docs, os.path.join(folder, "search"))
+    terms = active_terms(landing.table(spark, root, "feed_filters")).select(F.col("filter_id").alias("query_id"), "tokens")
+    return ranked_search(spark, os.path.join(folder, "search"), terms).withColumnRenamed("query_id", "filter_id")
+
+
 def query_trending_hashtags(spark: SparkSession, root: str) -> DataFrame:
     return trending_hashtags(_feed(spark, root))
 

@@ -217,3 +217,28 @@ SELECT doc_id, doc FROM winners
 UNION ALL
 SELECT doc_id, doc FROM post_index WHERE doc_id NOT IN (SELECT doc_id FROM winners)
 """
+
+INDEX_REPAIR = f"""
+SELECT w.doc_id, CASE WHEN r.doc_id IS NULL THEN 'missing' ELSE 'outdated' END AS problem, w.doc
+FROM ({POST_INDEXING}) w LEFT JOIN ({POST_INDEXING_RESUME}) r ON r.doc_id = w.doc_id
+WHERE r.doc IS DISTINCT FROM w.doc
+"""
+
+RANKED_SEARCH = rf"""
+WITH idx AS ({POST_INDEXING}), texts AS (
+  SELECT doc_id, regexp_extract_all(lower(json_extract_string(doc::JSON, '$.text')), '[\p{{L}}\p{{N}}_]+') AS toks
+  FROM idx WHERE json_valid(doc) AND json_type(doc::JSON, '$.text') = 'VARCHAR'
+), docs AS (SELECT doc_id, toks, len(toks) AS length FROM texts WHERE len(toks) > 0),
+totals AS (SELECT count(*) AS n, avg(length) AS mean FROM docs),
+postings AS (SELECT token, doc_id, length, count(*) AS f FROM (SELECT doc_id, length, unnest(toks) AS token FROM docs) GROUP BY ALL),
+asked AS (
+  SELECT DISTINCT filter_id, unnest(regexp_extract_all(lower(term), '[\p{{L}}\p{{N}}_]+')) AS token
+  FROM feed_filters WHERE kind = 'track' AND removed_at IS NULL
+), held AS (SELECT token, count(*) AS held FROM postings GROUP BY token),
+scored AS (
+  SELECT filter_id, doc_id, round(sum(ln(1 + (n - held + 0.5) / (held + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length / mean))), 6) AS score
+  FROM asked JOIN held USING (token) JOIN postings USING (token), totals GROUP BY filter_id, doc_id
+)
+SELECT filter_id, CAST(row_number() OVER (PARTITION BY filter_id ORDER BY score DESC, doc_id) AS INTEGER) AS rank, doc_id, score
+FROM scored QUALIFY rank <= 10
+"""
