@@ -19,21 +19,23 @@ from pyspark.sql import functions as F
 
 # Characters that separate word-count tokens: anything but ASCII letters, digits, underscore.
 WORD_SEPARATOR = "[^A-Za-z0-9_]+"
-# The run of separators at the end of a line, tried once from its first character.
-LAST_SEPARATORS = r"(?<![^A-Za-z0-9_])[^A-Za-z0-9_]++\z"
 # A text-match token: a maximal run of Unicode letters, digits and underscore.
 TEXT_TOKEN = r"[\p{L}\p{N}_]+"
 
 
 def word_tokens(line: Column) -> Column:
-    """Array of word-count tokens of ``line`` (null for a null line)."""
-    lowered = F.lower(line)
-    trimmed = F.regexp_replace(lowered, LAST_SEPARATORS, "")
-    return (
-        F.when(lowered == "", F.array(F.lit("")))
-        .when(trimmed == "", F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, WORD_SEPARATOR, -1))
-    )
+    """Array of word-count tokens of ``line`` (null for a null line).
+
+    Separators at the end give no token, those at the start an empty one, as does an empty line; a line of separators only gives none.
+    """
+
+    def without_last(parts: Column) -> Column:
+        size = F.size(parts)
+        ended = (size > 1) & (F.element_at(parts, -1) == "")
+        return F.when(~ended, parts).when((size == 2) & (parts[0] == ""), F.slice(parts, 1, 0)).otherwise(F.slice(parts, 1, size - 1))
+
+    # The array of one binds the parts, so each line is split once.
+    return F.when(line.isNotNull(), F.transform(F.array(F.split(F.lower(line), WORD_SEPARATOR, -1)), without_last)[0])
 
 
 def text_tokens(text: Column) -> Column:
