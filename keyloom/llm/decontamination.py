@@ -9,6 +9,8 @@ are verified by the exact share of the item's shingles. All steps are DataFrame
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,14 @@ CLASSES = ((8, 1), (32, 3), (2**31 - 1, 4))
 BROADCAST_ROWS = 1_000_000
 
 
+def words(text: Column) -> Column:
+    """The runs of letters and digits of a text, in lower case; null has none."""
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
 def shingles(text: Column, width: int) -> Column:
-    """Hashes of all runs of ``width`` words; words are letters and digits in lower case. Shorter texts and null have none."""
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    """Hashes of all runs of ``width`` words. Shorter texts and null have none."""
+    hashes = F.transform(words(text), lambda w: F.xxhash64(w))
     run = lambda h: F.when(F.size(h) >= width, F.transform(F.sequence(F.lit(1), F.size(h) - width + 1), lambda i: F.xxhash64(*(F.element_at(h, (i + k).cast("int")) for k in range(width)))))
     return F.coalesce(F.transform(F.array(hashes), run)[0], F.array().cast("array<bigint>"))
 
@@ -37,9 +43,17 @@ def small(df: DataFrame) -> DataFrame:
 def contained_items(documents: DataFrame, items: DataFrame, share: float = 0.8, width: int = 5) -> DataFrame:
     """doc_id, item_id and containment for each item of which a document has ``share`` of the shingles or more.
 
-    Items of fewer than ``width`` words are never found: so short a phrase says nothing. Rows that repeat an id count as
-    one text each, and the largest containment is given. Empty tables give no rows.
+    A shorter item than ``width`` words is one shingle of its own width, so a document must hold all of it. Items without a word are never
+    found. Rows that repeat an id count as one text each, and the largest containment is given. Empty tables give no rows.
     """
+    sized = items.select("item_id", "text", F.least(F.size(words(F.col("text"))), F.lit(width)).alias("words"))
+    widths = {r.words for r in sized.where("words > 0").select("words").distinct().collect()}  # ``width`` values at most
+    found = [_contained(documents, sized.where(F.col("words") == w), share, w) for w in sorted(widths | {width})]
+    return reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
+
+
+def _contained(documents: DataFrame, items: DataFrame, share: float, width: int) -> DataFrame:
+    """``contained_items`` of one width; items of fewer words are never found."""
     sets = stored(items.select("item_id", F.array_distinct(shingles(F.col("text"), width)).alias("item")).where("size(item) > 0").withColumn("item_row", F.monotonically_increasing_id()), "items")
     needed = F.lit(CLASSES[-1][1])
     for size, n in reversed(CLASSES[:-1]):
@@ -56,7 +70,7 @@ def contained_items(documents: DataFrame, items: DataFrame, share: float = 0.8,
     texts = documents.select("doc_id", "text").join(small(candidates.select("doc_id").distinct()), "doc_id", "left_semi").select("doc_id", shingles(F.col("text"), width).alias("document"))
     pairs = candidates.join(small(sets), "item_row").join(texts, "doc_id")
     exact = pairs.select("doc_id", "item_id", (F.size(F.array_intersect("item", "document")) / F.size("item")).alias("containment"))
-    return exact.where(F.col("containment") >= share).groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
+    return exact.where(F.col("containment") >= share)
 
 
 def query_contained_items(spark: SparkSession, root: str) -> DataFrame:

@@ -74,7 +74,7 @@ def test_test_items_inside_long_texts(spark, documents, nothing):
     items = [(1, " ".join(text[9_000:9_020])), (2, words(77, 30)), (3, " ".join(text[:3])), (4, None), (5, words(9, 60).upper() + "!")]
     items = spark.createDataFrame(items, "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.contained_items(documents, items).collect()}
-    assert found == {(14, 1), (4, 5), (5, 5)}
+    assert found == {(14, 1), (14, 3), (4, 5), (5, 5)}
     assert decontamination.contained_items(nothing, items).count() == decontamination.contained_items(documents, items.limit(0)).count() == 0
 
 
