@@ -62,3 +62,19 @@ def test_fold_survives_stops_and_repeats(spark, tmp_path, running):
     else:
         got = {r.key: (r.best, r.streak, r.word) for r in sinks.latest_per_key(spark, out, ["key"]).collect()}
         assert got == {key: tuple(state.values()) for key, state in last.items()}
+
+
+def test_records_are_decoded_once(spark, tmp_path, capsys):
+    """Dropping rejected records must not repeat the decoding, and the progress tells how many there were."""
+    source = str(tmp_path / "topic")
+    values = ['{"name": "x", "amount": 5, "time": "2026-03-04T10:11:12Z"}', "{ not an object", '{"amount": 5}']
+    df = spark.createDataFrame([(v, n) for n, v in enumerate(values)], "value string, offset long").selectExpr(
+        "'a' AS key", "value", "'bank-tx' AS topic", "0 AS partition", "offset", "timestamp_seconds(offset) AS timestamp"
+    )
+    df.coalesce(1).write.parquet(source)
+    query = jobs.start_transaction_fold(spark, source, str(tmp_path / "out"), str(tmp_path / "checkpoint"), START, rising, STATE, state_partitions=2)
+    query.awaitTermination()
+    query.explain()
+    assert capsys.readouterr().out.count("parseJson") == 1
+    seen = [p.observedMetrics["transactions"] for p in query.recentProgress if p.numInputRows]
+    assert [(m.records, m.rejected) for m in seen] == [(3, 2)]
