@@ -15,8 +15,8 @@ A chunk expression must be monotone in the order: every record of an earlier
 chunk comes before every record of a later one.  Group columns must not be null.
 
 If ``dedupe`` names the position columns, rows repeating a position are dropped
-after the one shuffle on (group, chunk) that the local windows need anyway, so
-deduplication costs no extra shuffle.
+after the one shuffle and sort on (group, chunk, order) that the local windows need
+anyway: copies are neighbours there, so a task holds no table of the positions seen.
 """
 
 from __future__ import annotations
@@ -50,13 +50,18 @@ def _chunked(df: DataFrame, chunk: Sequence[Column]) -> tuple[DataFrame, list[st
 def _prepare(
     df: DataFrame,
     by: Sequence[str],
+    order: Sequence[str],
     chunk: Sequence[Column],
     dedupe: Sequence[str] | None,
     keep: Column | None = None,
 ) -> tuple[DataFrame, list[str]]:
     d, kcols = _chunked(df, chunk)
     if dedupe:
-        d = d.repartition(*by, *kcols).dropDuplicates([*by, *kcols, *dedupe])
+        rest = [c for c in dedupe if c not in by and c not in order]
+        sorted_rows = Window.partitionBy(*by, *kcols).orderBy(*order, *rest)
+        position = F.struct(*dedupe)
+        d = d.repartition(*by, *kcols).withColumn("_before", F.lag(position).over(sorted_rows))
+        d = d.where(~F.col("_before").eqNullSafe(position)).drop("_before")
     if keep is not None:
         # Applied above the deduplication, so the optimizer cannot push it back
         # into (and re-evaluate) the projections that computed its inputs.
@@ -86,13 +91,15 @@ def running(
     maxima and minima at null).  ``keep`` selects the records to scan, after
     deduplication.
     """
-    d, kcols = _prepare(df, by, chunk, dedupe, keep)
+    d, kcols = _prepare(df, by, order, chunk, dedupe, keep)
     end = Window.currentRow if include_current else -1
     w_local = Window.partitionBy(*by, *kcols).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     local = d.select(
         "*", *[_LOCAL[kind](col).over(w_local).alias(f"_l_{name}") for name, (kind, col) in aggs.items()]
     )
-    summary = d.groupBy(*by, *kcols).agg(
+    # Repeats don't change extremes, so their summary reads the rows before deduplication and reduces map-side.
+    extremes = keep is None and all(kind in ("max", "min") for kind, _ in aggs.values())
+    summary = (_chunked(df, chunk)[0] if extremes else d).groupBy(*by, *kcols).agg(
         *[_LOCAL[kind](col).alias(f"_s_{name}") for name, (kind, col) in aggs.items()]
     )
     w_carry = Window.partitionBy(*by).orderBy(*kcols).rowsBetween(Window.unboundedPreceding, -1)
@@ -129,7 +136,7 @@ def previous(
     Adds one column per entry of ``values`` plus ``has_neighbour``, true when a
     previous (``following=False``) or next (``following=True``) record exists.
     """
-    d, kcols = _prepare(df, by, chunk, dedupe)
+    d, kcols = _prepare(df, by, order, chunk, dedupe)
     packed = F.struct(*[c.alias(n) for n, c in values.items()])
     w = Window.partitionBy(*by, *kcols).orderBy(*order)
     shift = F.lead if following else F.lag
@@ -162,7 +169,7 @@ def last_marked(
     ``marker`` is a struct that is null on records that set nothing; wrapping a
     value in a struct keeps a null value (a delete) visible as the last state.
     """
-    d, kcols = _prepare(df, by, chunk, dedupe)
+    d, kcols = _prepare(df, by, order, chunk, dedupe)
     d = d.withColumn("_marker", marker)
     w_local = Window.partitionBy(*by, *kcols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = d.select("*", F.last("_marker", ignorenulls=True).over(w_local).alias("_l_m"))

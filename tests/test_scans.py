@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from keyloom.operators import scans
+from keyloom.plans import health
 
 
 def _records(spark):
@@ -75,3 +77,13 @@ def test_last_marked(spark):
             if r[4]:
                 seen = r[5]
             assert got[(r[1], r[2])] == seen
+
+
+def test_repeats_are_dropped_by_the_sort(spark, capsys):
+    """Copies of a position count once, and no task keeps a table of all positions to find them."""
+    rows = [("a", 0, 1, 50), ("a", 0, 2, 40), ("a", 0, 2, 40), ("a", 0, 70_000, 45), ("a", 0, 70_000, 45), ("b", 1, 2, 10), ("b", 1, 2, 10)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, t long").withColumn("timestamp", F.timestamp_seconds("t"))
+    late = health.late_records(df)
+    assert sorted(map(tuple, late.collect())) == [("a", 0, 3, 2, 10_000_000), ("b", 1, 1, 0, 0)]
+    late.explain()
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*offset", capsys.readouterr().out)
