@@ -53,3 +53,14 @@ def test_batches_hold_at_most_so_many_records(spark, tmp_path):
     assert run() == set(range(235))
     assert max(sizes.values()) == 50 and len(sizes) == 6
     assert run() == set(range(235)) and len(sizes) == 6  # nothing has landed, so nothing is read
+
+
+def test_small_batches_share_one_decoding(spark, tmp_path, capsys):
+    """The stream itself decodes the posts, once for both outputs, so no batch has to set up the rules again."""
+    topic = str(tmp_path / "topic")
+    land(spark, topic, "a", range(0, 60), 1_700_000_100)
+    query = jobs.start_post_indexing(spark, topic, str(tmp_path / "index"), str(tmp_path / "rejects"), str(tmp_path / "checkpoint"), state_partitions=2)
+    query.awaitTermination()
+    query.explain()
+    assert capsys.readouterr().out.count("parseJson") == 1
+    assert DocumentTable(spark, str(tmp_path / "index")).read().count() == 60
