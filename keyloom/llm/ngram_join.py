@@ -2,14 +2,16 @@
 
 A document is the set of its distinct runs of ``width`` words. Two documents link when their
 Jaccard similarity is at least ``percent`` / 100. Candidates come from PartEnum signatures.
-Sets are put in bands of sizes, within which similar sets differ in at most k elements. For each band
-the domain of all n-grams is cut into more parts than k differences can touch, and subsets
+Sets are put in bands of sizes, within which similar sets differ in at most k elements. For each band of
+small sets the domain of all n-grams is cut into more parts than k differences can touch, and subsets
 of these parts are enumerated; two similar sets agree on all elements in one subset at
-least, so they share the signature made of them. A candidate is kept if the exact sets pass.
+least, so they share the signature made of them. Large sets agree on many parts, so the domain is cut
+into smaller ones, and only as many are enumerated as it takes for one to agree: about 50 for a set
+of any size. A candidate is kept if the exact sets pass.
 
 Large groups: equal sets are one member from the start, so copies cost nothing further. In a group of members with one signature each
 is compared with the next one, in an order that differs from signature to signature. If a group then still
-has several components, the members of the smaller ones are compared with all of the larger
+has several components, and in them members whose sketches are alike, the members of the smaller ones are compared with all of the larger
 one. Before, the n-grams that a member and a component, then two members, can have in common at most
 are counted in each part of the domain; that rules out nearly all pairs that aren't similar. No pair
 within a component is needed, as the result is the components.
@@ -18,9 +20,9 @@ N-grams that occur in very many documents (a licence text) would give unrelated
 equal parts. They are left out of the domain for every document that has enough others;
 the similarity itself always counts all n-grams.
 
-Bounds: signatures number about half a set's size. A pair of sets with over 40 n-grams is missed
-only if each part that it agrees on is empty, for which the chance is below one in 10^9; for
-smaller sets empty subsets are signatures too, and no pair is missed.
+Bounds: a pair of similar sets with over 40 n-grams is missed by a chance below one in 10^9, or one in 10^6 if up to half of
+their n-grams are left out of the domain; for smaller sets empty subsets are signatures too, and no pair is missed.
+Sketches rule out a similar pair by a chance of about one in 10^9.
 """
 
 from __future__ import annotations
@@ -42,9 +44,14 @@ FREQUENT = 2**18
 #: Up to so many differences, subsets of parts are enumerated in groups of PARTS with DROP of them left out.
 FEW = 8
 PARTS, DROP = 5, 2
+#: Beyond, the domain is cut several times, and this many parts of each cut are signatures.
+CUT_PARTS = 8
 #: Documents with this share of n-grams in the domain use it alone; below, also or only all n-grams.
 LEAST_SHARE = 0.5
-SKETCH = 128
+#: Bits of a set's sketch. Two sets differ in half of them, less by their similarity.
+SKETCH = 256
+#: A set's sketch is compared with so many standard deviations to spare.
+SPARE = 6.5
 #: Parts of the domain in which a set's n-grams are counted, as bits of their hash.
 COUNTED_BITS = 6
 
@@ -76,39 +83,70 @@ def size_bands(percent: int) -> np.ndarray:
     return np.array(firsts)
 
 
+def enumerate_parts(sets: tuple[np.ndarray, np.ndarray, int], cells: np.ndarray, groups: np.ndarray, parts: int, drop: int, name: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures from the first groups * parts of the ``cells`` that the domain is cut into, and the set of each.
+
+    sets: hashed elements, the set that each belongs to, and the domain. Each group of parts gives one signature for each choice of all
+    but ``drop`` parts. One made of fewer than ``least`` elements is left out.
+    """
+    value, owner, domain = sets
+    cell = ((value >> np.uint64(32)) * cells[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+    used = cell < groups[owner] * parts
+    first = np.concatenate([[0], np.cumsum(groups * parts)])
+    value, cell = value[used], cell[used] + first[owner[used]]
+    count = np.bincount(cell, minlength=first[-1])
+    total = sums(ta.mix(value)[np.argsort(cell, kind="stable")], np.concatenate([[0], np.cumsum(count)])).reshape(-1, parts)
+    count = count.reshape(-1, parts)
+    of = np.repeat(np.arange(len(groups)), groups)
+    group = np.arange(len(of)) - first[of] // parts
+    found, owners = [], []
+    for n, kept in enumerate(combinations(range(parts), parts - drop)):
+        signature = ta.mix(((name[of] * 2**32 + group) * 16 + n).astype(np.uint64) * np.uint64(2) + np.uint64(domain))
+        for part in kept:
+            signature = ta.mix(signature + total[:, part])
+        full = count[:, list(kept)].sum(axis=1) >= least
+        found.append(signature[full])
+        owners.append(of[full])
+    return np.concatenate(found), np.concatenate(owners)
+
+
+def cuts(percent: int) -> tuple[int, float, int]:
+    """How the domain is cut for large sets: size bands that share their parts, elements in a part at least, and the number of cuts.
+
+    Similar sets agree on any one part by a chance that depends on its size only. There are as many parts as it takes for a miss in all of them to be a case in 10^9.
+    """
+    alike = percent / 100
+    together = max(1, round(np.log(2) / -np.log(alike)))
+    least = 0.38 / (1 - alike)
+    sizes = np.array([least, least * alike**-together * 2 / (1 + alike)])
+    agree = np.exp((alike - 1) * sizes) * -np.expm1(-alike * sizes)
+    return together, least, int(np.ceil(np.log(1e-9) / np.log1p(-agree.min()) / CUT_PARTS))
+
+
 def signatures(sets: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, bands: np.ndarray, percent: int, domain: int) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of the sets and the index of the set that each belongs to. sizes: of the whole sets, of which these may be parts."""
-    found, owners = [], []
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
     own = np.searchsorted(bands, sizes, "right") - 1
     elements = ta.mix(sets ^ np.uint64(0x5851F42D4C957F2D))
     owner = np.repeat(np.arange(len(sizes)), np.diff(offsets))
-    for band in (own, own + 1):  # with sets of the own size band and the one below, then with the one above
+    together, least, times = cuts(percent)
+    for above in (0, 1):  # with sets of the own size band and the one below, then with the one above
+        band = own + above
         k = 2 * (bands[band + 1] - 1) * (100 - percent) // (100 + percent)
-        for few in (True, False):
-            parts, drop = (PARTS, DROP) if few else (1, 0)
-            here = (sizes > 0) & ((k <= FEW) == few)
-            if not here.any():
-                continue
-            groups = np.where(here, k // (drop + 1) + 1 + (0 if few else k // 20), 0)
-            cells = groups * parts
-            first = np.concatenate([[0], np.cumsum(cells)])
-            used = here[owner]
-            value, of = elements[used], owner[used]
-            cell = ((value >> np.uint64(32)) * cells[of].astype(np.uint64) >> np.uint64(32)).astype(np.int64) + first[of]
-            order = np.argsort(cell, kind="stable")
-            count = np.bincount(cell, minlength=first[-1])
-            total = sums(ta.mix(value)[order], np.concatenate([[0], np.cumsum(count)])).reshape(-1, parts)
-            count = count.reshape(-1, parts)
-            of = np.repeat(np.arange(len(sizes)), groups)
-            group = np.arange(len(of)) - first[of] // parts
-            for n, kept in enumerate(combinations(range(parts), parts - drop)):
-                name = ta.mix(((band[of] * 2**32 + group) * 16 + n).astype(np.uint64) * np.uint64(2) + np.uint64(domain))
-                for part in kept:
-                    name = ta.mix(name + total[:, part])
-                full = few | (count[:, list(kept)].sum(axis=1) > 0)
-                found.append(name[full])
-                owners.append(of[full])
-    return np.concatenate(found or [np.zeros(0, np.uint64)]), np.concatenate(owners or [np.zeros(0, np.int64)])
+        few = (sizes > 0) & (k <= FEW)
+        if few.any():
+            groups = np.where(few, k // (DROP + 1) + 1, 0)
+            found.append(enumerate_parts((elements, owner, domain), groups * PARTS, groups, PARTS, DROP, band, 0))
+        wide = band // together
+        many = (sizes > 0) & (k > FEW)
+        if above:  # signed already if the own band has the same parts
+            many &= (wide > own // together) | (2 * (bands[own + 1] - 1) * (100 - percent) // (100 + percent) <= FEW)
+        if many.any():
+            cells = np.maximum(CUT_PARTS, (bands[wide * together] / least).astype(np.int64))
+            groups = np.where(many, CUT_PARTS, 0)
+            for cut in range(times):
+                found.append(enumerate_parts((ta.mix(elements + np.uint64(cut)), owner, domain), cells, groups, 1, 0, 1_000 * (cut + 1) + wide, 1))
+    return np.concatenate([f for f, _ in found]), np.concatenate([o for _, o in found])
 
 
 def describe(documents: DataFrame, width: int) -> DataFrame:
@@ -157,6 +195,17 @@ def sign(documents: DataFrame, frequent: np.ndarray, width: int, percent: int) -
     return documents.select("text").mapInArrow(run, "signature long, member long")
 
 
+def sketches(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """SKETCH bits for each set, as 64-bit numbers: each bit is one of its smallest element under another order."""
+    full = offsets[:-1] < offsets[1:]
+    bits = np.zeros((len(full), SKETCH), np.uint8)
+    if full.any():
+        elements = ta.mix(sets ^ np.uint64(0x2545F4914F6CDD1D))
+        for i, factor in enumerate(ta.mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)):
+            bits[full, i] = ta.mix(np.minimum.reduceat(elements * factor, offsets[:-1][full])) & np.uint64(1)
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
 def keep_sets(documents: DataFrame, width: int) -> DataFrame:
     """member, n, sketch, parts (how many elements lie in each part of the domain) and elements of the set of each document."""
 
@@ -165,16 +214,22 @@ def keep_sets(documents: DataFrame, width: int) -> DataFrame:
             sets, offsets = ngram_sets(batch, width)
             sizes = np.diff(offsets)
             owner = np.repeat(np.arange(len(sizes)), sizes)
-            cell = owner * SKETCH + (sets >> np.uint64(64 - 7)).astype(np.int64)
-            sketch = np.zeros(len(sizes) * SKETCH, np.uint8)
-            first = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]])) if len(cell) else cell
-            sketch[cell[first]] = (sets[first] % np.uint64(255)).astype(np.uint8) + 1
             counted = 2**COUNTED_BITS
             part = owner * counted + (sets >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
             parts = pa.ListArray.from_arrays(np.arange(0, len(sizes) * counted + 1, counted, np.int32), np.bincount(part, minlength=len(sizes) * counted).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([pa.array(members(sets, offsets)), pa.array(sizes, pa.int64()), pa.array([x.tobytes() for x in sketch.reshape(-1, SKETCH)], pa.binary()), parts, pa.array([sets[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())], ["member", "n", "sketch", "parts", "elements"])
+            sketch = pa.StructArray.from_arrays([pa.array(x) for x in np.ascontiguousarray(sketches(sets, offsets).T)], [f"s{i}" for i in range(SKETCH // 64)])
+            yield pa.RecordBatch.from_arrays([pa.array(members(sets, offsets)), pa.array(sizes, pa.int64()), sketch, parts, pa.array([sets[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())], ["member", "n", "sketch", "parts", "elements"])
 
-    return documents.select("text").mapInArrow(run, "member long, n long, sketch binary, parts array<int>, elements binary")
+    fields = ", ".join(f"s{i}: long" for i in range(SKETCH // 64))
+    return documents.select("text").mapInArrow(run, f"member long, n long, sketch struct<{fields}>, parts array<int>, elements binary")
+
+
+def alike(percent: int) -> str:
+    """The condition on n_a, sketch_a, n_b and sketch_b that similar sets meet, and few others."""
+    chance = (1 - percent / 100) / 2
+    most = int(SKETCH * chance + SPARE * (SKETCH * chance * (1 - chance)) ** 0.5)
+    differ = " + ".join(f"bit_count(sketch_a.s{i} ^ sketch_b.s{i})" for i in range(SKETCH // 64))
+    return f"least(n_a, n_b) * 100 >= greatest(n_a, n_b) * {percent} AND {differ} <= {most}"
 
 
 def common(sets: DataFrame) -> DataFrame:
@@ -193,16 +248,18 @@ def common(sets: DataFrame) -> DataFrame:
     return sets.select("member", "n", "parts").join(alone, "member", "left").select("member", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("shared"), shared_in.alias("parts"))
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of members whose exact sets are similar. Sizes, then sketches of larger sets, rule out most others before."""
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """``ids``, broadcast unless there are very many."""
+    return F.broadcast(ids) if ids.count() <= 2_000_000 else ids
+
+
+def side(sets: DataFrame, name: str, *columns: str) -> DataFrame:
+    """The sets as one side of pairs: the member as ``name``, other columns with it as their ending."""
+    return sets.select(F.col("member").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
 
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH) for c in ("sketch_a", "sketch_b"))
-                share = ((x == y) & (x > 0)).sum(axis=1) / np.maximum(((x > 0) | (y > 0)).sum(axis=1), 1)
-                small = np.minimum(batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()) < 2 * SKETCH
-                yield batch.select(["a", "b"]).filter(pa.array(small | (share >= percent / 100 - 0.25)))
+
+def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of members whose exact sets are similar. Sizes and sketches rule out most others before."""
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,10 +270,44 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 passed.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
 
-    side = lambda name, *columns: sets.select(F.col("member").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
-    near = pairs.join(side("a", "n", "sketch"), "a").join(side("b", "n", "sketch"), "b").where(f"least(n_a, n_b) * 100 >= greatest(n_a, n_b) * {percent}")
-    near = near.mapInArrow(alike, "a long, b long")
-    return near.join(side("a", "elements"), "a").join(side("b", "elements"), "b").mapInArrow(exact, "a long, b long")
+    near = pairs.join(side(sets, "a", "n", "sketch"), "a").join(side(sets, "b", "n", "sketch"), "b").where(alike(percent))
+    near = stored(near.select("a", "b"), "near")
+    asked = stored(near.select(F.explode(F.array("a", "b")).alias("member")).distinct(), "asked")
+    sets = sets.join(broadcast_if_few(asked), "member", "left_semi")
+    return near.join(side(sets, "a", "elements"), "a").join(side(sets, "b", "elements"), "b").mapInArrow(exact, "a long, b long")
+
+
+def late_pairs(shared: DataFrame, pairs: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members of different components that share a signature, aren't in ``pairs`` and may be similar."""
+    known = sets.select("member", "n", "sketch").join(found.withColumnRenamed("node", "member"), "member", "left").withColumn("component", F.coalesce("component", "member"))
+    known = stored(known, "components")
+    apart = shared.select("signature", "member").distinct().join(known.select("member", "component"), "member")
+    # In a group of two, both have been compared.
+    open_groups = apart.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size")).where("x <> y AND size > 2").select("signature")
+    apart = stored(apart.join(open_groups, "signature", "left_semi"), "apart")
+    described = apart.join(known.select("member", "n", "sketch"), "member")
+    one, other = (described.select("signature", *(F.col(c).alias(f"{c}_{name}") for c in ("member", "component", "n", "sketch"))) for name in "ab")
+    apart = one.join(other, (one.signature == other.signature) & F.expr(f"component_a <> component_b AND {alike(percent)}"), "left_semi")
+    apart = stored(apart.select("signature", F.col("member_a").alias("member"), F.col("component_a").alias("component")), "apart")
+
+    asked = stored(apart.select("component").distinct(), "asked")
+    known = stored(known.join(broadcast_if_few(asked), "component", "left_semi").select("member", "component"), "components")
+    counts = common(sets.join(broadcast_if_few(known.select("member")), "member", "left_semi"))
+    known = stored(known.join(counts, "member"), "common")
+
+    in_common = ["least(shared_a, shared_b)", "aggregate(zip_with(parts_a, parts_b, (x, y) -> least(x, y)), 0L, (sum, x) -> sum + x)"]
+    may_link = " AND ".join(f"{100 + percent} * {most} >= {percent} * (n_a + n_b)" for most in in_common)
+    named = lambda side: [F.col(c).alias(f"{c}_{side}") for c in ("n", "shared", "parts")]
+    most_in = F.array(*(F.max(F.col("parts")[part]) for part in range(2**COUNTED_BITS)))
+    whole = stored(known.groupBy("component").agg(F.count("*").alias("size"), F.min("n").alias("n"), F.max("shared").alias("shared"), most_in.alias("parts")), "bounds")
+    apart = apart.join(whole.select("component", "size"), "component").select("signature", "member", F.struct("size", "component").alias("own"))
+    larger = apart.select("signature", F.col("own").alias("other"), F.col("own.component").alias("component")).distinct().join(whole.select("component", *named("b")), "component")
+    asked = apart.join(known.select("member", *named("a")), "member").join(larger, "signature").where(f"own < other AND {may_link}")
+    asked = stored(asked.select("member", "component").distinct(), "asked")
+    asked = asked.join(known.drop("component"), "member").select("component", F.col("member").alias("a"), *named("a"))
+    rest = asked.join(known.select("component", F.col("member").alias("b"), *named("b")), "component").where(may_link)
+    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return rest.join(pairs, ["a", "b"], "left_anti")
 
 
 def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -239,34 +330,14 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     pairs = stored(pairs.distinct(), "pairs")
 
     first = described.where("member IS NOT NULL").groupBy("member").agg(F.min("doc_id").alias("doc_id"))
-    wanted = first.join(shared.select("member").distinct(), "member", "left_semi").select("doc_id")
-    wanted = stored(wanted, "wanted")
-    if wanted.count() <= 2_000_000:
-        wanted = F.broadcast(wanted)
-    sets = stored(keep_sets(documents.join(wanted, "doc_id", "left_semi"), width), "sets").dropDuplicates(["member"])
-
-    counts = stored(common(sets), "common")
-    in_common = ["least(shared_a, shared_b)", "aggregate(zip_with(parts_a, parts_b, (x, y) -> least(x, y)), 0L, (sum, x) -> sum + x)"]
-    may_link = " AND ".join(f"{100 + percent} * {most} >= {percent} * (n_a + n_b)" for most in in_common)
-    named = lambda side: [F.col(c).alias(f"{c}_{side}") for c in ("n", "shared", "parts")]
+    wanted = stored(first.join(shared.select("member").distinct(), "member", "left_semi").select("doc_id"), "wanted")
+    sets = stored(keep_sets(documents.join(broadcast_if_few(wanted), "doc_id", "left_semi"), width), "sets")
+    if sets.count() > wanted.count():  # repeated ids
+        sets = stored(sets.dropDuplicates(["member"]), "sets")
 
     edges = stored(linked(pairs, sets, percent), "links")
     found = components(edges)
-    known = counts.join(found.withColumnRenamed("node", "member"), "member", "left").withColumn("component", F.coalesce("component", "member"))
-    known = stored(known, "components")
-    most_in = F.array(*(F.max(F.col("parts")[part]) for part in range(2**COUNTED_BITS)))
-    whole = stored(known.groupBy("component").agg(F.count("*").alias("size"), F.min("n").alias("n"), F.max("shared").alias("shared"), most_in.alias("parts")), "bounds")
-    owned = known.select("member", "component").join(whole.select("component", "size"), "component").select("member", F.struct("size", "component").alias("own"))
-    apart = shared.select("signature", "member").distinct().join(owned, "member")
-    open_groups = apart.groupBy("signature").agg(F.min("own").alias("x"), F.max("own").alias("y")).where("x <> y").select("signature")
-    apart = stored(apart.join(open_groups, "signature", "left_semi"), "apart")
-    larger = apart.select("signature", F.col("own").alias("other"), F.col("own.component").alias("component")).distinct().join(whole.select("component", *named("b")), "component")
-    asked = apart.join(counts.select("member", *named("a")), "member").join(larger, "signature").where(f"own < other AND {may_link}")
-    asked = stored(asked.select("member", "component").distinct(), "asked")
-    asked = asked.join(counts, "member").select("component", F.col("member").alias("a"), *named("a"))
-    rest = asked.join(known.select("component", F.col("member").alias("b"), *named("b")), "component").where(may_link)
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    late = stored(linked(rest.join(pairs, ["a", "b"], "left_anti"), sets, percent), "links")
+    late = stored(linked(late_pairs(shared, pairs, sets, found, percent), sets, percent), "links")
     if not late.isEmpty():
         found = components(edges.union(late))
 

@@ -64,6 +64,36 @@ def test_similar_documents_equal_brute_force(documents, nothing):
     assert ngram_join.similar_documents(nothing).count() == 0
 
 
+def test_large_sets_have_few_signatures_and_similar_ones_share_some():
+    chosen, bands = np.random.default_rng(1), ngram_join.size_bands(80)
+    for size in (45, 60, 130, 270, 520, 3_000):
+        same, more = round(size / 1.125), size - round(size / 1.125)  # 80 % of all elements are in both
+        pairs = []
+        for _ in range(60):
+            elements = chosen.integers(0, 2**63, same + 2 * more).astype(np.uint64)
+            pairs += [np.sort(elements[: same + more]), np.sort(np.concatenate([elements[:same], elements[same + more :]]))]
+        offsets = np.arange(len(pairs) + 1) * (same + more)
+        found, owners = ngram_join.signatures(np.concatenate(pairs), offsets, np.diff(offsets), bands, 80, 0)
+        assert all(np.isin(found[owners == i], found[owners == i + 1]).any() for i in range(0, len(pairs), 2))
+        assert size < 200 or np.bincount(owners).max() <= 100
+
+
+def test_variants_of_one_text_equal_brute_force(spark):
+    # Each changes some words of one text, so that about as many pairs link as don't.
+    text, chosen = words(50, 150), random.Random(3)
+    texts = [edited(text, *chosen.sample(range(150), chosen.randrange(1, 7))) for _ in range(70)]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    lowest = list(range(len(sets)))
+    for _ in range(6):
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets):
+                if 100 * len(x & y) >= 80 * len(x | y):
+                    lowest[a] = min(lowest[a], lowest[b])
+    assert len(set(lowest)) > 5
+    got = ngram_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(lowest))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     assert {r.node: r.component for r in components(edges).collect()} == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
