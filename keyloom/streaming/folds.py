@@ -4,14 +4,18 @@ The keys are dealt to buckets, and a bucket is what one Python call handles: its
 the values of its keys in the state store. So the time of a micro-batch doesn't grow with a call for each key, and
 only the keys that have new records are read and written. Needs the RocksDB state store and the protobuf package.
 
+Repeated records are dropped by a bit for each offset, so what a stream has seen takes little state.
+
 This module imports nothing from the package, so it can be shipped to executors by value.
 """
 
 from __future__ import annotations
 
 import sys
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -25,6 +29,45 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+#: Offsets whose bits are one value in the state store.
+SPAN = 2**16
+
+
+class FirstSeen(StatefulProcessor):
+    """Passes on the first record of each offset in a span of offsets."""
+
+    def __init__(self, columns: list[str]):
+        self.columns = columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", T.StructType([T.StructField("bits", T.BinaryType())]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        found = self.seen.get()
+        seen = np.unpackbits(np.frombuffer(zlib.decompress(bytes(found[0])), np.uint8)).astype(bool) if found else np.zeros(SPAN, bool)
+        for frame in rows:
+            at = frame["at"].to_numpy()
+            new = ~seen[at] & ~frame["at"].duplicated().to_numpy()
+            seen[at] = True
+            yield frame.loc[new, self.columns]
+        self.seen.update((zlib.compress(np.packbits(seen).tobytes(), 1),))
+
+    def close(self) -> None:
+        pass
+
+
+def first_seen(rows: DataFrame, position: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the stream's records, one for each ``position``, whose last field is the offset.
+
+    Numbers in ``columns`` are never null. Needs the same state store as ``fold_stream``.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    *log, offset = position
+    out = T.StructType([rows.schema[c] for c in columns])
+    at = F.coalesce(F.pmod(offset, F.lit(SPAN)), F.lit(0)).cast("int").alias("at")
+    spans = rows.select(*log, F.floor(F.col(offset) / SPAN).alias("span"), at, *columns)
+    return spans.groupBy(*log, "span").transformWithStateInPandas(FirstSeen(list(columns)), out, "append", "none")
+
 
 class KeyedFold(StatefulProcessor):
     def __init__(self, key: str, order: list[str], start: dict, step: Callable[[dict, dict], dict], kept: T.StructType, columns: list[str], running: bool, once: bool):

@@ -157,19 +157,19 @@ def start_account_balance(
 ) -> StreamingQuery:
     """Exactly-once balances: publishes (key, count, balance, time) and the keyed JSON per batch.
 
-    Writes ``output/balances`` and ``output/changelog`` (key, value JSON).
+    Writes ``output/balances`` and ``output/changelog`` (key, value JSON). The query's progress reports
+    the records read and those rejected as ``observedMetrics["transactions"]``.
     """
     session.ensure_conf(spark)
     raw = read_stream(spark, source, files_per_trigger).where(F.col("key").isNotNull())
-    rows = decode.classify_transactions(raw).select(*POSITION, "key", "amount", "time", "reason")
-    # Decoded before the positions are deduplicated and filtered above it: the
-    # accept filter then cannot be pushed back into (and re-run) the decoding, and
-    # a batch holding only rejected records of a key does not republish the key.
-    rows = rows.dropDuplicates(POSITION).where(F.col("reason").isNull())
-    bal = rows.groupBy("key").agg(
+    decoded = decode.classify_transactions(raw).select(*POSITION, "key", "amount", F.unix_micros("time").alias("time"), "reason")
+    # Counted between the decoding and the filter: a filter right on the decoding would be pushed into it and repeat it many times over.
+    counted = decoded.observe("transactions", F.count(F.lit(1)).alias("records"), F.count("reason").alias("rejected"))
+    accepted = counted.where(F.col("reason").isNull())
+    bal = folds.first_seen(accepted, POSITION, ["key", "amount", "time"]).groupBy("key").agg(
         F.count(F.lit(1)).alias("count"),
         F.sum("amount").cast("long").alias("balance"),
-        F.max("time").alias("time"),
+        F.timestamp_micros(F.max("time")).alias("time"),
     )
     balances, changelog = os.path.join(output, "balances"), os.path.join(output, "changelog")
 
@@ -184,7 +184,7 @@ def start_account_balance(
         if on_batch_written is not None:
             on_batch_written(batch_id)
 
-    return _start(bal, checkpoint, handle, available_now, state_partitions=state_partitions)
+    return _start(bal, checkpoint, handle, available_now, state_partitions=state_partitions, settings=folds.STATE_STORE)
 
 
 # Folds that the caller supplies ------------------------------------------------------------

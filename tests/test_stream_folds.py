@@ -78,3 +78,23 @@ def test_records_are_decoded_once(spark, tmp_path, capsys):
     assert capsys.readouterr().out.count("parseJson") == 1
     seen = [p.observedMetrics["transactions"] for p in query.recentProgress if p.numInputRows]
     assert [(m.records, m.rejected) for m in seen] == [(3, 2)]
+
+
+def test_repeated_positions_count_once_and_take_little_state(spark, tmp_path):
+    """Balances over files that land many records again: each position counts once, and the state doesn't grow by a row for each record."""
+    source, out, checkpoint = (str(tmp_path / n) for n in ("topic", "out", "checkpoint"))
+    value = """'{"name": "x", "amount": 2, "time": "2026-03-04T10:11:12.500Z"}'"""
+
+    def land(first, last):
+        rows = spark.range(first, last).selectExpr(
+            "concat('k', id % 3) AS key", f"{value} AS value", "'bank-tx' AS topic", "cast(id % 2 AS int) AS partition", "id * 40 AS offset", "timestamp_seconds(id) AS timestamp"
+        )
+        rows.union(rows.limit(5)).coalesce(1).write.mode("append").parquet(source)
+
+    for first, last in ((0, 3000), (1500, 6000)):
+        land(first, last)
+        query = jobs.start_account_balance(spark, source, out, checkpoint, state_partitions=2)
+        query.awaitTermination()
+    got = sinks.latest_per_key(spark, out + "/balances", ["key"]).selectExpr("key", "count", "balance", "unix_millis(time) AS time").collect()
+    assert sorted(map(tuple, got)) == [(f"k{n}", 2000, 4000, 1772619072500) for n in range(3)]
+    assert sum(o.numRowsTotal for o in query.lastProgress.stateOperators) < 50
