@@ -29,7 +29,7 @@ NO_RANK = 2**30
 #: Words with more bytes are encoded one by one.
 ROW_BYTES = 64
 #: Distinct words that a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 2**18
 SPACES = regex.compile(r"\p{White_Space}+")
 #: Characters at which str.split() cuts and the tokenizer doesn't.
 CONTROLS = regex.compile("[\x1c-\x1f]")
@@ -198,7 +198,7 @@ def encode(documents: DataFrame, path: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary.value)
-        for batch in ta.slices(batches):
+        for batch in ta.slices(batches, most=ta.SMALL_SLICE_BYTES):
             ids, offsets = encoder.encode(pc.fill_null(batch.column("text"), "").to_pylist())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))], [*rest, "ids"])
 

@@ -175,7 +175,7 @@ def sign(documents: DataFrame, frequent: np.ndarray, width: int, percent: int) -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
-        for batch in ta.slices(batches):
+        for batch in ta.slices(batches, most=ta.SMALL_SLICE_BYTES):
             sets, offsets = ngram_sets(batch, width)
             names = members(sets, offsets)
             once = np.zeros(len(names), bool)
@@ -210,7 +210,7 @@ def keep_sets(documents: DataFrame, width: int) -> DataFrame:
     """member, n, sketch, parts (how many elements lie in each part of the domain) and elements of the set of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.slices(batches):
+        for batch in ta.slices(batches, most=ta.SMALL_SLICE_BYTES):
             sets, offsets = ngram_sets(batch, width)
             sizes = np.diff(offsets)
             owner = np.repeat(np.arange(len(sizes)), sizes)

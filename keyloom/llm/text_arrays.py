@@ -19,6 +19,8 @@ SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 #: Bytes of text whose arrays are held at once.
 SLICE_BYTES = 4_000_000
+#: The same where a text takes many times its size while it is at work.
+SMALL_SLICE_BYTES = 1_000_000
 LONG_WORD = 512
 _EVEN_BYTES = np.array([(1 << 8 * k) - 1 for k in range(8)] + [2**64 - 1], np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -31,8 +33,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of all batches in pieces of about SLICE_BYTES of text, one row at least."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in pieces of about ``most`` bytes of text, one row at least."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -40,7 +42,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
         at = 0
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            to = max(at + 1, int(np.searchsorted(ends, before + most, "right")))
             yield batch.slice(at, to - at)
             at = to
 

@@ -71,7 +71,7 @@ def frequent_words(documents: DataFrame) -> dict[str, float]:
     """log P(word) of the WORDS most frequent words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.slices(batches):
+        for batch in ta.slices(batches, most=ta.SMALL_SLICE_BYTES):
             data, offsets = ta.utf8(batch.column("text"))
             data = ta.LOWER[data]
             starts, ends, _ = ta.words(data, offsets, NO_LETTER)
@@ -218,7 +218,7 @@ def surest(documents: DataFrame, characters: Characters, base: float, known: np.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         characters, known = shared.value
         restorer = Restorer(characters)
-        for batch in ta.slices(batches):
+        for batch in ta.slices(batches, most=ta.SMALL_SLICE_BYTES):
             found, word, offsets = features(restorer.texts(batch.column("text")))
             used = np.ones(len(found), bool) if known is None else ~np.isin(found[:, 0], known)
             found = found[:, :1] if known is None else found[:, 1:]
@@ -259,7 +259,7 @@ def score(documents: DataFrame, characters: Characters, model: tuple[np.ndarray,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         characters, known, share, base = shared.value
         restorer = Restorer(characters)
-        for batch in ta.slices(batches):
+        for batch in ta.slices(batches, most=ta.SMALL_SLICE_BYTES):
             found, word, offsets = features(restorer.texts(batch.column("text")))
             at = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
             evidence = np.where(known[at] == found, share[at], 0).max(axis=1, initial=0) if len(known) else np.zeros(len(found))

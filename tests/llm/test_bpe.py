@@ -27,3 +27,12 @@ def test_equals_library(spark):
 
 def test_empty_table(spark):
     assert bpe.encode(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_many_distinct_words_are_not_all_remembered():
+    """A task's memory must not grow with the words of its texts; those are numbers, made up for the test."""
+    encoder = bpe.Encoder(bpe.Vocabulary(bpe.tokenizer_file(None)))
+    for first in range(0, 450_000, 150_000):
+        ids, offsets = encoder.encode([" ".join(map(str, range(first, first + 150_000)))])
+        assert offsets[-1] == len(ids) >= 150_000
+    assert len(encoder.index) < 400_000
