@@ -65,7 +65,9 @@ def first_seen(rows: DataFrame, position: Sequence[str], columns: Sequence[str])
     *log, offset = position
     out = T.StructType([rows.schema[c] for c in columns])
     at = F.coalesce(F.pmod(offset, F.lit(SPAN)), F.lit(0)).cast("int").alias("at")
-    spans = rows.select(*log, F.floor(F.col(offset) / SPAN).alias("span"), at, *columns)
+    # As strings, which may be null in Python where numbers may not.
+    span = [F.col(c).cast("string").alias(c) for c in log] + [F.floor(F.col(offset) / SPAN).cast("string").alias("span")]
+    spans = rows.select(*span, at, *columns)
     return spans.groupBy(*log, "span").transformWithStateInPandas(FirstSeen(list(columns)), out, "append", "none")
 
 
