@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.llm import text_arrays as ta
-from keyloom.llm.steps import table
+from keyloom.llm.steps import map_batches, table
 
 NO_RANK = 2**30
 #: Words with more bytes are encoded one by one.
@@ -204,7 +204,7 @@ def encode(documents: DataFrame, path: str | None = None) -> DataFrame:
 
     given = documents.select(*rest, "text")
     schema = given.drop("text").withColumn("ids", F.lit(None).cast("array<int>")).schema
-    return given.mapInArrow(run, schema)
+    return given.transform(map_batches, run, schema)
 
 
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
@@ -228,7 +228,7 @@ def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), decoded], [*columns, "decoded"])
 
     given = encoded.select(*columns)
-    return given.mapInArrow(run, given.withColumn("decoded", F.lit(None).cast("string")).schema)
+    return given.transform(map_batches, run, given.withColumn("decoded", F.lit(None).cast("string")).schema)
 
 
 def query_token_digests(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm import text_arrays as ta
+from keyloom.llm.steps import map_batches
 
 #: Labelled rows that a classifier is fitted on at most; beyond it, a sample by the hash of doc_id.
 LABELLED_ROWS = 500_000
@@ -52,6 +53,6 @@ def without_copies(documents: DataFrame, labels: DataFrame, keys: int = 8) -> Da
                 some = pa.array(least > 0)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()).filter(some), pa.array(least.view(np.int64)).filter(some)], ["doc_id", "key"])
 
-    found = documents.select("doc_id", "text").join(F.broadcast(labels.select("doc_id")), "doc_id").mapInArrow(run, "doc_id long, key long")
+    found = documents.select("doc_id", "text").join(F.broadcast(labels.select("doc_id")), "doc_id").transform(map_batches, run, "doc_id long, key long")
     first = found.groupBy("key").agg(F.min("doc_id").alias("first"))
     return labels.join(found.join(first, "key").where("first < doc_id").select("doc_id").distinct(), "doc_id", "left_anti")

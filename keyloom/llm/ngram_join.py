@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from keyloom.llm import text_arrays as ta
 from keyloom.llm.components import components
-from keyloom.llm.steps import stored, table
+from keyloom.llm.steps import map_batches, stored, table
 
 #: n-grams left out of the domain number at most this many: each holds more than a 2**18th of all occurrences.
 FREQUENT = 2**18
@@ -153,7 +153,7 @@ def describe(documents: DataFrame, width: int) -> DataFrame:
     """doc_id, n_shingles, member (the name of its set) and frequent: on one row of each slice, n-grams in many of its texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.slices(batches):
+        for batch in ta.slices(ta.joined(batches)):
             sets, offsets = ngram_sets(batch, width)
             sizes = np.diff(offsets)
             names = members(sets, offsets)
@@ -164,7 +164,7 @@ def describe(documents: DataFrame, width: int) -> DataFrame:
             frequent = [{"ngram": int(g), "n": int(n)} for g, n in zip(ordered[edges[:-1][many]].view(np.int64), np.diff(edges)[many])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(np.where(sizes > 0, names, None), pa.int64()), pa.array([frequent, *[None] * (len(sizes) - 1)], pa.list_(pa.struct([("ngram", pa.int64()), ("n", pa.int64())])))], ["doc_id", "n_shingles", "member", "frequent"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, member long, frequent array<struct<ngram: long, n: long>>")
+    return documents.select("doc_id", "text").transform(map_batches, run, "doc_id long, n_shingles long, member long, frequent array<struct<ngram: long, n: long>>")
 
 
 def sign(documents: DataFrame, frequent: np.ndarray, width: int, percent: int) -> DataFrame:
@@ -192,7 +192,7 @@ def sign(documents: DataFrame, frequent: np.ndarray, width: int, percent: int) -
                 found, owners = signatures(sets[kept], np.concatenate([[0], np.cumsum(counts)]), sizes[wanted], bands, percent, domain)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(names[wanted][owners])], ["signature", "member"])
 
-    return documents.select("text").mapInArrow(run, "signature long, member long")
+    return documents.select("text").transform(map_batches, run, "signature long, member long")
 
 
 def sketches(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -221,7 +221,7 @@ def keep_sets(documents: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(members(sets, offsets)), pa.array(sizes, pa.int64()), sketch, parts, pa.array([sets[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())], ["member", "n", "sketch", "parts", "elements"])
 
     fields = ", ".join(f"s{i}: long" for i in range(SKETCH // 64))
-    return documents.select("text").mapInArrow(run, f"member long, n long, sketch struct<{fields}>, parts array<int>, elements binary")
+    return documents.select("text").transform(map_batches, run, f"member long, n long, sketch struct<{fields}>, parts array<int>, elements binary")
 
 
 def alike(percent: int) -> str:
@@ -241,7 +241,7 @@ def common(sets: DataFrame) -> DataFrame:
             ngrams = np.frombuffer(b"".join(batch.column("elements").to_pylist()), np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(ngrams), pa.array(np.repeat(batch.column("member").to_numpy(), sizes))], ["ngram", "member"])
 
-    owners = sets.select("member", "n", "elements").mapInArrow(run, "ngram long, member long").groupBy("ngram").agg(F.count("*").alias("sets"), F.min("member").alias("member"))
+    owners = sets.select("member", "n", "elements").transform(map_batches, run, "ngram long, member long").groupBy("ngram").agg(F.count("*").alias("sets"), F.min("member").alias("member"))
     alone = owners.where("sets = 1").groupBy("member", F.shiftrightunsigned("ngram", 64 - COUNTED_BITS).cast("int").alias("part")).agg(F.count("*").cast("int").alias("n"))
     alone = alone.groupBy("member").agg(F.sum("n").alias("alone"), F.map_from_entries(F.collect_list(F.struct("part", "n"))).alias("alone_in"))
     shared_in = F.transform("parts", lambda n, part: n - F.coalesce(F.try_element_at("alone_in", part), F.lit(0)))
@@ -274,7 +274,7 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     near = stored(near.select("a", "b"), "near")
     asked = stored(near.select(F.explode(F.array("a", "b")).alias("member")).distinct(), "asked")
     sets = sets.join(broadcast_if_few(asked), "member", "left_semi")
-    return near.join(side(sets, "a", "elements"), "a").join(side(sets, "b", "elements"), "b").mapInArrow(exact, "a long, b long")
+    return near.join(side(sets, "a", "elements"), "a").join(side(sets, "b", "elements"), "b").transform(map_batches, exact, "a long, b long")
 
 
 def late_pairs(shared: DataFrame, pairs: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:

@@ -33,6 +33,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def joined(batches: Iterator[pa.RecordBatch], most: int = SLICE_BYTES, most_rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in larger ones, each closed once it has ``most`` bytes or ``most_rows`` rows."""
+    held, size, rows = [], 0, 0
+    for batch in batches:
+        held.append(batch)
+        size, rows = size + batch.nbytes, rows + batch.num_rows
+        if size >= most or rows >= most_rows:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, size, rows = [], 0, 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of all batches in pieces of about ``most`` bytes of text, one row at least."""
     for batch in batches:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from keyloom.llm import text_arrays as ta
 from keyloom.llm.labelled import fold, training_labels, without_copies
-from keyloom.llm.steps import stored, table
+from keyloom.llm.steps import map_batches, stored, table
 
 #: Letters that a character can stand for in disguised words.
 LOOKALIKES = {
@@ -82,7 +82,7 @@ def frequent_words(documents: DataFrame) -> dict[str, float]:
             found = [flat[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(n)], ["word", "n"])
 
-    counts = documents.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = documents.select("text").transform(map_batches, run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     rows = counts.orderBy(F.desc("n"), "word").limit(WORDS).collect()
     total = sum(r.n for r in rows)
     return {bytes(r.word).decode(errors="replace"): float(np.log(r.n / total)) for r in rows}
@@ -101,7 +101,7 @@ def character_model(documents: DataFrame) -> Characters:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["trigram", "n"])
 
     counts = np.zeros(SYMBOLS**3)
-    for row in documents.select("text").mapInArrow(run, "trigram long, n long").groupBy("trigram").agg(F.sum("n").alias("n")).collect():
+    for row in documents.select("text").transform(map_batches, run, "trigram long, n long").groupBy("trigram").agg(F.sum("n").alias("n")).collect():
         counts[row.trigram] = row.n
     counts = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
     pairs = counts.sum(axis=0) + 0.5  # what follows the last character alone, for rare contexts
@@ -228,7 +228,7 @@ def surest(documents: DataFrame, characters: Characters, base: float, known: np.
                 values, n = np.unique(np.concatenate([np.zeros(0, np.int64), *(np.unique(found[w[used[w]]]) for w in words)]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(n * label), pa.array(n * (1 - label))], ["feature", "toxic", "clean"])
 
-    counts = documents.mapInArrow(run, "feature long, toxic long, clean long").groupBy("feature")
+    counts = documents.transform(map_batches, run, "feature long, toxic long, clean long").groupBy("feature")
     counts = counts.agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c")).withColumn("share", F.expr("t / (t + c)"))
     chance = F.expr(f"(t + c) * (share * ln(share / {base}) + if(c = 0, 0, (1 - share) * ln((1 - share) / {1 - base})))")
     sure = counts.where((F.col("t") >= 3) & (F.col("share") > base)).select("feature", "t", "c", chance.alias("sure")).where(f"sure > {np.log(1e6)}")
@@ -267,7 +267,7 @@ def score(documents: DataFrame, characters: Characters, model: tuple[np.ndarray,
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(strongest)], [*columns, "score"])
 
     given = documents.select(*columns)
-    return given.mapInArrow(run, given.withColumn("score", F.lit(None).cast("double")).schema)
+    return given.transform(map_batches, run, given.withColumn("score", F.lit(None).cast("double")).schema)
 
 
 def query_toxicity(spark: SparkSession, root: str) -> DataFrame:
